@@ -27,32 +27,40 @@ _VALUE = (r'(?:' + _STR + '|' + _NUM + '|' + _LIT + r'|\[' + _INNER + r'\]|\{'
           + _INNER + r'\})')
 # One "key": value pair of a JSON object; group 1 is the quoted key, group 2 the value.
 PAIR_PATTERN = r'(' + _STR + r')\s*:\s*(' + _VALUE + r')'
+# One flat JSON object (members may hold one more level of arrays or objects).
+OBJECT_PATTERN = r'\{' + _INNER + r'\}'
 # A quoted string or a run of white space, to drop white space outside strings.
 _SPACE_OUTSIDE_STRINGS = r'(' + _STR + r')|\s+'
 
 
-def with_rate_entries(df: DataFrame, json_col: str = "raw_json", out: str = "entries",
-                      with_text: bool = False) -> DataFrame:
-    """Add ``out``: the envelope's rates as ``array<struct<key, value[, text]>>``.
+def with_object_entries(df: DataFrame, json_col: str, out: str, with_text: bool = False,
+                        field: str | None = None) -> DataFrame:
+    """Add ``out``: a JSON object's entries as ``array<struct<key, value[, text]>>``.
 
-    Missing, null or non-object ``rates`` and unparseable JSON give NULL, which
+    The object is the whole text, or its top-level ``field`` member.  A
+    missing, null or non-object member and unparseable JSON give NULL, which
     ``explode`` turns into no rows.  A repeated key keeps only its last value.
     With ``with_text`` each entry also carries ``text``, its value as written.
     """
-    m = "_rates_map"
-    staged = df.withColumn(m, F.from_json(F.col(json_col), RATES_SCHEMA).getField("rates"))
+    m = "_obj_map"
+    if field is None:
+        parsed = F.from_json(F.col(json_col), "map<string, variant>")
+        tail = F.col(json_col)
+    else:
+        parsed = F.from_json(F.col(json_col), f"`{field}` map<string, variant>").getField(field)
+        tail = F.substring_index(F.col(json_col), f'"{field}"', -1)
+    staged = df.withColumn(m, parsed)
     keys = F.map_keys(F.col(m))
     if with_text:
-        tail = F.substring_index(F.col(json_col), '"rates"', -1)
         staged = (staged
-                  .withColumn("_rate_keys", keys)
+                  .withColumn("_obj_keys", keys)
                   .withColumn("_entries0", F.map_entries(F.col(m)))
                   .withColumn("_text_keys", F.regexp_extract_all(tail, F.lit(PAIR_PATTERN), 1))
                   .withColumn("_text_vals", F.regexp_extract_all(tail, F.lit(PAIR_PATTERN), 2)))
-        n = F.size("_rate_keys")
-        quoted_keys = F.transform("_rate_keys", lambda k: F.concat(F.lit('"'), k, F.lit('"')))
-        aligned = (F.size("_text_keys") >= n) & (F.slice("_text_keys", 1, F.greatest(n, F.lit(1))) == quoted_keys)
-        aligned = F.when(n == 0, F.lit(True)).otherwise(aligned)
+        n = F.size("_obj_keys")
+        quoted_keys = F.transform("_obj_keys", json_string)
+        aligned = (n == 0) | ((F.size("_text_keys") >= n)
+                              & (F.slice("_text_keys", 1, F.greatest(n, F.lit(1))) == quoted_keys))
         staged = staged.withColumn(
             "_entries1",
             F.transform("_entries0", lambda x, i: F.struct(
@@ -60,18 +68,30 @@ def with_rate_entries(df: DataFrame, json_col: str = "raw_json", out: str = "ent
                 F.when(aligned, F.element_at("_text_vals", i + 1)).alias("text"))))
         staged = staged.drop("_entries0", "_text_keys", "_text_vals")
     else:
-        staged = (staged.withColumn("_rate_keys", keys)
+        staged = (staged.withColumn("_obj_keys", keys)
                   .withColumn("_entries1", F.map_entries(F.col(m))))
-    n = F.size("_rate_keys")
+    n = F.size("_obj_keys")
 
     def repeated_later(x, i):
-        return F.array_contains(F.slice(F.col("_rate_keys"), i + 2, n), x["key"])
+        return F.array_contains(F.slice(F.col("_obj_keys"), i + 2, n), x["key"])
 
     dedup = F.filter("_entries1", lambda x, i: ~repeated_later(x, i))
-    no_repeats = F.size(F.array_distinct("_rate_keys")) == n
+    no_repeats = F.size(F.array_distinct("_obj_keys")) == n
     return (staged
             .withColumn(out, F.when(no_repeats, F.col("_entries1")).otherwise(dedup))
-            .drop(m, "_rate_keys", "_entries1"))
+            .drop(m, "_obj_keys", "_entries1"))
+
+
+def with_rate_entries(df: DataFrame, json_col: str = "raw_json", out: str = "entries",
+                      with_text: bool = False) -> DataFrame:
+    """Add ``out``: the entries of an envelope's ``rates`` object (see ``with_object_entries``)."""
+    return with_object_entries(df, json_col, out, with_text=with_text, field="rates")
+
+
+def json_string(s: Column) -> Column:
+    """``s`` as a JSON string literal, quotes and escapes included."""
+    arr = F.to_json(F.array(s))
+    return arr.substr(F.lit(2), F.length(arr) - 2)
 
 
 def variant_kind(v: Column) -> Column:

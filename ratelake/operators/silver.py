@@ -30,21 +30,18 @@ def latest_pulls(raw_rates: DataFrame) -> DataFrame:
             .drop("_pull_rank"))
 
 
-def quote_entries(pulls: DataFrame, with_text: bool = False) -> DataFrame:
-    """One row per distinct key of each pull's ``rates`` object, invalid values included.
+def with_typed_entries(pulls: DataFrame, with_text: bool = False,
+                       out: str = "_entries") -> DataFrame:
+    """Add ``out``: each distinct rates entry as ``struct<key, value, rate[, raw_value]>``.
 
-    Columns: the pull's columns except ``raw_json``, plus ``target_currency``,
-    ``value`` (variant), ``exchange_rate`` (lenient cast) and, with
-    ``with_text``, ``raw_value`` (the value as JSON text).
-
-    The cast is computed inside the entry array before it is exploded, so
-    later filters on the rate stop at the ``Generate`` node instead of being
-    inlined into repeated JSON parsing.
+    ``rate`` is the lenient cast; ``raw_value`` the value as JSON text.  The
+    JSON type is computed once per entry and the cast inside the array, so
+    nothing here is re-evaluated when later filters are pushed down.
     """
-    staged = with_rate_entries(pulls, "raw_json", "_entries", with_text=with_text)
-    kinds = staged.withColumn("_entries", F.transform("_entries", lambda e: F.struct(
-        *[e[f] for f in (["key", "value", "text"] if with_text else ["key", "value"])],
-        variant_kind(e["value"]).alias("kind"))))
+    staged = with_rate_entries(pulls, "raw_json", out, with_text=with_text)
+    names = ["key", "value", "text"] if with_text else ["key", "value"]
+    kinds = staged.withColumn(out, F.transform(out, lambda e: F.struct(
+        *[e[f] for f in names], variant_kind(e["value"]).alias("kind"))))
 
     def typed(e):
         fields = [e["key"].alias("key"), e["value"].alias("value"),
@@ -53,7 +50,18 @@ def quote_entries(pulls: DataFrame, with_text: bool = False) -> DataFrame:
             fields.append(value_json_text(e["value"], e["text"], e["kind"]).alias("raw_value"))
         return F.struct(*fields)
 
-    typed_entries = kinds.withColumn("_entries", F.transform("_entries", typed))
+    return kinds.withColumn(out, F.transform(out, typed))
+
+
+def quote_entries(pulls: DataFrame, with_text: bool = False) -> DataFrame:
+    """One row per distinct key of each pull's ``rates`` object, invalid values included.
+
+    Columns: the pull's columns except ``raw_json``, plus ``target_currency``,
+    ``value`` (variant), ``exchange_rate`` (lenient cast) and, with
+    ``with_text``, ``raw_value`` (the value as JSON text).  Filters on the
+    rate stop at the ``Generate`` node, since the rate is an explode output.
+    """
+    typed_entries = with_typed_entries(pulls, with_text=with_text)
     exploded = (typed_entries.drop("raw_json")
                 .select("*", F.explode_outer("_entries").alias("_e"))
                 .drop("_entries")

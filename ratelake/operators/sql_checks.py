@@ -1,0 +1,20 @@
+"""Portable SQL statements of what some queries return, for cross-engine checks.
+
+Each ``<name>.sql`` beside the operators states one query's result over the
+stored tables (registered as views under their table names) in plain SQL.
+Tests run them on a second engine and compare with the Spark result.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def sql_text(name: str) -> str:
+    return resources.files("ratelake.operators").joinpath(f"{name}.sql").read_text()
+
+
+def all_sql() -> dict[str, str]:
+    names = sorted(p.name[:-4] for p in resources.files("ratelake.operators").iterdir()
+                   if p.name.endswith(".sql"))
+    return {n: sql_text(n) for n in names}

@@ -85,3 +85,56 @@ QUALITY_COLUMNS = [
     "fetch_date", "base_currency", "rows_in_silver", "expected_currencies",
     "missing_currencies", "invalid_filtered_count",
 ]
+
+SILVER = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("base_currency", T.StringType()),
+    T.StructField("target_currency", T.StringType()),
+    T.StructField("exchange_rate", T.DoubleType()),
+    T.StructField("load_timestamp", T.TimestampType()),
+])
+
+GOLD = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("base_currency", T.StringType()),
+    T.StructField("target_currency", T.StringType()),
+    T.StructField("exchange_rate", T.DoubleType()),
+    T.StructField("rate_change_pct", T.DoubleType()),
+    T.StructField("seven_day_avg", T.DoubleType()),
+    T.StructField("target_currency_name", T.StringType()),
+    T.StructField("target_currency_symbol", T.StringType()),
+    T.StructField("target_currency_country", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("is_weekday", T.IntegerType()),
+    T.StructField("load_timestamp", T.TimestampType()),
+])
+
+QUARANTINE = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("base_currency", T.StringType()),
+    T.StructField("target_currency", T.StringType()),
+    T.StructField("raw_value", T.StringType()),
+    T.StructField("cast_value", T.DoubleType()),
+])
+
+QUALITY = T.StructType([
+    T.StructField("fetch_date", T.DateType()),
+    T.StructField("base_currency", T.StringType()),
+    T.StructField("rows_in_silver", T.LongType()),
+    T.StructField("expected_currencies", T.ArrayType(T.StringType())),
+    T.StructField("missing_currencies", T.ArrayType(T.StringType())),
+    T.StructField("invalid_filtered_count", T.LongType()),
+])
+
+REJECTED = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("base_currency", T.StringType()),
+    T.StructField("request_kind", T.StringType()),
+    T.StructField("requested_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("attempts", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+])

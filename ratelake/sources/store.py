@@ -1,0 +1,133 @@
+"""Folder-based tables with atomic commits: the append-only Bronze log and
+replace-on-refresh versioned tables.
+
+A write first lands its Parquet files in a folder of its own, then records a
+one-row commit entry naming that folder.  Readers resolve the committed
+folders when they build a DataFrame, so they see either the state before a
+commit or after it, never a partial write; a failed or retried write that
+never committed stays invisible.  Everything goes through ``spark.read`` and
+``DataFrame.write``, so any file system the cluster mounts works.
+
+* ``BronzeLog``: read-only seed locations plus committed append folders.
+  An append under a key that is already committed is skipped, which makes a
+  replayed stream batch append nothing twice.
+* ``VersionedTable``: each refresh commits a whole new version; readers take
+  the latest committed one.  Old versions are kept.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ratelake.sources.tables import read_table
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("committed_ms", T.LongType()),
+])
+
+
+class _CommitLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/commits"
+
+    def entries(self) -> DataFrame:
+        return read_json_or_empty(self.spark, self.commits_path, COMMIT_SCHEMA)
+
+    def committed_keys(self, keys: Iterable[str]) -> set[str]:
+        keys = list(keys)
+        if not keys:
+            return set()
+        rows = self.entries().where(F.col("key").isin(keys)).select("key").distinct().collect()
+        return {r["key"] for r in rows}
+
+    def new_folder(self, key: str) -> str:
+        return f"{self.root}/data/{key}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, key: str, folder: str) -> None:
+        entry = self.spark.createDataFrame([(key, folder, int(time.time() * 1000))], COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("error").json(f"{self.commits_path}/{key}-{uuid.uuid4().hex[:8]}")
+
+
+def read_json_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+class BronzeLog:
+    """The Bronze table: seed locations plus committed append folders under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 seed: Iterable[str] = ()):
+        self.spark = spark
+        self.schema = schema
+        self.seed = list(seed)
+        self.log = _CommitLog(spark, root)
+
+    def folders(self) -> list[str]:
+        rows = self.log.entries().select("folder").collect()
+        return sorted({r["folder"] for r in rows})
+
+    def read(self) -> DataFrame:
+        """The table as of now: seed plus every committed append."""
+        return read_table(self.spark, [*self.seed, *self.folders()], self.schema)
+
+    def is_committed(self, key: str) -> bool:
+        return key in self.log.committed_keys([key])
+
+    def append(self, rows: DataFrame, key: str | None = None) -> str | None:
+        """Write ``rows`` and commit them under ``key``; skip a key already committed.
+
+        Returns the committed folder, or None when the key was already there.
+        """
+        key = key or f"append-{uuid.uuid4().hex}"
+        if self.is_committed(key):
+            return None
+        folder = self.log.new_folder(key)
+        rows.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
+        self.log.commit(key, folder)
+        return folder
+
+
+class VersionedTable:
+    """A table replaced as a whole on each refresh; readers see the latest commit."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.schema = schema
+        self.log = _CommitLog(spark, root)
+
+    def current_folder(self) -> str | None:
+        rows = (self.log.entries().orderBy(F.col("committed_ms").desc(), F.col("folder").desc())
+                .limit(1).collect())
+        return rows[0]["folder"] if rows else None
+
+    def read(self, default: DataFrame | None = None) -> DataFrame:
+        """The latest committed version; ``default`` (or empty) before the first one."""
+        folder = self.current_folder()
+        if folder is None:
+            return default if default is not None else self.spark.createDataFrame([], self.schema)
+        return read_table(self.spark, folder, self.schema)
+
+    def refresh(self, df: DataFrame) -> str:
+        """Write ``df`` as a new version and commit it; the previous version stays readable."""
+        version = f"v{int(time.time() * 1000):015d}"
+        folder = self.log.new_folder(version)
+        df.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
+        self.log.commit(version, folder)
+        return folder
