@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.rates import percent_change, round_half_away
-from ratelake.operators.joins import broadcast_if_small, one_row_per_key
+from ratelake.operators.joins import broadcast_if_small, materialize, one_row_per_key
 from ratelake.operators.silver import silver_cleaned_rates
 from ratelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -55,8 +55,8 @@ def gold_from_silver(silver: DataFrame, dim_currencies: DataFrame, dim_dates: Da
                      keep_last_flag: bool = False) -> DataFrame:
     """Gold ``aggregated_rates`` from Silver rows and the two dimensions."""
     metrics = with_series_metrics(silver)
-    cur = broadcast_if_small(currency_attributes(dim_currencies))
-    dates = broadcast_if_small(date_attributes(dim_dates))
+    cur = broadcast_if_small(currency_attributes(dim_currencies), bound=dim_currencies)
+    dates = broadcast_if_small(date_attributes(dim_dates), bound=dim_dates)
     joined = (metrics
               .join(cur, metrics["target_currency"] == cur["_code"], "left")
               .join(dates, "date", "left"))
@@ -82,17 +82,30 @@ def latest_rate_date(silver: DataFrame) -> DataFrame:
     return silver.agg(F.max("date").alias("latest_date"))
 
 
+def series_last_rows(raw_rates: DataFrame, dim_currencies: DataFrame,
+                     dim_dates: DataFrame) -> DataFrame:
+    """The last Gold row of every series, computed once and checkpointed.
+
+    One row per pair, so it stays small next to Gold, and both the latest
+    date and the snapshot derive from it without recomputing Silver.
+    """
+    gold = gold_from_silver(silver_cleaned_rates(raw_rates), dim_currencies, dim_dates,
+                            keep_last_flag=True)
+    return materialize(gold.where(F.col("_is_last")).select(*GOLD_COLUMNS))
+
+
 def latest_rates_snapshot(raw_rates: DataFrame, dim_currencies: DataFrame,
                           dim_dates: DataFrame) -> DataFrame:
     """Gold rows on the single latest Silver date, ordered by target then base.
 
     Pairs whose last row is older simply do not appear.  The metrics are
-    computed over full history before the date is selected.
+    computed over full history before the date is selected.  A row on the
+    global latest date is always the last row of its series, so the
+    snapshot is taken from the series' last rows.
     """
-    silver = silver_cleaned_rates(raw_rates)
-    gold = gold_from_silver(silver, dim_currencies, dim_dates)
-    latest = silver.select(F.max("date")).scalar()
-    return (gold.where(F.col("date") == latest)
+    last = series_last_rows(raw_rates, dim_currencies, dim_dates)
+    latest = last.select(F.max("date")).scalar()
+    return (last.where(F.col("date") == latest)
             .orderBy("target_currency", "base_currency"))
 
 
@@ -106,8 +119,8 @@ def latest_rate_per_pair(raw_rates: DataFrame, dim_currencies: DataFrame,
 
 def stale_pairs(silver: DataFrame) -> DataFrame:
     """Series whose last date is before the global latest Silver date, and by how much."""
-    latest = silver.select(F.max("date")).scalar()
-    last = silver.groupBy(*SERIES_KEY).agg(F.max("date").alias("last_date"))
+    last = materialize(silver.groupBy(*SERIES_KEY).agg(F.max("date").alias("last_date")))
+    latest = last.select(F.max("last_date")).scalar()
     return (last.where(F.col("last_date") < latest)
             .select(*SERIES_KEY, "last_date",
                     F.datediff(latest, F.col("last_date")).alias("days_behind")))

@@ -9,17 +9,28 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
+    The check counts ``bound`` when given (a table ``df`` is derived from and
+    never larger than, such as the stored dimension before de-duplication),
+    reading at most ``max_rows + 1`` rows.  A larger side is returned
     unmarked, so Spark plans a shuffle join (or AQE converts it at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+    from ratelake.session import shared_folder
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` (the least by the remaining columns), so lookups never fan out."""
     rest = [c for c in df.columns if c != key]
