@@ -61,17 +61,22 @@ def feed_elements(landings: DataFrame) -> DataFrame:
     (the quote as a map key); ``has_quote``, ``has_rate``; ``rate_json``.
     """
     keys = [c for c in LANDING_KEYS if c in landings.columns]
-    staged = (landings.select(*keys, F.from_json("body", "array<variant>").alias("_elems"),
-                              F.regexp_extract_all("body", F.lit(OBJECT_PATTERN), 0).alias("_texts"))
-              .withColumn("_aligned", F.coalesce(
-                  F.forall("_elems", lambda e: variant_kind(e).startswith("OBJECT"))
-                  & (F.size("_texts") == F.size("_elems")), F.lit(False))))
-    zipped = staged.select(
-        *keys, F.col("_elems").isNotNull().alias("is_array"),
-        F.arrays_zip(F.col("_elems").alias("e"),
-                     F.when(F.col("_aligned"), F.col("_texts"))
-                     .otherwise(F.array_repeat(F.lit(None).cast("string"), F.size("_elems")))
-                     .alias("t")).alias("_zip"))
+    staged = (landings
+              .select(*keys, F.from_json("body", "array<variant>").alias("_elems"),
+                      F.regexp_extract_all("body", F.lit(OBJECT_PATTERN), 0).alias("_texts"))
+              .withColumn("_objs", F.transform("_elems", lambda e: variant_kind(e).startswith("OBJECT"))))
+    # Object texts line up with object elements when there are as many of
+    # each; every object element then takes the text of its ordinal among the
+    # objects (a direct zip when all elements are objects).
+    n_objs = F.size(F.filter("_objs", lambda x: x))
+    by_ordinal = F.transform("_objs", lambda k, i: F.when(
+        k, F.element_at("_texts", F.size(F.filter(F.slice("_objs", 1, i + 1), lambda x: x)))))
+    aligned = (F.when(F.size("_texts") != n_objs,
+                      F.array_repeat(F.lit(None).cast("string"), F.size("_elems")))
+               .when(F.forall("_objs", lambda x: x), F.col("_texts"))
+               .otherwise(by_ordinal))
+    zipped = staged.select(*keys, F.col("_elems").isNotNull().alias("is_array"),
+                           F.arrays_zip(F.col("_elems").alias("e"), aligned.alias("t")).alias("_zip"))
     rows = zipped.select(*keys, "is_array", F.posexplode_outer("_zip").alias("position", "_z"))
     parts = rows.select(
         *keys, "is_array", F.col("position").cast("int").alias("position"),

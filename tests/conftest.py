@@ -62,3 +62,28 @@ def empty(spark, schema):
 
 def rows_of(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def quote(q, r, day="2026-06-01", base="USD"):
+    return {"date": day, "base": base, "quote": q, "rate": r}
+
+
+def landing(response_id, body, base="USD", kind="dated", requested=D, status=200,
+            fetched=None, attempts=1, quotes="EUR,GBP"):
+    text = body if isinstance(body, str) or body is None else json.dumps(body)
+    return (response_id, base, kind, requested if kind == "dated" else None, quotes,
+            fetched or ts(D, 18, response_id % 60), attempts, status, text)
+
+
+def feed_responses(spark, rows):
+    return spark.createDataFrame(rows, schemas.FEED_RESPONSES)
+
+
+def write_tables(spark, folder, **tables):
+    """Write DataFrames as <folder>/<name>.parquet and fill absent tables as empty."""
+    for name, schema in schemas.TABLES.items():
+        df = tables.get(name)
+        if df is None:
+            df = spark.createDataFrame([], schema)
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
