@@ -2,16 +2,46 @@
 
 Each ``<name>.sql`` beside the operators states one query's result over the
 stored tables (registered as views under their table names) in plain SQL.
-Tests run them on a second engine and compare with the Spark result.
+A statement may build on the Silver and Gold statements: a first line
+``-- uses: cleaned_rates, aggregated_rates`` makes them available under those
+names as common table expressions.  Tests run the statements on a second
+engine and compare with the Spark result.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# View name -> statement that defines it.
+VIEWS = {"cleaned_rates": "silver_cleaned_rates", "aggregated_rates": "gold_aggregated_rates"}
+
 
 def sql_text(name: str) -> str:
-    return resources.files("ratelake.operators").joinpath(f"{name}.sql").read_text()
+    """The statement of ``name`` with the views it uses defined in front of it."""
+    text = resources.files("ratelake.operators").joinpath(f"{name}.sql").read_text()
+    uses = []
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            uses = [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
+    if not uses:
+        return text
+    ctes = ",\n".join(f"{u} AS (\n{sql_text(VIEWS[u])}\n)" for u in _closure(uses))
+    body = text.lstrip()
+    lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+    body = "\n".join(lines).lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
+
+
+def _closure(uses: list[str]) -> list[str]:
+    order = []
+    for u in uses:
+        if u == "aggregated_rates" and "cleaned_rates" not in order:
+            order.append("cleaned_rates")
+        if u not in order:
+            order.append(u)
+    return order
 
 
 def all_sql() -> dict[str, str]:
