@@ -8,22 +8,28 @@ from ratelake.plans import loads
 from ratelake.sources import fetch
 
 
-class FlakyTransport:
-    """An in-process stand-in for the feed: times out a set number of times per base."""
+def flaky_transport_class():
+    """The fake feed, defined in a function so it ships to Python workers by value."""
 
-    def __init__(self, timeouts):
-        self.timeouts = dict(timeouts)
+    class FlakyTransport:
+        """An in-process stand-in for the feed: times out a set number of times per base."""
 
-    def __call__(self, base, quotes, date):
-        if self.timeouts.get(base, 0) > 0:
-            self.timeouts[base] -= 1
-            raise fetch.TransientError("timed out")
-        if base == "ERR":
-            return 500, '{"message": "server error"}'
-        return 200, f'[{{"date": "{date or "2026-06-05"}", "base": "{base}", "quote": "EUR", "rate": 0.9}}]'
+        def __init__(self, timeouts):
+            self.timeouts = dict(timeouts)
+
+        def __call__(self, base, quotes, date):
+            if self.timeouts.get(base, 0) > 0:
+                self.timeouts[base] -= 1
+                raise fetch.TransientError("timed out")
+            if base == "ERR":
+                return 500, '{"message": "server error"}'
+            return 200, f'[{{"date": "{date or "2026-06-05"}", "base": "{base}", "quote": "EUR", "rate": 0.9}}]'
+
+    return FlakyTransport
 
 
 def test_retry_policy_direct():
+    FlakyTransport = flaky_transport_class()
     waits = []
     t = FlakyTransport({"USD": 3, "GBP": 4})
     assert fetch.fetch_with_retry(t, "USD", "EUR", None, waits.append)[::2] == (200, 4)
@@ -33,6 +39,7 @@ def test_retry_policy_direct():
 
 
 def test_parallel_fetch_lands_responses(spark, tmp_dir):
+    FlakyTransport = flaky_transport_class()
     watch = spark.createDataFrame([("USD", "eur", ts(date(2026, 6, 1))), ("GBP", "EUR", ts(date(2026, 6, 1))),
                                    ("ERR", "EUR", ts(date(2026, 6, 1)))], schemas.WATCHLISTS)
     plan = loads.backfill_request_plan(watch, date(2026, 6, 2), 1)
