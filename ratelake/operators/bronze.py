@@ -66,15 +66,26 @@ def rate_text_cast(raw_rates: DataFrame) -> DataFrame:
 
 
 def rate_revisions(raw_rates: DataFrame) -> DataFrame:
-    """Codes carried by several pulls of one day and base: first, last and distinct values."""
-    rows = quote_entries(raw_rates.select("id", "fetch_date", "base_currency", "raw_json",
-                                          "inserted_at"))
+    """Codes carried by several pulls of one day and base: first, last and distinct values.
+
+    Only days and bases pulled at least twice can qualify, so the pulls are
+    first narrowed to those (a semi join that AQE broadcasts when the set of
+    re-fetched days is small) before any JSON is parsed.  Distinct values are
+    counted in two aggregation levels (per value, then per code), a NULL
+    cast counting as one value.
+    """
+    multi = (raw_rates.groupBy(*PULL_KEY).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= 2).select(*PULL_KEY))
+    pulls = (raw_rates.select("id", "fetch_date", "base_currency", "raw_json", "inserted_at")
+             .join(multi, PULL_KEY, "left_semi"))
+    rows = quote_entries(pulls)
     order = F.struct("inserted_at", "id")
     key = [*PULL_KEY, "target_currency"]
-    return (rows.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("pulls"),
-                 F.min_by("exchange_rate", order).alias("first_rate"),
-                 F.max_by("exchange_rate", order).alias("last_rate"),
-                 (F.count_distinct("exchange_rate")
-                  + F.max(F.col("exchange_rate").isNull().cast("int"))).alias("distinct_values"))
+    per_value = rows.groupBy(*key, "exchange_rate").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"), F.max(order).alias("_last"))
+    return (per_value.groupBy(*key)
+            .agg(F.sum("_n").alias("pulls"),
+                 F.min_by("exchange_rate", "_first").alias("first_rate"),
+                 F.max_by("exchange_rate", "_last").alias("last_rate"),
+                 F.count(F.lit(1)).alias("distinct_values"))
             .where(F.col("pulls") >= 2))

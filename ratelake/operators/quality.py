@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.codes import code_list
+from ratelake.functions.json_values import value_json_text, with_object_entries
 from ratelake.operators.joins import broadcast_if_small
 from ratelake.operators.silver import latest_pulls, with_typed_entries
 from ratelake.schemas import QUALITY_COLUMNS
@@ -38,9 +39,8 @@ def expected_codes(watchlists: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("currency_code")).alias("expected_currencies")))
 
 
-def _report_rows(pulls: DataFrame, watchlists: DataFrame, with_text: bool) -> DataFrame:
-    typed = with_typed_entries(pulls.select("fetch_date", "base_currency", "raw_json"),
-                               with_text=with_text)
+def _report_rows(pulls: DataFrame, watchlists: DataFrame, keep_json: bool = False) -> DataFrame:
+    typed = with_typed_entries(pulls.select("fetch_date", "base_currency", "raw_json"))
     expected = broadcast_if_small(expected_codes(watchlists))
     empty = F.array().cast("array<string>")
     entries = F.coalesce(F.col("_entries"), F.array().cast(typed.schema["_entries"].dataType))
@@ -48,7 +48,8 @@ def _report_rows(pulls: DataFrame, watchlists: DataFrame, with_text: bool) -> Da
                         lambda e: e["key"])
     all_keys = F.transform(entries, lambda e: e["key"])
     staged = (typed.join(expected, "base_currency", "left")
-              .select("fetch_date", "base_currency", entries.alias("_entries"),
+              .select("fetch_date", "base_currency", *(["raw_json"] if keep_json else []),
+                      entries.alias("_entries"),
                       F.coalesce("expected_currencies", empty).alias("expected_currencies"),
                       found.alias("_found"), all_keys.alias("_keys")))
     missing = F.array_sort(F.array_except("expected_currencies", "_found"))
@@ -56,22 +57,31 @@ def _report_rows(pulls: DataFrame, watchlists: DataFrame, with_text: bool) -> Da
         "fetch_date", "base_currency",
         F.size("_found").cast("long").alias("rows_in_silver"),
         "expected_currencies", missing.alias("missing_currencies"),
-        "_keys", "_entries")
+        "_keys", "_entries", *(["raw_json"] if keep_json else []))
 
 
 def silver_quality_report(raw_rates: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The quality report: one row per ``(fetch_date, base_currency)`` present in Bronze."""
-    rows = _report_rows(latest_pulls(raw_rates), watchlists, with_text=False)
+    rows = _report_rows(latest_pulls(raw_rates), watchlists)
     invalid = F.size(F.array_intersect("missing_currencies", "_keys")).cast("long")
     return rows.withColumn("invalid_filtered_count", invalid).select(*QUALITY_COLUMNS)
 
 
 def missing_quote_diagnosis(raw_rates: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """For each missing expected code: sent but invalid (with its raw value), or never returned."""
-    rows = _report_rows(latest_pulls(raw_rates), watchlists, with_text=True)
-    raw_by_key = F.map_from_entries(F.transform("_entries", lambda e: F.struct(e["key"], e["raw_value"])))
-    exploded = rows.select("fetch_date", "base_currency", "_keys", raw_by_key.alias("_raw"),
-                           F.explode("missing_currencies").alias("currency_code"))
+    """For each missing expected code: sent but invalid (with its raw value), or never returned.
+
+    The value's text as written is sliced only from pulls that carry a
+    missing code, which are few; other pulls are parsed once.
+    """
+    rows = _report_rows(latest_pulls(raw_rates), watchlists, keep_json=True)
+    need = F.exists("missing_currencies", lambda c: F.array_contains("_keys", c))
+    rows = rows.withColumn("_json_needed", F.when(need, F.col("raw_json"))).drop("raw_json")
+    texts = with_object_entries(rows, "_json_needed", "_tx", with_text=True, field="rates")
+    raw_by_key = F.map_from_entries(F.transform(
+        F.coalesce(F.col("_tx"), F.array().cast(texts.schema["_tx"].dataType)),
+        lambda e: F.struct(e["key"], value_json_text(e["value"], e["text"]))))
+    exploded = texts.select("fetch_date", "base_currency", "_keys", raw_by_key.alias("_raw"),
+                            F.explode("missing_currencies").alias("currency_code"))
     sent = F.array_contains("_keys", F.col("currency_code"))
     return exploded.select(
         "fetch_date", "base_currency", "currency_code",

@@ -249,7 +249,7 @@ def daily_incremental_load(spark, folder, as_of=None, load_time=None) -> DataFra
 def post_load_quality_report(spark, folder, load_time=None) -> DataFrame:
     wh = _warehouse(spark, folder, "postload")
     appended = loads.bronze_append(wh, load_time).appended
-    return loads.report_for(wh, appended)
+    return loads.validate_after_load(wh, appended)
 
 
 def silver_delta_after_append(spark, folder, load_time=None) -> DataFrame:

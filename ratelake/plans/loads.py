@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.operators.bronze import bronze_high_water_mark
+from ratelake.operators.joins import materialize
 from ratelake.operators.dimensions import (DEFAULT_LOOKBACK_DAYS, calendar_coverage,
                                            calendar_seed, currency_dim_upsert)
 from ratelake.operators.feed import (bronze_rows, distinct_landings, envelope_json,
@@ -81,24 +82,32 @@ def append_envelopes(wh: Warehouse, envelopes: DataFrame, load_time=None,
     return wh.spark.read.schema(wh.bronze.schema).parquet(folder)
 
 
-def report_for(wh: Warehouse, touched: DataFrame) -> DataFrame:
-    """Quality report over current Bronze for the ``(fetch_date, base_currency)`` pairs touched."""
+def touched_bronze(wh: Warehouse, touched: DataFrame) -> DataFrame:
+    """Current Bronze rows of the ``(fetch_date, base_currency)`` pairs in ``touched``."""
     keys = touched.select("fetch_date", "base_currency").distinct()
-    return silver_quality_report(wh.raw_rates(), wh.watchlists()).join(
-        keys, ["fetch_date", "base_currency"], "left_semi")
+    return wh.raw_rates().join(keys, ["fetch_date", "base_currency"], "left_semi")
+
+
+def report_for(wh: Warehouse, touched: DataFrame) -> DataFrame:
+    """Quality report over current Bronze for the ``(fetch_date, base_currency)`` pairs touched.
+
+    Bronze is narrowed to those days and bases first, so a load validates
+    only what it changed.
+    """
+    return silver_quality_report(touched_bronze(wh, touched), wh.watchlists())
 
 
 def validate_after_load(wh: Warehouse, appended: DataFrame | None) -> DataFrame | None:
-    """Report on the touched days and bases, log its warnings and keep it in the report log."""
+    """Report on the touched days and bases, log its warnings and keep it in the report log.
+
+    Returns the stored report as read back.
+    """
     if appended is None:
         return None
-    report = report_for(wh, appended)
-    wh.quality_log.append(report)
-    keys = appended.select("fetch_date", "base_currency").distinct()
-    diagnosis = missing_quote_diagnosis(wh.raw_rates(), wh.watchlists()).join(
-        keys, ["fetch_date", "base_currency"], "left_semi")
+    folder = wh.quality_log.append(report_for(wh, appended))
+    diagnosis = missing_quote_diagnosis(touched_bronze(wh, appended), wh.watchlists())
     log_quality_warnings(diagnosis)
-    return report
+    return wh.spark.read.schema(wh.quality_log.schema).parquet(folder)
 
 
 def bronze_append(wh: Warehouse, load_time=None, strict: bool = False) -> LoadResult:
@@ -143,24 +152,36 @@ def dated_status(summary: DataFrame) -> DataFrame:
     return summary.withColumn("status", status).withColumn("actual_date", actual)
 
 
-def _loaded_envelopes(with_status: DataFrame) -> DataFrame:
-    loaded = with_status.where(F.col("status") == LOADED)
-    return (loaded.withColumn("env_base", F.col("first.base"))
-            .withColumn("env_date", F.col("first.date"))
-            .withColumn("fetch_date", F.col("requested_date"))
-            .withColumn("raw_json", envelope_json(F.col("env_base"), F.col("env_date"),
-                                                  F.col("rates_entries")))
-            .select("response_id", "base_currency", "fetch_date", "env_base", "raw_json"))
+def _with_envelope(decided: DataFrame) -> DataFrame:
+    """Add ``env_base`` and ``raw_json`` to loaded rows, dropping the parsed response."""
+    loaded = F.col("status") == LOADED
+    return (decided
+            .withColumn("env_base", F.when(loaded, F.col("first.base")))
+            .withColumn("raw_json", F.when(loaded, envelope_json(F.col("first.base"), F.col("first.date"),
+                                                                 F.col("rates_entries"))))
+            .drop("first", "rates_entries"))
+
+
+def _envelopes_of(decided: DataFrame, date_col: str) -> DataFrame:
+    return (decided.where(F.col("status") == LOADED)
+            .select("response_id", "base_currency", F.col(date_col).alias("fetch_date"), "env_base",
+                    "raw_json"))
 
 
 def dated_load(wh: Warehouse, load_time=None) -> LoadResult:
-    """Process every landed dated response as a one-date load."""
+    """Process every landed dated response as a one-date load.
+
+    Outcomes are decided once and checkpointed; the append and the returned
+    outcomes both read that copy.
+    """
     dated = distinct_landings(wh.feed_responses()).where(F.col("request_kind") == "dated")
-    with_status = dated_status(response_summary(dated))
-    appended = append_envelopes(wh, _loaded_envelopes(with_status), load_time)
+    decided = materialize(_with_envelope(dated_status(response_summary(dated))).select(
+        "response_id", "base_currency", "requested_date", "status", "actual_date", "env_base",
+        "raw_json"))
+    appended = append_envelopes(wh, _envelopes_of(decided, "requested_date"), load_time)
     report = validate_after_load(wh, appended)
-    outcomes = with_status.select("response_id", "base_currency", "requested_date", "status",
-                                  "actual_date")
+    outcomes = decided.select("response_id", "base_currency", "requested_date", "status",
+                              "actual_date")
     return LoadResult(outcomes, appended, report)
 
 
@@ -226,11 +247,11 @@ def backfill_run(wh: Warehouse, as_of=None, days: int = DEFAULT_BACKFILL_DAYS,
     wh.currencies.refresh(currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
     wh.calendar.refresh(calendar_seed(wh.dim_dates(), F.date_sub(end, days), F.date_add(end, 30)))
     plan = backfill_request_plan(wh.watchlists(), as_of, days)
-    outcomes = backfill_outcomes(plan, wh.feed_responses())
-    loaded = outcomes.where(F.col("status") == LOADED).withColumnRenamed("date", "requested_date")
-    appended = append_envelopes(wh, _loaded_envelopes(loaded), load_time)
+    decided = materialize(_with_envelope(backfill_outcomes(plan, wh.feed_responses())).select(
+        "base_currency", "date", "status", "actual_date", "response_id", "env_base", "raw_json"))
+    appended = append_envelopes(wh, _envelopes_of(decided, "date"), load_time)
     report = validate_after_load(wh, appended)
-    result = outcomes.select("base_currency", "date", "status", "actual_date", "response_id")
+    result = decided.select("base_currency", "date", "status", "actual_date", "response_id")
     return LoadResult(result, appended, report)
 
 
@@ -257,16 +278,12 @@ def daily_incremental_load(wh: Warehouse, as_of=None, load_time=None) -> LoadRes
               .when(F.col("bronze_date").isNotNull() & (api_date <= F.col("bronze_date")),
                     F.lit(NO_NEW_DATA))
               .otherwise(F.lit(LOADED)))
-    decided = joined.withColumn("status", status).withColumn(
-        "api_date", F.when(~failed, api_date))
-    loaded = (decided.where(F.col("status") == LOADED)
-              .withColumn("env_base", F.col("first.base"))
-              .withColumn("fetch_date", F.col("api_date"))
-              .withColumn("raw_json", envelope_json(F.col("env_base"), F.col("first.date"),
-                                                    F.col("rates_entries")))
-              .select("response_id", "base_currency", "fetch_date", "env_base", "raw_json"))
+    decided = materialize(_with_envelope(
+        joined.withColumn("status", status).withColumn("api_date", F.when(~failed, api_date)))
+        .select("base_currency", "response_id", "api_date", "bronze_date", "status", "env_base",
+                "raw_json"))
     outcomes = decided.select("base_currency", "response_id", "api_date", "bronze_date", "status")
-    appended = append_envelopes(wh, loaded, load_time)
+    appended = append_envelopes(wh, _envelopes_of(decided, "api_date"), load_time)
     report = validate_after_load(wh, appended)
     if appended is not None and appended.limit(1).count() > 0:
         wh.calendar.refresh(calendar_coverage(wh.dim_dates(), as_of, DEFAULT_LOOKBACK_DAYS))

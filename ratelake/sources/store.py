@@ -78,14 +78,19 @@ class BronzeLog:
         self.schema = schema
         self.seed = list(seed)
         self.log = _CommitLog(spark, root)
+        self._folders: list[str] | None = None
 
-    def folders(self) -> list[str]:
-        rows = self.log.entries().select("folder").collect()
-        return sorted({r["folder"] for r in rows})
+    def folders(self, refresh: bool = False) -> list[str]:
+        """Committed append folders; listed once, then kept up to date by this writer's appends."""
+        if self._folders is None or refresh:
+            rows = self.log.entries().select("folder").collect()
+            self._folders = sorted({r["folder"] for r in rows})
+        return list(self._folders)
 
-    def read(self) -> DataFrame:
-        """The table as of now: seed plus every committed append."""
-        return read_table(self.spark, [*self.seed, *self.folders()], self.schema)
+    def read(self, refresh: bool = False) -> DataFrame:
+        """The table as of now: seed plus every committed append (``refresh`` re-lists commits
+        made by other writers)."""
+        return read_table(self.spark, [*self.seed, *self.folders(refresh)], self.schema)
 
     def is_committed(self, key: str) -> bool:
         return key in self.log.committed_keys([key])
@@ -101,6 +106,8 @@ class BronzeLog:
         folder = self.log.new_folder(key)
         rows.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
         self.log.commit(key, folder)
+        if self._folders is not None:
+            self._folders = sorted({*self._folders, folder})
         return folder
 
 
@@ -111,11 +118,15 @@ class VersionedTable:
         self.spark = spark
         self.schema = schema
         self.log = _CommitLog(spark, root)
+        self._current: tuple[str | None] | None = None
 
-    def current_folder(self) -> str | None:
-        rows = (self.log.entries().orderBy(F.col("committed_ms").desc(), F.col("folder").desc())
-                .limit(1).collect())
-        return rows[0]["folder"] if rows else None
+    def current_folder(self, refresh: bool = False) -> str | None:
+        """The latest committed version; listed once, then updated by this writer's refreshes."""
+        if self._current is None or refresh:
+            rows = (self.log.entries().orderBy(F.col("committed_ms").desc(), F.col("folder").desc())
+                    .limit(1).collect())
+            self._current = (rows[0]["folder"] if rows else None,)
+        return self._current[0]
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The latest committed version; ``default`` (or empty) before the first one."""
@@ -130,4 +141,5 @@ class VersionedTable:
         folder = self.log.new_folder(version)
         df.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
         self.log.commit(version, folder)
+        self._current = (folder,)
         return folder
