@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.rates import percent_change, round_half_away
-from ratelake.operators.joins import broadcast_if_small, materialize, one_row_per_key
+from ratelake.operators.joins import materialize, small_lookup
 from ratelake.operators.silver import silver_cleaned_rates
 from ratelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -39,8 +39,8 @@ def with_series_metrics(silver: DataFrame, window_rows: int = WINDOW_ROWS) -> Da
 
 
 def currency_attributes(dim_currencies: DataFrame) -> DataFrame:
-    dim = one_row_per_key(dim_currencies.select("currency_code", "name", "symbol", "country"),
-                          "currency_code")
+    dim = small_lookup(dim_currencies.select("currency_code", "name", "symbol", "country"),
+                       "currency_code")
     return dim.select(F.col("currency_code").alias("_code"),
                       F.col("name").alias("target_currency_name"),
                       F.col("symbol").alias("target_currency_symbol"),
@@ -48,15 +48,15 @@ def currency_attributes(dim_currencies: DataFrame) -> DataFrame:
 
 
 def date_attributes(dim_dates: DataFrame) -> DataFrame:
-    return one_row_per_key(dim_dates.select("date", "year", "month", "day", "is_weekday"), "date")
+    return small_lookup(dim_dates.select("date", "year", "month", "day", "is_weekday"), "date")
 
 
 def gold_from_silver(silver: DataFrame, dim_currencies: DataFrame, dim_dates: DataFrame,
                      keep_last_flag: bool = False) -> DataFrame:
     """Gold ``aggregated_rates`` from Silver rows and the two dimensions."""
     metrics = with_series_metrics(silver)
-    cur = broadcast_if_small(currency_attributes(dim_currencies), bound=dim_currencies)
-    dates = broadcast_if_small(date_attributes(dim_dates), bound=dim_dates)
+    cur = currency_attributes(dim_currencies)
+    dates = date_attributes(dim_dates)
     joined = (metrics
               .join(cur, metrics["target_currency"] == cur["_code"], "left")
               .join(dates, "date", "left"))

@@ -38,3 +38,15 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
         return df.select(key).distinct()
     return (df.groupBy(key).agg(F.min(F.struct(*rest)).alias("_row"))
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+
+
+def small_lookup(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with one row per ``key``, ready to join as the lookup side.
+
+    When the stored table has at most ``max_rows`` rows it is de-duplicated in
+    a single partition (no shuffle) and broadcast; a larger one is
+    de-duplicated with a shuffle and joined without broadcast.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(one_row_per_key(df.coalesce(1), key))
+    return one_row_per_key(df, key)
