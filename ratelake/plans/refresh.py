@@ -46,9 +46,11 @@ def quarantine_refresh(wh: Warehouse) -> DataFrame:
 def register_views(wh: Warehouse, prefix: str = "") -> dict[str, DataFrame]:
     """Register the three tables and two views as temporary views; idempotent.
 
-    Call again after a write so the names reflect it.  Returns the registered
-    DataFrames by name.
+    The warehouse registers them again after each of its own commits (Bronze
+    appends, dimension refreshes), so SQL on these names always sees the
+    current data.  Returns the registered DataFrames by name.
     """
+    wh.view_prefixes.add(prefix)
     raw = wh.raw_rates()
     cur = wh.dim_currencies()
     dates = wh.dim_dates()

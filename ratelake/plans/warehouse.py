@@ -29,6 +29,16 @@ class Warehouse:
         self.silver_table = VersionedTable(spark, f"{self.root}/cleaned_rates", schemas.SILVER)
         self.gold_table = VersionedTable(spark, f"{self.root}/aggregated_rates", schemas.GOLD)
         self.quarantine = VersionedTable(spark, f"{self.root}/invalid_rates", schemas.QUARANTINE)
+        self.view_prefixes: set[str] = set()
+        for table in (self.bronze, self.currencies, self.calendar):
+            table.after_commit = self._refresh_views
+
+    def _refresh_views(self) -> None:
+        """Re-register the SQL views over fresh reads, so SQL sees every write made here."""
+        if self.view_prefixes:
+            from ratelake.plans.refresh import register_views
+            for prefix in sorted(self.view_prefixes):
+                register_views(self, prefix)
 
     def _input(self, name: str) -> DataFrame:
         if self.seed is not None:

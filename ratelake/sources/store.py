@@ -79,6 +79,7 @@ class BronzeLog:
         self.seed = list(seed)
         self.log = _CommitLog(spark, root)
         self._folders: list[str] | None = None
+        self.after_commit = None
 
     def folders(self, refresh: bool = False) -> list[str]:
         """Committed append folders; listed once, then kept up to date by this writer's appends."""
@@ -108,6 +109,8 @@ class BronzeLog:
         self.log.commit(key, folder)
         if self._folders is not None:
             self._folders = sorted({*self._folders, folder})
+        if self.after_commit is not None:
+            self.after_commit()
         return folder
 
 
@@ -119,6 +122,7 @@ class VersionedTable:
         self.schema = schema
         self.log = _CommitLog(spark, root)
         self._current: tuple[str | None] | None = None
+        self.after_commit = None
 
     def current_folder(self, refresh: bool = False) -> str | None:
         """The latest committed version; listed once, then updated by this writer's refreshes."""
@@ -142,4 +146,6 @@ class VersionedTable:
         df.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
         self.log.commit(version, folder)
         self._current = (folder,)
+        if self.after_commit is not None:
+            self.after_commit()
         return folder

@@ -146,3 +146,16 @@ def test_daily_gate_against_mark(spark, tmp_dir, api_day, status):
     assert got["USD"] == (status, day(api_day), day(1))
     assert got["GBP"] == ("error", None, None)
     assert wh.raw_rates().count() == (2 if status == "loaded" else 1)
+
+
+def test_views_see_later_appends(spark, tmp_dir):
+    from ratelake.plans import refresh
+    fr = feed_responses(spark, [landing(1, [quote("EUR", 0.93)])])
+    wh = warehouse(spark, tmp_dir, feed_responses=fr)
+    counts = {r.name: r.row_count for r in refresh.sql_layer_views(wh, "t_").collect()}
+    assert counts["raw_rates"] == 0 and counts["cleaned_rates"] == 0
+    loads.bronze_append(wh, ts(D, 23))
+    assert spark.sql("SELECT count(*) AS n FROM t_raw_rates").collect()[0].n == 1
+    assert spark.sql("SELECT count(*) AS n FROM t_aggregated_rates").collect()[0].n == 1
+    again = {r.name: r.row_count for r in refresh.sql_layer_views(wh, "t_").collect()}
+    assert again["cleaned_rates"] == 1
