@@ -89,17 +89,6 @@ def missing_quote_diagnosis(raw_rates: DataFrame, watchlists: DataFrame) -> Data
         F.when(sent, F.element_at("_raw", F.col("currency_code"))).alias("raw_value"))
 
 
-def _warn_each(rows) -> None:
-    task_log = logging.getLogger("ratelake.quality")
-    for r in rows:
-        if r["cause"] == "filtered_invalid":
-            task_log.warning("%s %s: %s present but filtered out as invalid (value %s)",
-                             r["fetch_date"], r["base_currency"], r["currency_code"], r["raw_value"])
-        else:
-            task_log.warning("%s %s: %s was not returned by the feed",
-                             r["fetch_date"], r["base_currency"], r["currency_code"])
-
-
 def log_quality_warnings(diagnosis: DataFrame) -> dict[str, int]:
     """Log a warning per missing or filtered code, and a summary per cause; return the counts.
 
@@ -107,7 +96,19 @@ def log_quality_warnings(diagnosis: DataFrame) -> dict[str, int]:
     logs), so nothing unbounded is brought to the driver; the driver logs one
     line per cause.
     """
-    diagnosis.foreachPartition(_warn_each)
+    def warn_each(rows) -> None:
+        import logging as task_logging
+        task_log = task_logging.getLogger("ratelake.quality")
+        for r in rows:
+            if r["cause"] == "filtered_invalid":
+                task_log.warning("%s %s: %s present but filtered out as invalid (value %s)",
+                                 r["fetch_date"], r["base_currency"], r["currency_code"],
+                                 r["raw_value"])
+            else:
+                task_log.warning("%s %s: %s was not returned by the feed",
+                                 r["fetch_date"], r["base_currency"], r["currency_code"])
+
+    diagnosis.foreachPartition(warn_each)
     counts = {r["cause"]: r["n"] for r in
               diagnosis.groupBy("cause").agg(F.count(F.lit(1)).alias("n")).collect()}
     for cause, n in sorted(counts.items()):
