@@ -157,3 +157,21 @@ def previous_observation(silver: DataFrame) -> DataFrame:
         prev_date.alias("prev_date"),
         F.lag("exchange_rate").over(w).alias("prev_rate"),
         F.datediff(F.col("date"), prev_date).alias("gap_days"))
+
+
+def monthly_rate_summary(gold: DataFrame) -> DataFrame:
+    """Per series and calendar month of Gold: first, last, lowest, highest and mean rate.
+
+    Months come from the rate date itself (not the calendar dimension), so
+    dates the calendar lacks are still summarised.  Aggregates combine
+    map-side; a group is one series' month, at most 31 rows.
+    """
+    month = F.trunc("date", "month")
+    return (gold.groupBy(*SERIES_KEY, month.alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("observations"),
+                 F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.min_by("exchange_rate", "date").alias("first_rate"),
+                 F.max_by("exchange_rate", "date").alias("last_rate"),
+                 F.min("exchange_rate").alias("low_rate"),
+                 F.max("exchange_rate").alias("high_rate"),
+                 F.avg("exchange_rate").alias("mean_rate")))

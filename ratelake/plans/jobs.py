@@ -287,3 +287,9 @@ def stream_ingest(spark, folder, max_files_per_trigger=None) -> DataFrame:
                             max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return ingest.ingest_outcomes(wh)
+
+
+def monthly_rate_summary(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return gold.monthly_rate_summary(gold.gold_aggregated_rates(t.raw_rates, t.dim_currencies,
+                                                                t.dim_dates))

@@ -150,3 +150,16 @@ def test_gold_matches_sql_statement(spark, data_dir, sf):
     assert (m["target_currency_name"].fillna("-") == m["target_currency_name_o"].fillna("-")).all()
     for c in ["year", "month", "day", "is_weekday"]:
         assert (m[c].astype(float).fillna(-1) == m[c + "_o"].astype(float).fillna(-1)).all(), c
+
+
+def test_monthly_summary(spark):
+    rows = [(1, date(2026, 5, 29), "USD", {"EUR": 1.0}, ts(date(2026, 5, 29))),
+            (2, date(2026, 6, 1), "USD", {"EUR": 2.0}, ts(date(2026, 6, 1))),
+            (3, date(2026, 6, 3), "USD", {"EUR": 4.0}, ts(date(2026, 6, 3))),
+            (4, date(2026, 6, 2), "USD", {"EUR": 3.0}, ts(date(2026, 6, 2)))]
+    g = gold_of(spark, raw_rates(spark, rows))
+    out = {r.month_start: r for r in gold.monthly_rate_summary(g).collect()}
+    june = out[date(2026, 6, 1)]
+    assert (june.observations, june.first_rate, june.last_rate, june.low_rate, june.high_rate,
+            june.mean_rate) == (3, 2.0, 4.0, 2.0, 4.0, 3.0)
+    assert out[date(2026, 5, 1)].observations == 1
