@@ -12,7 +12,10 @@ by the stream's name and the batch id:
 A batch replayed after a failure finds its keys committed and redoes
 nothing, so each envelope lands exactly once; the checkpoint makes a restart
 resume after the last committed batch.  Copies of a response that land in a
-later batch are recognised by ``response_id`` against the outcome log.
+later batch are dropped by a streaming ``dropDuplicates`` on ``response_id``,
+whose state is checkpointed with the offsets (no watermark: copies may land
+arbitrarily late, so the state holds every id; use the RocksDB state store
+at scale).
 
 Dated responses follow the dated-load rules.  A latest response loads when
 its envelope date is after its base's mark: the greatest Bronze date before
@@ -50,11 +53,9 @@ def outcome_log(wh: Warehouse, name: str) -> BronzeLog:
     return BronzeLog(wh.spark, f"{wh.root}/stream_outcomes/{name}", STREAM_OUTCOMES)
 
 
-def decide_batch(landings: DataFrame, raw_rates: DataFrame, seen: DataFrame,
-                 load_time=None) -> DataFrame:
+def decide_batch(landings: DataFrame, raw_rates: DataFrame, load_time=None) -> DataFrame:
     """Statuses and Bronze rows for one batch of landed responses (``STREAM_OUTCOMES``)."""
-    fresh = (landings.dropDuplicates(["response_id"])
-             .join(seen.select("response_id"), "response_id", "left_anti"))
+    fresh = landings.dropDuplicates(["response_id"])
     summary = with_validation(response_summary(fresh))
     dated = dated_status(summary)
     env_date = F.col("first.date")
@@ -98,7 +99,7 @@ def _batch_handler(wh: Warehouse, name: str, load_time=None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = f"{name}-batch-{batch_id:012d}"
         if not outcomes.is_committed(key):
-            decided = decide_batch(batch, wh.raw_rates(), outcomes.read(), load_time)
+            decided = decide_batch(batch, wh.raw_rates(), load_time)
             outcomes.append(decided, key)
         if not wh.bronze.is_committed(key):
             folders = [f for f in outcomes.folders() if f"/data/{key}-" in f]
@@ -124,7 +125,7 @@ def start_ingest(wh: Warehouse, landing: str, checkpoint: str, name: str = "inge
     reader = wh.spark.readStream.schema(schemas.FEED_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing)
+    stream = reader.parquet(landing).dropDuplicates(["response_id"])
     writer = (stream.writeStream.foreachBatch(_batch_handler(wh, name, load_time))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
