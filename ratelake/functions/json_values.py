@@ -61,12 +61,17 @@ def with_object_entries(df: DataFrame, json_col: str, out: str, with_text: bool
         quoted_keys = F.transform("_obj_keys", json_string)
         aligned = (n == 0) | ((F.size("_text_keys") >= n)
                               & (F.slice("_text_keys", 1, F.greatest(n, F.lit(1))) == quoted_keys))
+        # The texts are lined up with the entries once per row and zipped in,
+        # so no per-entry lambda refers to a whole-row expression.
+        staged = staged.withColumn("_texts", F.when(
+            F.coalesce(aligned, F.lit(False)), F.slice("_text_vals", 1, F.greatest(n, F.lit(1))))
+            .otherwise(F.array_repeat(F.lit(None).cast("string"), n)))
         staged = staged.withColumn(
             "_entries1",
-            F.transform("_entries0", lambda x, i: F.struct(
-                x["key"].alias("key"), x["value"].alias("value"),
-                F.when(aligned, F.element_at("_text_vals", i + 1)).alias("text"))))
-        staged = staged.drop("_entries0", "_text_keys", "_text_vals")
+            F.transform(F.arrays_zip(F.col("_entries0").alias("e"), F.col("_texts").alias("t")),
+                        lambda z: F.struct(z["e"]["key"].alias("key"), z["e"]["value"].alias("value"),
+                                           z["t"].alias("text"))))
+        staged = staged.drop("_entries0", "_text_keys", "_text_vals", "_texts")
     else:
         staged = (staged.withColumn("_obj_keys", keys)
                   .withColumn("_entries1", F.map_entries(F.col(m))))

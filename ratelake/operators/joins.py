@@ -50,3 +50,16 @@ def small_lookup(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(one_row_per_key(df.coalesce(1), key))
     return one_row_per_key(df, key)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Rebalance ``df`` before CPU-heavy per-row work when it has fewer partitions than cores.
+
+    A few large unsplittable input files would otherwise leave most cores
+    idle; with many input splits (the normal case at scale) this is a no-op
+    and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

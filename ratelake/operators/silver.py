@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.json_values import value_json_text, variant_kind, with_rate_entries
 from ratelake.functions.rates import is_valid_rate, lenient_rate
+from ratelake.operators.joins import spread_for_cpu
 from ratelake.schemas import SILVER_COLUMNS
 
 PULL_KEY = ["fetch_date", "base_currency"]
@@ -61,7 +62,7 @@ def quote_entries(pulls: DataFrame, with_text: bool = False) -> DataFrame:
     ``with_text``, ``raw_value`` (the value as JSON text).  Filters on the
     rate stop at the ``Generate`` node, since the rate is an explode output.
     """
-    typed_entries = with_typed_entries(pulls, with_text=with_text)
+    typed_entries = with_typed_entries(spread_for_cpu(pulls), with_text=with_text)
     exploded = (typed_entries.drop("raw_json")
                 .select("*", F.explode_outer("_entries").alias("_e"))
                 .drop("_entries")
