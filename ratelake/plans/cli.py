@@ -3,6 +3,7 @@
     python -m ratelake.plans.cli backfill --root R --tables T --days 730 [--as-of YYYY-MM-DD]
     python -m ratelake.plans.cli daily    --root R --tables T [--as-of YYYY-MM-DD]
     python -m ratelake.plans.cli schedule --root R --tables T [--at 03:00]
+    python -m ratelake.plans.cli compact  --root R
 
 ``schedule`` runs the daily load once a day at the given UTC time; a failed
 run is logged and does not stop the next one.
@@ -25,7 +26,7 @@ log = logging.getLogger("ratelake")
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ratelake")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("backfill", "daily", "schedule"):
+    for name in ("backfill", "daily", "schedule", "compact"):
         s = sub.add_parser(name)
         s.add_argument("--root", required=True, help="writable warehouse folder")
         s.add_argument("--tables", default=None, help="folder of read-only seed tables")
@@ -70,6 +71,10 @@ def main(argv=None) -> None:
                  args.days, t[loads.LOADED], t[loads.SKIPPED], t[loads.ERROR])
     elif args.command == "daily":
         run_daily(wh, args.as_of)
+    elif args.command == "compact":
+        folder = wh.bronze.compact()
+        log.info("bronze compacted into %s" if folder else "bronze: nothing to compact%s",
+                 folder or "")
     else:
         while True:
             time.sleep(seconds_until(args.at, dt.datetime.now(dt.timezone.utc)))

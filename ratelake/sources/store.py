@@ -31,6 +31,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("folder", T.StringType()),
     T.StructField("committed_ms", T.LongType()),
+    T.StructField("replaces", T.ArrayType(T.StringType())),
 ])
 
 
@@ -56,8 +57,9 @@ class _CommitLog:
     def new_folder(self, key: str) -> str:
         return f"{self.root}/data/{key}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, key: str, folder: str) -> None:
-        entry = self.spark.createDataFrame([(key, folder, int(time.time() * 1000))], COMMIT_SCHEMA)
+    def commit(self, key: str, folder: str, replaces: list[str] | None = None) -> None:
+        entry = self.spark.createDataFrame([(key, folder, int(time.time() * 1000), replaces)],
+                                           COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("error").json(f"{self.commits_path}/{key}-{uuid.uuid4().hex[:8]}")
 
 
@@ -84,8 +86,9 @@ class BronzeLog:
     def folders(self, refresh: bool = False) -> list[str]:
         """Committed append folders; listed once, then kept up to date by this writer's appends."""
         if self._folders is None or refresh:
-            rows = self.log.entries().select("folder").collect()
-            self._folders = sorted({r["folder"] for r in rows})
+            rows = self.log.entries().select("folder", "replaces").collect()
+            gone = {f for r in rows for f in (r["replaces"] or [])}
+            self._folders = sorted({r["folder"] for r in rows} - gone)
         return list(self._folders)
 
     def read(self, refresh: bool = False) -> DataFrame:
@@ -114,6 +117,28 @@ class BronzeLog:
         return folder
 
 
+    def compact(self, min_folders: int = 2) -> str | None:
+        """Rewrite the committed append folders into one, in a single commit.
+
+        The new folder and the list of folders it replaces are committed in
+        one entry, so readers switch from the old folders to the new one
+        atomically.  Returns the new folder, or None when there was too little
+        to compact.  The replaced folders stay on disk for readers still
+        using them.
+        """
+        old = self.folders(refresh=True)
+        if len(old) < min_folders:
+            return None
+        key = f"compact-{uuid.uuid4().hex}"
+        folder = self.log.new_folder(key)
+        read_table(self.spark, old, self.schema).write.mode("error").parquet(folder)
+        self.log.commit(key, folder, replaces=old)
+        self._folders = [folder]
+        if self.after_commit is not None:
+            self.after_commit()
+        return folder
+
+
 class VersionedTable:
     """A table replaced as a whole on each refresh; readers see the latest commit."""
 
@@ -139,9 +164,16 @@ class VersionedTable:
             return default if default is not None else self.spark.createDataFrame([], self.schema)
         return read_table(self.spark, folder, self.schema)
 
-    def refresh(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version and commit it; the previous version stays readable."""
-        version = f"v{int(time.time() * 1000):015d}"
+    def has_version(self, version: str) -> bool:
+        return version in self.log.committed_keys([version])
+
+    def refresh(self, df: DataFrame, version: str | None = None) -> str:
+        """Write ``df`` as a new version and commit it; the previous version stays readable.
+
+        ``version`` names the commit (for idempotent retries); by default a
+        time-ordered name.
+        """
+        version = version or f"v{int(time.time() * 1000):015d}"
         folder = self.log.new_folder(version)
         df.select(*self.schema.fieldNames()).write.mode("error").parquet(folder)
         self.log.commit(version, folder)

@@ -4,10 +4,15 @@ The landing folder is read as a file stream with the declared schema.  Each
 micro-batch is handled in ``foreachBatch`` in two committed steps, both keyed
 by the stream's name and the batch id:
 
-1. decide every new response's status against Bronze as it stands when the
-   batch starts, and commit those outcomes (loaded rows carry their Bronze
-   row, ids included);
-2. append the loaded rows to Bronze.
+1. decide every new response's status against the stream's marks (per base,
+   the newest Bronze date and greatest id), and commit those outcomes
+   (loaded rows carry their Bronze row, ids included);
+2. append the loaded rows to Bronze;
+3. raise the marks by the loaded rows, committed as a new version.
+
+The marks start from Bronze once, when the stream first runs, so a batch
+costs one small table read instead of a scan of Bronze.  The stream is
+assumed to be the only writer of its bases' Bronze rows while it runs.
 
 A batch replayed after a failure finds its keys committed and redoes
 nothing, so each envelope lands exactly once; the checkpoint makes a restart
@@ -32,11 +37,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratelake import schemas
-from ratelake.operators.bronze import bronze_high_water_mark
 from ratelake.operators.feed import ISO_DATE, envelope_json, response_summary, with_validation
 from ratelake.plans.loads import ERROR, LOADED, NO_NEW_DATA, dated_status
 from ratelake.plans.warehouse import Warehouse
-from ratelake.sources.store import BronzeLog
+from ratelake.sources.store import BronzeLog, VersionedTable
 
 STREAM_OUTCOMES = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -49,12 +53,42 @@ STREAM_OUTCOMES = T.StructType([
 ])
 
 
+MARKS = T.StructType([
+    T.StructField("base_currency", T.StringType()),
+    T.StructField("latest_fetch_date", T.DateType()),
+    T.StructField("max_id", T.LongType()),
+])
+
+
 def outcome_log(wh: Warehouse, name: str) -> BronzeLog:
     return BronzeLog(wh.spark, f"{wh.root}/stream_outcomes/{name}", STREAM_OUTCOMES)
 
 
-def decide_batch(landings: DataFrame, raw_rates: DataFrame, load_time=None) -> DataFrame:
-    """Statuses and Bronze rows for one batch of landed responses (``STREAM_OUTCOMES``)."""
+def marks_table(wh: Warehouse, name: str) -> VersionedTable:
+    """Per base: the newest Bronze date and the greatest id, as the stream has seen them."""
+    return VersionedTable(wh.spark, f"{wh.root}/stream_marks/{name}", MARKS)
+
+
+def bronze_marks(raw_rates: DataFrame) -> DataFrame:
+    return raw_rates.groupBy("base_currency").agg(
+        F.max("fetch_date").alias("latest_fetch_date"), F.max("id").alias("max_id"))
+
+
+def merge_marks(marks: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Marks raised by newly loaded Bronze rows (one small aggregate per base)."""
+    new = loaded.select("base_currency", F.col("fetch_date").alias("latest_fetch_date"),
+                        F.col("id").alias("max_id"))
+    return (marks.unionByName(new).groupBy("base_currency")
+            .agg(F.max("latest_fetch_date").alias("latest_fetch_date"),
+                 F.max("max_id").alias("max_id")))
+
+
+def decide_batch(landings: DataFrame, marks: DataFrame, load_time=None) -> DataFrame:
+    """Statuses and Bronze rows for one batch of landed responses (``STREAM_OUTCOMES``).
+
+    ``marks`` holds, per base, the newest Bronze date and greatest id before
+    the batch (see ``bronze_marks``).
+    """
     fresh = landings.dropDuplicates(["response_id"])
     summary = with_validation(response_summary(fresh))
     dated = dated_status(summary)
@@ -68,12 +102,11 @@ def decide_batch(landings: DataFrame, raw_rates: DataFrame, load_time=None) -> D
     latest_ok = (F.col("http_status") == 200) & F.col("accepted")
     candidate = (F.when(~is_latest & (F.col("status") == LOADED), F.col("requested_date"))
                  .when(is_latest & latest_ok, fetch_date))
-    marks = bronze_high_water_mark(raw_rates)
     w = (Window.partitionBy("base_currency").orderBy("response_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     staged = (dated.withColumn("fetch_date", fetch_date)
               .withColumn("_cand", candidate)
-              .join(marks, "base_currency", "left")
+              .join(marks.select("base_currency", "latest_fetch_date"), "base_currency", "left")
               .withColumn("_mark", F.greatest("latest_fetch_date", F.max("_cand").over(w))))
     latest_status = (F.when(~latest_ok, F.lit(ERROR))
                      .when(F.col("_mark").isNotNull() & (F.col("fetch_date") <= F.col("_mark")),
@@ -81,7 +114,7 @@ def decide_batch(landings: DataFrame, raw_rates: DataFrame, load_time=None) -> D
                      .otherwise(F.lit(LOADED)))
     decided = staged.withColumn("status", F.when(is_latest, latest_status).otherwise(F.col("status")))
     loaded = F.col("status") == LOADED
-    top = raw_rates.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
+    top = marks.select(F.coalesce(F.max("max_id"), F.lit(0)).alias("m")).scalar()
     low = decided.where(loaded).select(F.min("response_id")).scalar()
     stamp = (F.date_trunc("second", F.current_timestamp()) if load_time is None
              else F.lit(load_time).cast("timestamp"))
@@ -95,18 +128,22 @@ def decide_batch(landings: DataFrame, raw_rates: DataFrame, load_time=None) -> D
 
 def _batch_handler(wh: Warehouse, name: str, load_time=None):
     outcomes = outcome_log(wh, name)
+    marks = marks_table(wh, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if marks.current_folder() is None:
+            marks.refresh(bronze_marks(wh.raw_rates()), version="start")
         key = f"{name}-batch-{batch_id:012d}"
         if not outcomes.is_committed(key):
-            decided = decide_batch(batch, wh.raw_rates(), load_time)
-            outcomes.append(decided, key)
+            outcomes.append(decide_batch(batch, marks.read(), load_time), key)
+        folders = [f for f in outcomes.folders() if f"/data/{key}-" in f]
+        loaded = (wh.spark.read.schema(STREAM_OUTCOMES).parquet(*folders)
+                  .where(F.col("status") == LOADED))
         if not wh.bronze.is_committed(key):
-            folders = [f for f in outcomes.folders() if f"/data/{key}-" in f]
-            mine = wh.spark.read.schema(STREAM_OUTCOMES).parquet(*folders)
-            wh.bronze.append(mine.where(F.col("status") == LOADED)
-                             .select("id", "fetch_date", "base_currency", "raw_json", "inserted_at"),
-                             key)
+            wh.bronze.append(loaded.select("id", "fetch_date", "base_currency", "raw_json",
+                                           "inserted_at"), key)
+        if not marks.has_version(key):
+            marks.refresh(merge_marks(marks.read(), loaded), version=key)
 
     return handle
 

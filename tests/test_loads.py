@@ -159,3 +159,18 @@ def test_views_see_later_appends(spark, tmp_dir):
     assert spark.sql("SELECT count(*) AS n FROM t_aggregated_rates").collect()[0].n == 1
     again = {r.name: r.row_count for r in refresh.sql_layer_views(wh, "t_").collect()}
     assert again["cleaned_rates"] == 1
+
+
+def test_compaction_keeps_rows_and_replaces_folders(spark, tmp_dir):
+    from ratelake.sources.store import BronzeLog
+    log = BronzeLog(spark, f"{tmp_dir}/log", schemas.RAW_RATES)
+    for i in range(3):
+        log.append(raw_rates(spark, [(i, D, "USD", {"EUR": 0.9 + i}, ts(D, 8 + i))]), f"k{i}")
+    before = rows_of(log.read(), "id", "raw_json")
+    folder = log.compact()
+    assert folder is not None
+    fresh = BronzeLog(spark, f"{tmp_dir}/log", schemas.RAW_RATES)
+    assert fresh.folders() == [folder]
+    assert rows_of(fresh.read(), "id", "raw_json") == before
+    assert fresh.is_committed("k1")
+    assert fresh.append(raw_rates(spark, [(9, D, "USD", {"EUR": 1.0}, ts(D))]), "k1") is None
