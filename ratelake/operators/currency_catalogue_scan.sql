@@ -2,7 +2,7 @@
 WITH entries AS (
     SELECT c.list_id, c.fetched_at, e.key, e.value, e.type, e.id AS pos
     FROM currency_lists c,
-         json_each(CASE WHEN json_valid(c.body) AND json_type(c.body) = 'OBJECT'
+         json_each(CASE WHEN CASE WHEN json_valid(c.body) THEN json_type(c.body) = 'OBJECT' END
                         THEN c.body ELSE '{}' END) e
 ),
 usable AS (SELECT list_id FROM entries GROUP BY list_id HAVING bool_and(type = 'VARCHAR')),

@@ -3,7 +3,7 @@
 -- cast leniently, and only positive rates kept.
 WITH ranked AS (
     SELECT fetch_date, base_currency, inserted_at,
-           CASE WHEN json_valid(raw_json) AND json_type(raw_json, '$.rates') = 'OBJECT'
+           CASE WHEN CASE WHEN json_valid(raw_json) THEN json_type(raw_json, '$.rates') = 'OBJECT' END
                 THEN raw_json ELSE '{"rates": {}}' END AS envelope,
            row_number() OVER (PARTITION BY fetch_date, base_currency
                               ORDER BY inserted_at DESC, id DESC) AS pull_rank

@@ -3,8 +3,7 @@
 -- missing codes the latest pull did carry.
 WITH latest AS (
     SELECT fetch_date, base_currency,
-           CASE WHEN json_valid(raw_json) AND json_type(raw_json, '$.rates') = 'OBJECT'
-                THEN json_keys(raw_json, '$.rates') ELSE []::VARCHAR[] END AS pull_keys
+           CASE WHEN CASE WHEN json_valid(raw_json) THEN json_type(raw_json, '$.rates') = 'OBJECT' END THEN json_keys(raw_json, '$.rates') ELSE []::VARCHAR[] END AS pull_keys
     FROM (SELECT *, row_number() OVER (PARTITION BY fetch_date, base_currency
                                        ORDER BY inserted_at DESC, id DESC) AS pull_rank
           FROM raw_rates)

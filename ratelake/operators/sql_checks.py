@@ -4,7 +4,8 @@ Each ``<name>.sql`` beside the operators states one query's result over the
 stored tables (registered as views under their table names) in plain SQL.
 A statement may build on the Silver and Gold statements: a first line
 ``-- uses: cleaned_rates, aggregated_rates`` makes them available under those
-names as common table expressions.  Tests run the statements on a second
+names as common table expressions (``pull_entries``, every pull's cast
+entries, is available the same way).  Tests run the statements on a second
 engine and compare with the Spark result.
 """
 
@@ -12,8 +13,10 @@ from __future__ import annotations
 
 from importlib import resources
 
-# View name -> statement that defines it.
-VIEWS = {"cleaned_rates": "silver_cleaned_rates", "aggregated_rates": "gold_aggregated_rates"}
+# View name -> statement that defines it.  Statements whose name starts with an
+# underscore define shared views only and state no query of their own.
+VIEWS = {"cleaned_rates": "silver_cleaned_rates", "aggregated_rates": "gold_aggregated_rates",
+         "pull_entries": "_pull_entries"}
 
 
 def sql_text(name: str) -> str:
@@ -46,5 +49,5 @@ def _closure(uses: list[str]) -> list[str]:
 
 def all_sql() -> dict[str, str]:
     names = sorted(p.name[:-4] for p in resources.files("ratelake.operators").iterdir()
-                   if p.name.endswith(".sql"))
+                   if p.name.endswith(".sql") and not p.name.startswith("_"))
     return {n: sql_text(n) for n in names}
