@@ -1,7 +1,6 @@
 import json
 from datetime import date, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import D, raw_rates, rows_of, ts

@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from conftest import D, feed_responses, landing, quote, raw_rates, rows_of, ts
+from conftest import D, feed_responses, landing, quote, raw_rates, ts
 from ratelake.operators import feed
 from ratelake.sources.tables import TableFolder
 

@@ -1,8 +1,6 @@
 from datetime import date
 
-from pyspark.sql import functions as F
-
-from conftest import rows_of, ts
+from conftest import ts
 from ratelake import schemas
 from ratelake.plans import loads
 from ratelake.sources import fetch

@@ -1,9 +1,6 @@
-from datetime import date, timedelta
-
-from pyspark.sql import functions as F
+from datetime import timedelta
 
 from conftest import D, feed_responses, landing, quote, raw_rates, rows_of, ts, write_tables
-from ratelake import schemas
 from ratelake.plans.warehouse import Warehouse
 from ratelake.streaming import ingest
 
