@@ -117,3 +117,19 @@ def log_quality_warnings(diagnosis: DataFrame) -> dict[str, int]:
         else:
             log.warning("quality: %d expected codes were not returned by the feed", n)
     return counts
+
+
+def quality_trend(report: DataFrame) -> DataFrame:
+    """Per base and calendar month of the quality report: how complete the feed was.
+
+    ``report_days`` counts the days reported, ``days_with_missing`` those with
+    any expected code missing, ``missing_codes`` and ``filtered_invalid`` the
+    summed counts, and ``silver_rows`` the summed Silver rows.
+    """
+    missing = F.size("missing_currencies")
+    return (report.groupBy("base_currency", F.trunc("fetch_date", "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("report_days"),
+                 F.count_if(missing > 0).alias("days_with_missing"),
+                 F.sum(missing).cast("long").alias("missing_codes"),
+                 F.sum("invalid_filtered_count").cast("long").alias("filtered_invalid"),
+                 F.sum("rows_in_silver").cast("long").alias("silver_rows")))

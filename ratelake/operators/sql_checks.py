@@ -16,7 +16,7 @@ from importlib import resources
 # View name -> statement that defines it.  Statements whose name starts with an
 # underscore define shared views only and state no query of their own.
 VIEWS = {"cleaned_rates": "silver_cleaned_rates", "aggregated_rates": "gold_aggregated_rates",
-         "pull_entries": "_pull_entries"}
+         "pull_entries": "_pull_entries", "quality_report": "silver_quality_report"}
 
 
 def sql_text(name: str) -> str:
@@ -38,10 +38,13 @@ def sql_text(name: str) -> str:
 
 
 def _closure(uses: list[str]) -> list[str]:
+    """The views in ``uses`` preceded by the views they build on."""
+    needs = {"aggregated_rates": ["cleaned_rates"], "quality_report": ["cleaned_rates"]}
     order = []
     for u in uses:
-        if u == "aggregated_rates" and "cleaned_rates" not in order:
-            order.append("cleaned_rates")
+        for dep in needs.get(u, []):
+            if dep not in order:
+                order.append(dep)
         if u not in order:
             order.append(u)
     return order

@@ -126,3 +126,16 @@ def test_series_inventory(spark):
     r = series.series_inventory(silver.silver_cleaned_rates(raw)).collect()[0]
     assert (r.first_date, r.last_date, r.observations, r.last_rate, r.missing_weekdays) == (
         date(2026, 6, 5), date(2026, 6, 10), 3, 0.95, 2)
+
+
+def test_quality_trend(spark):
+    raw = raw_rates(spark, [(1, D, "USD", {"EUR": 0.93, "GBP": None}, ts(D)),
+                            (2, day(1), "USD", {"EUR": 0.94, "GBP": 0.8}, ts(day(1))),
+                            (3, day(40), "USD", {"EUR": 0.95}, ts(day(40)))])
+    w = spark.createDataFrame([("USD", "EUR, GBP", ts(D))], schemas.WATCHLISTS)
+    trend = {r.month_start: r for r in quality.quality_trend(quality.silver_quality_report(raw, w)).collect()}
+    june = trend[date(2026, 6, 1)]
+    assert (june.report_days, june.days_with_missing, june.missing_codes, june.filtered_invalid,
+            june.silver_rows) == (2, 1, 1, 1, 3)
+    july = trend[date(2026, 7, 1)]
+    assert (july.report_days, july.days_with_missing, july.filtered_invalid) == (1, 1, 0)
