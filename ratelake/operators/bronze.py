@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.operators.joins import spread_for_cpu
 from ratelake.operators.silver import PULL_KEY, quote_entries
 
 
@@ -47,8 +48,9 @@ def bronze_high_water_mark(raw_rates: DataFrame) -> DataFrame:
 
 def bronze_quote_rows(raw_rates: DataFrame) -> DataFrame:
     """Every pull's rates entries, one row per distinct key, invalid ones included."""
-    entries = quote_entries(raw_rates.select("id", "fetch_date", "base_currency", "raw_json",
-                                             "inserted_at"), with_text=True)
+    pulls = spread_for_cpu(raw_rates).select("id", "fetch_date", "base_currency", "raw_json",
+                                             "inserted_at")
+    entries = quote_entries(pulls, with_text=True)
     return entries.select("id", "fetch_date", "base_currency", "target_currency", "raw_value",
                           "exchange_rate", "inserted_at")
 
@@ -76,7 +78,8 @@ def rate_revisions(raw_rates: DataFrame) -> DataFrame:
     """
     multi = (raw_rates.groupBy(*PULL_KEY).agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") >= 2).select(*PULL_KEY))
-    pulls = (raw_rates.select("id", "fetch_date", "base_currency", "raw_json", "inserted_at")
+    pulls = (spread_for_cpu(raw_rates)
+             .select("id", "fetch_date", "base_currency", "raw_json", "inserted_at")
              .join(multi, PULL_KEY, "left_semi"))
     rows = quote_entries(pulls)
     order = F.struct("inserted_at", "id")

@@ -53,11 +53,12 @@ def small_lookup(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) ->
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Rebalance ``df`` before CPU-heavy per-row work when it has fewer partitions than cores.
+    """Rebalance a table scan before CPU-heavy per-row work when it has fewer splits than cores.
 
     A few large unsplittable input files would otherwise leave most cores
     idle; with many input splits (the normal case at scale) this is a no-op
-    and adds no shuffle.
+    and adds no shuffle.  Meant for a plain scan: counting the partitions of
+    a plan with shuffles would run those shuffles early.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
