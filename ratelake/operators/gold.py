@@ -175,3 +175,23 @@ def monthly_rate_summary(gold: DataFrame) -> DataFrame:
                  F.min("exchange_rate").alias("low_rate"),
                  F.max("exchange_rate").alias("high_rate"),
                  F.avg("exchange_rate").alias("mean_rate")))
+
+
+def weekly_closes(gold: DataFrame) -> DataFrame:
+    """Per series and week (Monday start): the week's last rate and its change on the prior week.
+
+    ``close_rate`` is the rate of the week's last observation, ``close_date``
+    its date; ``change_pct`` compares with the series' previous week that has
+    an observation (however far back), rounded to 4 places, NULL on a
+    series' first week.  One aggregate per series and week, then a window
+    over at most one row per week of each series.
+    """
+    weekly = (gold.groupBy(*SERIES_KEY, F.date_trunc("week", "date").cast("date").alias("week_start"))
+              .agg(F.max("date").alias("close_date"),
+                   F.max_by("exchange_rate", "date").alias("close_rate"),
+                   F.count(F.lit(1)).alias("observations")))
+    w = Window.partitionBy(*SERIES_KEY).orderBy("week_start")
+    prev = F.lag("close_rate").over(w)
+    return weekly.select(*SERIES_KEY, "week_start", "close_date", "close_rate", "observations",
+                         round_half_away(percent_change(F.col("close_rate"), prev),
+                                         CHANGE_PLACES).alias("change_pct"))

@@ -298,3 +298,8 @@ def monthly_rate_summary(spark, folder) -> DataFrame:
 def quality_trend(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return quality.quality_trend(quality.silver_quality_report(t.raw_rates, t.watchlists))
+
+
+def weekly_closes(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return gold.weekly_closes(gold.gold_aggregated_rates(t.raw_rates, t.dim_currencies, t.dim_dates))

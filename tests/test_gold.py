@@ -163,3 +163,14 @@ def test_monthly_summary(spark):
     assert (june.observations, june.first_rate, june.last_rate, june.low_rate, june.high_rate,
             june.mean_rate) == (3, 2.0, 4.0, 2.0, 4.0, 3.0)
     assert out[date(2026, 5, 1)].observations == 1
+
+
+def test_weekly_closes(spark):
+    rows = [(1, date(2026, 6, 1), "USD", {"EUR": 1.0}, ts(date(2026, 6, 1))),
+            (2, date(2026, 6, 5), "USD", {"EUR": 2.0}, ts(date(2026, 6, 5))),
+            (3, date(2026, 6, 3), "USD", {"EUR": 1.5}, ts(date(2026, 6, 3))),
+            (4, date(2026, 6, 16), "USD", {"EUR": 3.0}, ts(date(2026, 6, 16)))]
+    weeks = gold.weekly_closes(gold_of(spark, raw_rates(spark, rows))).orderBy("week_start").collect()
+    assert [(r.week_start, r.close_date, r.close_rate, r.observations, r.change_pct) for r in weeks] == [
+        (date(2026, 6, 1), date(2026, 6, 5), 2.0, 3, None),
+        (date(2026, 6, 15), date(2026, 6, 16), 3.0, 1, 50.0)]
