@@ -7,7 +7,7 @@ import pytest
 from conftest import D, empty, raw_rates, rows_of, ts
 from ratelake import schemas
 from ratelake.operators import dimensions, gold, silver
-from ratelake.operators.sql_checks import sql_text
+from ratelake.operators.sql_statements import sql_text
 from ratelake.sources.tables import TableFolder
 
 

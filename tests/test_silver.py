@@ -6,7 +6,7 @@ import pytest
 
 from conftest import D, raw_rates, rows_of, ts
 from ratelake.operators import silver
-from ratelake.operators.sql_checks import sql_text
+from ratelake.operators.sql_statements import sql_text
 from ratelake.sources.tables import TableFolder
 
 
