@@ -174,3 +174,12 @@ def test_compaction_keeps_rows_and_replaces_folders(spark, tmp_dir):
     assert rows_of(fresh.read(), "id", "raw_json") == before
     assert fresh.is_committed("k1")
     assert fresh.append(raw_rates(spark, [(9, D, "USD", {"EUR": 1.0}, ts(D))]), "k1") is None
+
+
+def test_revisions_keep_null_first_and_last_values(spark):
+    raw = raw_rates(spark, [(1, D, "USD", {"EUR": None, "GBP": 0.8}, ts(D, 8)),
+                            (2, D, "USD", {"EUR": 0.9, "GBP": 0.8}, ts(D, 9)),
+                            (3, D, "USD", {"EUR": 0.9, "GBP": None}, ts(D, 10))])
+    rev = {r.target_currency: (r.pulls, r.first_rate, r.last_rate, r.distinct_values)
+           for r in bronze_ops.rate_revisions(raw).collect()}
+    assert rev == {"EUR": (3, None, 0.9, 2), "GBP": (3, 0.8, None, 2)}
