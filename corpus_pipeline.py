@@ -44,10 +44,9 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def token_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, the token ids, and whether they decode to the text again."""
-    ranks = vocabulary()
     text = F.coalesce("text", F.lit("")).cast("binary")
-    encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), vocabulary(), decoded="decoded")
+    return encoded.select(
         "doc_id", "source", F.size("tokens.ids").alias("n_tokens"), F.col("tokens.ids").alias("token_ids"),
         (F.col("decoded") == text).alias("decodes"))
 

@@ -20,11 +20,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ratelake.llm.ngrams import blocks
+from ratelake.llm.batches import runs
 
 LETTER, NUMBER, OTHER, SPACE, LONE_SPACE, PREFIX, SHORT, LONG, END = range(9)
 
@@ -170,51 +169,70 @@ class Codec:
         return self.bytes[source].tobytes()
 
 
-_codecs: dict[int, Codec] = {}
+_worker: dict[str, object] = {}
 
 
 def _codec(shared) -> Codec:
-    """The worker's codec for a broadcast vocabulary."""
-    if shared.value is not _codecs.get("vocabulary"):
-        _codecs.update(vocabulary=shared.value, codec=Codec(shared.value))
-    return _codecs["codec"]
+    """This worker's codec for a broadcast vocabulary, kept from task to task."""
+    if shared.value is not _worker.get("vocabulary"):
+        _worker.update(vocabulary=shared.value, codec=Codec(shared.value))
+    return _worker["codec"]
 
 
-_TOKENS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
-                        T.StructField("offsets", T.ArrayType(T.IntegerType()))])
+_IDS = T.ArrayType(T.IntegerType())
+_TOKENS = T.StructType([T.StructField("ids", _IDS), T.StructField("offsets", _IDS)])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: Column | str = "text",
-           output: str = "tokens") -> DataFrame:
-    """Add a struct of ``ids`` and ``offsets``, the byte at which each token begins in the text.
+def _with_columns(docs: DataFrame, change, **added: T.DataType) -> DataFrame:
+    """``docs`` with the columns that ``change`` makes of each Arrow batch, in place of any of that name."""
+    names = {name.lower() for name in added}
+    kept = [k for k, field in enumerate(docs.schema) if field.name.lower() not in names]
+    schema = T.StructType([docs.schema[k] for k in kept] + [T.StructField(n, kind) for n, kind in added.items()])
 
-    Null and empty texts have no tokens.  Names of special tokens are ordinary text.  A text of any
-    length is encoded whole.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    def run(batches):
+        for batch in batches:
+            for part, columns in change(batch):
+                yield pa.RecordBatch.from_arrays([part.column(k) for k in kept] + columns, schema.names)
+
+    return docs.mapInArrow(run, schema)
 
-    def run(texts: pa.Array) -> pa.Array:
-        codec, values = _codec(shared), [t or "" for t in texts.to_pylist()]
-        ids = [found for a, b in blocks(values, 1_000_000) for found in codec.encode(values[a:b])]
-        bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-        flat = [np.concatenate([np.zeros(0, np.int32), *part]) for part in (ids, map(codec.offsets, ids))]
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, pa.array(part)) for part in flat],
-                                          ["ids", "offsets"])
 
-    return docs.withColumn(output, F.arrow_udf(run, _TOKENS).asNondeterministic()(text))
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "tokens",
+           decoded: str | None = None) -> DataFrame:
+    """Add a struct of ``ids`` and ``offsets``, the byte at which each token begins in the text.
 
+    Null and empty texts have no tokens.  Names of special tokens are ordinary text.  A text of any
+    length is encoded whole.  ``decoded`` names a column for the bytes that the ids decode to, as by
+    :func:`decode` but without a second way through Python.
+    """
+    shared, place = docs.sparkSession.sparkContext.broadcast(vocabulary), docs.columns.index(text)
 
-def decode(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens",
-           output: str = "decoded") -> DataFrame:
+    def change(batch):
+        codec = _codec(shared)
+        for start, end in runs(batch.column(place)):
+            part = batch.slice(start, end - start)
+            ids = codec.encode([t or "" for t in part.column(place).to_pylist()])
+            offsets = list(map(codec.offsets, ids))
+            bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            columns = [pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x))) for x in (ids, offsets)],
+                ["ids", "offsets"])]
+            if decoded:
+                columns.append(pa.array(map(codec.decode, ids, offsets), pa.binary()))
+            yield part, columns
+
+    return _with_columns(docs, change, **{output: _TOKENS}, **({decoded: T.BinaryType()} if decoded else {}))
+
+
+def decode(docs: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", output: str = "decoded") -> DataFrame:
     """Add the bytes that a ``tokens`` column of :func:`encode` stands for; null for null."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, place = docs.sparkSession.sparkContext.broadcast(vocabulary), docs.columns.index(tokens)
 
-    def run(ids: pa.Array, offsets: pa.Array) -> pa.Array:
+    def change(batch):
         codec = _codec(shared)
-        bounds = ids.offsets.to_numpy()
-        flat, places = ids.values.to_numpy(), offsets.values.to_numpy()
-        return pa.array([codec.decode(flat[a:b], places[a:b]) if known else None for a, b, known in
-                         zip(bounds, bounds[1:], ids.is_valid().to_pylist())], pa.binary())
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            yield part, [pa.array([t and codec.decode(np.array(t["ids"], np.int32), np.array(t["offsets"], np.int32))
+                                   for t in part.column(place).to_pylist()], pa.binary())]
 
-    return docs.withColumn(output, F.arrow_udf(run, T.BinaryType()).asNondeterministic()(
-        F.col(tokens)["ids"], F.col(tokens)["offsets"]))
+    return _with_columns(docs, change, **{output: T.BinaryType()})

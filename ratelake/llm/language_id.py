@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelake.llm.ngrams import blocks, hashed_trigrams
+from ratelake.llm.batches import runs, text_runs
+from ratelake.llm.ngrams import hashed_trigrams
 
 UNDETERMINED = "und"
 
@@ -32,10 +33,10 @@ def _trigram_counts(bits: int):
     def count(batches):
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            texts = [t.lower() for t in batch["text"].to_pylist()]
             langs = batch["lang"].to_pylist()
-            for a, b in blocks(texts):
-                buckets, starts = hashed_trigrams(texts[a:b], bits)
+            for a, b in runs(batch["text"]):
+                texts = [t.lower() for t in batch["text"].slice(a, b - a).to_pylist()]
+                buckets, starts = hashed_trigrams(texts, bits)
                 for k, lang in enumerate(langs[a:b]):
                     total = totals.setdefault(lang, np.zeros(1 << bits, np.int64))
                     total += np.bincount(buckets[starts[k]:starts[k + 1] - 2], minlength=1 << bits)
@@ -82,9 +83,8 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text",
     def classify(texts: pa.Array) -> pa.Array:
         m = shared.value
         names, scores = [], []
-        values = [t or "" for t in texts.to_pylist()]
-        for a, b in blocks(values):
-            part = [t.lower() for t in values[a:b]]
+        for run in text_runs(texts):
+            part = [t.lower() for t in run]
             if m.languages:
                 buckets, starts = hashed_trigrams(part, m.bits)
                 sums = np.add.reduceat(m.log_probability[buckets], starts[:-1], axis=0,

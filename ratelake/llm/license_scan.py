@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratelake.llm.batches import text_runs
 from ratelake.llm.license_templates import TEMPLATES
 
 _WORD = re.compile(r"[^\W_]+")
@@ -58,10 +59,8 @@ class Scanner:
         score, name = min(scores, default=(0.0, ""))
         return (name, -score) if scores and -score >= self.least else None
 
-    def scan(self, text: str | None) -> list[dict]:
+    def scan(self, text: str) -> list[dict]:
         """Best similarity and number of passages for each licence found in a text."""
-        if not text:
-            return []
         lines = text.split("\n")
         passages = lines + (re.split(r"\n\s*\n", text) if "" in map(str.strip, lines) else [])
         if len(lines) > 1:
@@ -88,6 +87,6 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     """
     def run(texts: pa.Array) -> pa.Array:
         scanner = Scanner(templates, least)
-        return pa.array([scanner.scan(t) for t in texts.to_pylist()], _FOUND_ARROW)
+        return pa.array([scanner.scan(t) for part in text_runs(texts) for t in part], _FOUND_ARROW)
 
     return docs.withColumn(output, F.arrow_udf(run, _FOUND).asNondeterministic()(F.col(text)))

@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 _MIX = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
 
 
-def blocks(texts: list[str], max_chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Cut a list into runs of about ``max_chars`` characters; a longer text is a run of its own."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > max_chars:
-            yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def hashed_trigrams(texts: list[str], bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket numbers of every text's character trigrams, joined, and where each text's begin.
 

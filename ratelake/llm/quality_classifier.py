@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratelake.llm.ngrams import blocks, hashed_trigrams
+from ratelake.llm.batches import text_runs
+from ratelake.llm.ngrams import hashed_trigrams
 
 _BITS = 11
 _COLUMNS = (1 << _BITS) + 1
@@ -52,9 +53,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @F.arrow_udf(returnType=T.BinaryType())
 def _packed_histogram(texts: pa.Array) -> pa.Array:
-    values = texts.to_pylist()
-    return pa.array([h.tobytes() for a, b in blocks(values, 200_000)
-                     for h in _histograms(values[a:b]).astype(np.float16)], pa.binary())
+    return pa.array([h.tobytes() for run in text_runs(texts, 200_000)
+                     for h in _histograms(run).astype(np.float16)], pa.binary())
 
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
@@ -97,19 +97,19 @@ def score(docs: DataFrame, model: VotingModel, text: Column | str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def vote(texts: pa.Array) -> pa.Array:
-        m = shared.value
-        values = [t or "" for t in texts.to_pylist()]
-        scores = np.full(len(values), m.prior)
+        m, scores = shared.value, []
         k = min(m.neighbours, len(m.labels))
-        for a, b in blocks(values, 500_000) if k else []:
-            for c in range(a, b, 256):  # bounds the block of products
-                part = values[c:min(b, c + 256)]
-                cosines = _unit(_histograms(part) @ m.projection) @ m.vectors.T
-                nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-                weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 1e-6) ** 4
-                voted = (weights * m.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
-                full = np.array([bool(t) for t in part])
-                scores[c:c + len(part)][full] = voted[full]
-        return pa.array(scores.clip(0, 1), pa.float64())
+        for run in text_runs(texts, 500_000):
+            for start in range(0, len(run), 256):  # bounds the block of products
+                part = run[start:start + 256]
+                voted = np.full(len(part), m.prior)
+                if k:
+                    cosines = _unit(_histograms(part) @ m.projection) @ m.vectors.T
+                    nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
+                    weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 1e-6) ** 4
+                    full = np.array([bool(t) for t in part])
+                    voted[full] = ((weights * m.labels[nearest]).sum(axis=1) / weights.sum(axis=1))[full]
+                scores.append(voted)
+        return pa.array(np.concatenate([np.zeros(0), *scores]).clip(0, 1), pa.float64())
 
     return docs.withColumn(output, F.arrow_udf(vote, T.DoubleType()).asNondeterministic()(text))

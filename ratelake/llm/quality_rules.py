@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratelake.llm.batches import text_runs
 from ratelake.llm.tables import free_name, own_columns, saved, small_side
 
 SYMBOLS = "#*$%&|<>"
@@ -48,10 +49,8 @@ def _repeated_words(words: list[str]) -> int:
     return covered
 
 
-def figures(text: str | None) -> tuple[int, ...]:
-    """The figures of one text, in the order of the struct; a null text has none of anything."""
-    if not text:
-        return (0,) * len(_FIGURES)
+def figures(text: str) -> tuple[int, ...]:
+    """The figures of one text, in the order of the struct."""
     # str.split() also splits at non-ASCII spaces; bytes.split() knows the ASCII ones only
     words = text.encode("utf-8", "surrogatepass").split()
     lines = [line for line in text.split("\n") if line.strip(WORD_SEPARATORS)]
@@ -71,7 +70,7 @@ def _unfused(udf):
 @_unfused
 @F.arrow_udf(returnType=T.StructType([T.StructField(name, T.LongType()) for name in _FIGURES]))
 def text_figures(texts: pa.Array) -> pa.Array:
-    columns = zip(*map(figures, texts.to_pylist())) if len(texts) else [[]] * len(_FIGURES)
+    columns = zip(*(figures(t) for run in text_runs(texts) for t in run)) if len(texts) else [[]] * len(_FIGURES)
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                       fields=list(_FIGURES_TYPE))
 

@@ -93,9 +93,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests of the token ids and of the decoded bytes."""
-    ranks = vocabulary()
-    encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_bpe.decode(encoded.drop("text"), ranks)
+    decoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary(),
+                              decoded="decoded")
     ids = F.col("tokens.ids")
     return decoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(ids.cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

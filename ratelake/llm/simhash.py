@@ -19,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratelake.llm.batches import text_runs
 from ratelake.llm.components import connected_components
 from ratelake.llm.tables import saved
 
 _ALL = (1 << 64) - 1
 
 
-def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
+def fingerprint(text: str, shingle: int = 3, seed: int = 42) -> int:
     """64-bit SimHash of a text's word shingles, repeats included; 0 if it has no word."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # ASCII case and spaces only
+    words = text.encode("utf-8", "surrogatepass").lower().split()  # ASCII case and spaces only
     if not words:
         return 0
     shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) >= shingle else [b" ".join(words)]
@@ -43,7 +44,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3,
                       output: str = "fingerprint") -> DataFrame:
     """Add the fingerprint as a signed 64-bit number."""
     def compute(texts: pa.Array) -> pa.Array:
-        values = np.fromiter((fingerprint(t, shingle) for t in texts.to_pylist()), np.uint64, len(texts))
+        values = np.fromiter((fingerprint(t, shingle) for run in text_runs(texts) for t in run), np.uint64, len(texts))
         return pa.array(values.view(np.int64))
 
     return docs.withColumn(output, F.arrow_udf(compute, T.LongType()).asNondeterministic()(F.col(text)))
