@@ -5,6 +5,9 @@
     python -m ratelake.plans.cli schedule --root R --tables T [--at 03:00]
     python -m ratelake.plans.cli compact  --root R
 
+With ``--feed URL``, backfill, daily and schedule fetch from the feed first; without it they load
+what has landed.
+
 ``schedule`` runs the daily load once a day at the given UTC time; a failed
 run is logged and does not stop the next one.
 """
@@ -19,6 +22,7 @@ import time
 from ratelake.plans import loads
 from ratelake.plans.warehouse import Warehouse
 from ratelake.session import build_session
+from ratelake.sources.fetch import HttpTransport
 
 log = logging.getLogger("ratelake")
 
@@ -30,6 +34,8 @@ def _parser() -> argparse.ArgumentParser:
         s = sub.add_parser(name)
         s.add_argument("--root", required=True, help="writable warehouse folder")
         s.add_argument("--tables", default=None, help="folder of read-only seed tables")
+        if name != "compact":
+            s.add_argument("--feed", default=None, help="address of the rate feed to fetch from")
         if name == "backfill":
             s.add_argument("--days", type=int, default=loads.DEFAULT_BACKFILL_DAYS)
         if name in ("backfill", "daily"):
@@ -44,7 +50,9 @@ def _summary(result: loads.LoadResult) -> str:
     return ", ".join(f"{r['status']}: {r['count']}" for r in sorted(counts, key=lambda r: r["status"]))
 
 
-def run_daily(wh: Warehouse, as_of=None) -> loads.LoadResult:
+def run_daily(wh: Warehouse, as_of=None, feed: str | None = None) -> loads.LoadResult:
+    if feed:
+        loads.fetch_landings(wh, lambda: HttpTransport(feed))
     result = loads.daily_incremental_load(wh, as_of)
     log.info("daily run: %s", _summary(result))
     return result
@@ -65,12 +73,15 @@ def main(argv=None) -> None:
     spark = build_session()
     wh = Warehouse(spark, args.root, seed_folder=args.tables)
     if args.command == "backfill":
+        if args.feed:
+            plan = loads.backfill_request_plan(wh.watchlists(), args.as_of or loads.today_utc(), args.days)
+            loads.fetch_landings(wh, lambda: HttpTransport(args.feed), plan)
         result = loads.backfill_run(wh, args.as_of, args.days)
         t = result.tally().collect()[0]
         log.info("backfill over %d days: %d loaded, %d non-trading days skipped, %d errors",
                  args.days, t[loads.LOADED], t[loads.SKIPPED], t[loads.ERROR])
     elif args.command == "daily":
-        run_daily(wh, args.as_of)
+        run_daily(wh, args.as_of, args.feed)
     elif args.command == "compact":
         folder = wh.bronze.compact()
         log.info("bronze compacted into %s" if folder else "bronze: nothing to compact%s",
@@ -79,7 +90,7 @@ def main(argv=None) -> None:
         while True:
             time.sleep(seconds_until(args.at, dt.datetime.now(dt.timezone.utc)))
             try:
-                run_daily(wh)
+                run_daily(wh, feed=args.feed)
             except Exception:
                 log.exception("daily run failed; the next run is still scheduled")
 

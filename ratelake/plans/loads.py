@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +36,7 @@ from ratelake.operators.feed import (bronze_rows, distinct_landings, envelope_js
 from ratelake.operators.quality import (missing_quote_diagnosis, log_quality_warnings,
                                         silver_quality_report)
 from ratelake.plans.warehouse import Warehouse
+from ratelake.sources.fetch import feed_requests, fetch_http
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +78,7 @@ def status_tally(outcomes: DataFrame) -> DataFrame:
 def append_envelopes(wh: Warehouse, envelopes: DataFrame, load_time=None,
                      key: str | None = None) -> DataFrame | None:
     """Append envelopes to Bronze in one commit; return the appended rows as read back."""
-    rows = bronze_rows(envelopes, wh.raw_rates(), load_time)
+    rows = bronze_rows(envelopes, wh.bronze.read(refresh=True), load_time)
     folder = wh.bronze.append(rows.drop("response_id"), key)
     if folder is None:
         return None
@@ -124,7 +127,7 @@ def bronze_append(wh: Warehouse, load_time=None, strict: bool = False) -> LoadRe
         raise ValueError("rejected feed responses present; nothing was appended")
     wh.rejects.append(rejected_responses(feed))
     envelopes = envelopes_from_summary(summary)
-    ids = bronze_rows(envelopes, wh.raw_rates(), load_time)
+    ids = bronze_rows(envelopes, wh.bronze.read(refresh=True), load_time)
     folder = wh.bronze.append(ids.drop("response_id"))
     appended = wh.spark.read.schema(wh.bronze.schema).parquet(folder)
     out = ids.select("response_id", "id").join(appended, "id")
@@ -255,6 +258,18 @@ def backfill_run(wh: Warehouse, as_of=None, days: int = DEFAULT_BACKFILL_DAYS,
     return LoadResult(result, appended, report)
 
 
+def fetch_landings(wh: Warehouse, make_transport: Callable, plan: DataFrame | None = None,
+                   partitions: int = 8, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Ask the feed for every watched base's newest rates and for the days of ``plan``, and keep the answers.
+
+    Requests that were never answered land too, with a null status.  The loads
+    that follow read what landed.
+    """
+    requests = feed_requests(wh.watchlists(), plan)
+    folder = wh.landings.append(fetch_http(requests, make_transport, partitions, sleep))
+    return wh.spark.read.schema(wh.landings.schema).parquet(folder)
+
+
 def daily_incremental_load(wh: Warehouse, as_of=None, load_time=None) -> LoadResult:
     """The daily run for every watched base: load the newest latest-rates response if newer.
 

@@ -22,6 +22,9 @@ class Warehouse:
         self.seed = TableFolder(spark, seed_folder) if seed_folder else None
         seed_bronze = [self.seed.path("raw_rates")] if self.seed else []
         self.bronze = BronzeLog(spark, f"{self.root}/raw_rates", schemas.RAW_RATES, seed_bronze)
+        self.landings = BronzeLog(spark, f"{self.root}/landed_responses", schemas.FEED_RESPONSES,
+                                  [self.seed.path("feed_responses") if self.seed
+                                   else f"{self.root}/feed_responses.parquet"])
         self.quality_log = BronzeLog(spark, f"{self.root}/quality_reports", schemas.QUALITY)
         self.rejects = BronzeLog(spark, f"{self.root}/rejected_responses", schemas.REJECTED)
         self.currencies = VersionedTable(spark, f"{self.root}/dim_currencies", schemas.DIM_CURRENCIES)
@@ -49,7 +52,8 @@ class Warehouse:
         return self.bronze.read()
 
     def feed_responses(self) -> DataFrame:
-        return self._input("feed_responses")
+        """Landed responses: the stored ones and those fetched by this warehouse's loads."""
+        return self.landings.read()
 
     def watchlists(self) -> DataFrame:
         return self._input("watchlists")

@@ -37,6 +37,8 @@ MAX_ATTEMPTS = 4
 TIMEOUT_SECONDS = 15
 BACKOFF_MIN_SECONDS = 2
 BACKOFF_MAX_SECONDS = 20
+#: Up to 2^20 requests share one start time in milliseconds.
+_REQUEST_BITS = 20
 
 
 class TransientError(Exception):
@@ -111,7 +113,10 @@ def feed_requests(watchlists: DataFrame, plan: DataFrame | None = None) -> DataF
                  .select("base_currency", F.lit("dated").alias("request_kind"),
                          F.col("date").alias("requested_date"), "quotes"))
         reqs = latest.unionByName(dated)
-    return reqs.withColumn("request_id", F.xxhash64("base_currency", "request_kind", "requested_date"))
+    # Time first, so that later fetches have greater ids; the list is bounded by what the feed answers.
+    number = F.row_number().over(Window.orderBy("request_kind", "requested_date", "base_currency"))
+    started = time.time_ns() // 1_000_000
+    return reqs.withColumn("request_id", F.lit(started << _REQUEST_BITS) + number)
 
 
 def fetch_http(requests: DataFrame, make_transport: Callable, partitions: int = 8,
@@ -127,7 +132,10 @@ def fetch_http(requests: DataFrame, make_transport: Callable, partitions: int =
 
 
 class LandedTransport:
-    """Answer requests from responses landed earlier: the newest landing per request."""
+    """Answer requests from responses landed earlier: the newest landing per request.
+
+    A request without one comes back unanswered: null status and body, no attempts.
+    """
 
     def __init__(self, landed: DataFrame):
         self.landed = landed
@@ -137,9 +145,11 @@ class LandedTransport:
         w = Window.partitionBy(*key).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
         newest = (self.landed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                   .drop("_r", "quotes"))
-        joined = requests.join(newest, [requests[k].eqNullSafe(newest[k]) for k in key], "inner")
-        return joined.select(newest["response_id"], *[requests[k] for k in key], requests["quotes"],
-                             "fetched_at", "attempts", "http_status", "body")
+        joined = requests.join(newest, [requests[k].eqNullSafe(newest[k]) for k in key], "left")
+        return joined.select(F.coalesce(newest["response_id"], requests["request_id"]).alias("response_id"),
+                             *[requests[k] for k in key], requests["quotes"],
+                             F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"),
+                             F.coalesce("attempts", F.lit(0)).alias("attempts"), "http_status", "body")
 
 
 def land(responses: DataFrame, folder: str) -> DataFrame:

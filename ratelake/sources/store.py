@@ -94,7 +94,7 @@ class BronzeLog:
     def read(self, refresh: bool = False) -> DataFrame:
         """The table as of now: seed plus every committed append (``refresh`` re-lists commits
         made by other writers)."""
-        return read_table(self.spark, [*self.seed, *self.folders(refresh)], self.schema)
+        return read_table(self.spark, self.seed, self.schema, committed=self.folders(refresh))
 
     def is_committed(self, key: str) -> bool:
         return key in self.log.committed_keys([key])
@@ -116,7 +116,6 @@ class BronzeLog:
             self.after_commit()
         return folder
 
-
     def compact(self, min_folders: int = 2) -> str | None:
         """Rewrite the committed append folders into one, in a single commit.
 
@@ -131,7 +130,7 @@ class BronzeLog:
             return None
         key = f"compact-{uuid.uuid4().hex}"
         folder = self.log.new_folder(key)
-        read_table(self.spark, old, self.schema).write.mode("error").parquet(folder)
+        read_table(self.spark, [], self.schema, committed=old).write.mode("error").parquet(folder)
         self.log.commit(key, folder, replaces=old)
         self._folders = [folder]
         if self.after_commit is not None:
@@ -162,7 +161,7 @@ class VersionedTable:
         folder = self.current_folder()
         if folder is None:
             return default if default is not None else self.spark.createDataFrame([], self.schema)
-        return read_table(self.spark, folder, self.schema)
+        return read_table(self.spark, [], self.schema, committed=[folder])
 
     def has_version(self, version: str) -> bool:
         return version in self.log.committed_keys([version])

@@ -1,7 +1,7 @@
 """Read the stored tables with their declared schemas.
 
 A table location may be a single Parquet file or a folder of Parquet files
-(nested append folders included).  A location that does not exist reads as an
+(nested append folders included).  A location that was never written reads as an
 empty table with the declared schema, so a fresh deployment needs no DDL.
 """
 
@@ -17,10 +17,14 @@ from ratelake import schemas
 
 
 def read_table(spark: SparkSession, locations: str | Iterable[str],
-               schema: T.StructType) -> DataFrame:
-    """Read one logical table from one or more Parquet locations."""
+               schema: T.StructType, committed: Iterable[str] = ()) -> DataFrame:
+    """Read one logical table from one or more Parquet locations.
+
+    ``locations`` may not exist yet.  ``committed`` folders hold data that was
+    written; if one of them is missing, reading fails.
+    """
     paths = [locations] if isinstance(locations, str) else list(locations)
-    present = [p for p in paths if _exists(spark, p, schema)]
+    present = [p for p in paths if _exists(spark, p, schema)] + list(committed)
     if not present:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema)

@@ -11,8 +11,8 @@ by the stream's name and the batch id:
 3. raise the marks by the loaded rows, committed as a new version.
 
 The marks start from Bronze once, when the stream first runs, so a batch
-costs one small table read instead of a scan of Bronze.  The stream is
-assumed to be the only writer of its bases' Bronze rows while it runs.
+reads a small table of dates, and of Bronze only the ids, so that new ids stay
+above those of other writers.
 
 A batch replayed after a failure finds its keys committed and redoes
 nothing, so each envelope lands exactly once; the checkpoint makes a restart
@@ -50,6 +50,7 @@ STREAM_OUTCOMES = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("raw_json", T.StringType()),
     T.StructField("inserted_at", T.TimestampType()),
+    T.StructField("env_base", T.StringType()),
 ])
 
 
@@ -83,11 +84,13 @@ def merge_marks(marks: DataFrame, loaded: DataFrame) -> DataFrame:
                  F.max("max_id").alias("max_id")))
 
 
-def decide_batch(landings: DataFrame, marks: DataFrame, load_time=None) -> DataFrame:
+def decide_batch(landings: DataFrame, marks: DataFrame, raw_rates: DataFrame,
+                 load_time=None) -> DataFrame:
     """Statuses and Bronze rows for one batch of landed responses (``STREAM_OUTCOMES``).
 
-    ``marks`` holds, per base, the newest Bronze date and greatest id before
-    the batch (see ``bronze_marks``).
+    ``marks`` holds, per base, the newest Bronze date before the batch (see
+    ``bronze_marks``).  Ids continue from the greatest in ``raw_rates``, whoever
+    wrote it.
     """
     fresh = landings.dropDuplicates(["response_id"])
     summary = with_validation(response_summary(fresh))
@@ -99,22 +102,25 @@ def decide_batch(landings: DataFrame, marks: DataFrame, load_time=None) -> DataF
     fetch_date = F.when(shaped & F.coalesce(valid_date, F.lit(False)),
                         F.to_date(env_date, "yyyy-MM-dd"))
     is_latest = F.col("request_kind") == "latest"
-    latest_ok = (F.col("http_status") == 200) & F.col("accepted")
+    latest_ok = F.coalesce((F.col("http_status") == 200) & F.col("accepted"), F.lit(False))
     candidate = (F.when(~is_latest & (F.col("status") == LOADED), F.col("requested_date"))
                  .when(is_latest & latest_ok, fetch_date))
     w = (Window.partitionBy("base_currency").orderBy("response_id")
          .rowsBetween(Window.unboundedPreceding, -1))
+    # Only ids, bases and dates go through the window: a backlog of one base stays small there.
+    earlier = (dated.select("response_id", "base_currency", candidate.alias("_cand"))
+               .select("response_id", F.max("_cand").over(w).alias("_earlier")))
     staged = (dated.withColumn("fetch_date", fetch_date)
-              .withColumn("_cand", candidate)
+              .join(earlier, "response_id")
               .join(marks.select("base_currency", "latest_fetch_date"), "base_currency", "left")
-              .withColumn("_mark", F.greatest("latest_fetch_date", F.max("_cand").over(w))))
+              .withColumn("_mark", F.greatest("latest_fetch_date", "_earlier")))
     latest_status = (F.when(~latest_ok, F.lit(ERROR))
                      .when(F.col("_mark").isNotNull() & (F.col("fetch_date") <= F.col("_mark")),
                            F.lit(NO_NEW_DATA))
                      .otherwise(F.lit(LOADED)))
     decided = staged.withColumn("status", F.when(is_latest, latest_status).otherwise(F.col("status")))
     loaded = F.col("status") == LOADED
-    top = marks.select(F.coalesce(F.max("max_id"), F.lit(0)).alias("m")).scalar()
+    top = raw_rates.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
     low = decided.where(loaded).select(F.min("response_id")).scalar()
     stamp = (F.date_trunc("second", F.current_timestamp()) if load_time is None
              else F.lit(load_time).cast("timestamp"))
@@ -123,7 +129,8 @@ def decide_batch(landings: DataFrame, marks: DataFrame, load_time=None) -> DataF
         F.when(loaded, top + 1 + (F.col("response_id") - low)).alias("id"),
         F.when(loaded, envelope_json(F.col("first.base"), env_date, F.col("rates_entries")))
         .alias("raw_json"),
-        F.when(loaded, stamp).alias("inserted_at"))
+        F.when(loaded, stamp).alias("inserted_at"),
+        F.when(loaded, F.col("first.base")).alias("env_base"))
 
 
 def _batch_handler(wh: Warehouse, name: str, load_time=None):
@@ -135,13 +142,13 @@ def _batch_handler(wh: Warehouse, name: str, load_time=None):
             marks.refresh(bronze_marks(wh.raw_rates()), version="start")
         key = f"{name}-batch-{batch_id:012d}"
         if not outcomes.is_committed(key):
-            outcomes.append(decide_batch(batch, marks.read(), load_time), key)
+            outcomes.append(decide_batch(batch, marks.read(), wh.bronze.read(refresh=True), load_time), key)
         folders = [f for f in outcomes.folders() if f"/data/{key}-" in f]
         loaded = (wh.spark.read.schema(STREAM_OUTCOMES).parquet(*folders)
                   .where(F.col("status") == LOADED))
         if not wh.bronze.is_committed(key):
-            wh.bronze.append(loaded.select("id", "fetch_date", "base_currency", "raw_json",
-                                           "inserted_at"), key)
+            wh.bronze.append(loaded.select("id", "fetch_date", F.col("env_base").alias("base_currency"),
+                                           "raw_json", "inserted_at"), key)
         if not marks.has_version(key):
             marks.refresh(merge_marks(marks.read(), loaded), version=key)
 

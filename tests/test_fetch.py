@@ -1,8 +1,9 @@
 from datetime import date
 
-from conftest import ts
+from conftest import D, rows_of, ts, write_tables
 from ratelake import schemas
 from ratelake.plans import loads
+from ratelake.plans.warehouse import Warehouse
 from ratelake.sources import fetch
 
 
@@ -63,3 +64,26 @@ def test_landed_transport_replays_newest(spark):
     watch = spark.createDataFrame([("USD", "EUR", ts(date(2026, 6, 1)))], schemas.WATCHLISTS)
     got = fetch.LandedTransport(landed).fetch(fetch.feed_requests(watch)).collect()
     assert [(r.response_id, r.body) for r in got] == [(2, "[1]")]
+    unanswered = fetch.LandedTransport(landed.limit(0)).fetch(fetch.feed_requests(watch)).collect()
+    assert [(r.base_currency, r.http_status, r.attempts) for r in unanswered] == [("USD", None, 0)]
+
+
+def test_fetched_days_load_one_after_the_other(spark, tmp_dir):
+    def feed_of(day):
+        # A made-up feed that has published up to one day and never answers for GBP.
+        def answer(base, quotes, asked):
+            if base == "GBP":
+                raise fetch.TransientError("timed out")
+            return 200, f'[{{"date": "{day}", "base": "{base}", "quote": "EUR", "rate": 0.9}}]'
+        return lambda: answer
+
+    watch = spark.createDataFrame([("USD", "EUR", ts(D)), ("GBP", "EUR", ts(D))], schemas.WATCHLISTS)
+    wh = Warehouse(spark, f"{tmp_dir}/wh", seed_folder=write_tables(spark, f"{tmp_dir}/seed", watchlists=watch))
+    ids = []
+    for day in ("2026-06-01", "2026-06-02", "2026-06-02"):
+        landed = loads.fetch_landings(wh, feed_of(day), sleep=lambda s: None).collect()
+        assert {r.base_currency: r.http_status for r in landed} == {"USD": 200, "GBP": None}
+        ids += sorted(r.response_id for r in landed)
+        loads.daily_incremental_load(wh, as_of=day)
+    assert ids == sorted(set(ids))
+    assert rows_of(wh.raw_rates(), "fetch_date") == [(date(2026, 6, 1),), (date(2026, 6, 2),)]
