@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RATES_SCHEMA = "rates map<string, variant>"
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 _STR = r'"(?:[^"\\]|\\.)*+"'
 _NUM = r'-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?'
@@ -33,6 +34,16 @@ OBJECT_PATTERN = r'\{' + _INNER + r'\}'
 _SPACE_OUTSIDE_STRINGS = r'(' + _STR + r')|\s+'
 
 
+def parse_json(text: Column, schema: str, kind: str = "{}") -> Column:
+    """``text`` parsed as one JSON value and nothing after it, else NULL.
+
+    The parser stops after a complete value.  So the text is parsed as the first of two elements,
+    the second an empty value of its ``kind``: whatever follows the value breaks the pair.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{kind}]")), f"array<{schema}>", _STRICT)
+    return F.when(F.size(pair) == 2, pair[0])
+
+
 def with_object_entries(df: DataFrame, json_col: str, out: str, with_text: bool = False,
                         field: str | None = None) -> DataFrame:
     """Add ``out``: a JSON object's entries as ``array<struct<key, value[, text]>>``.
@@ -44,10 +55,10 @@ def with_object_entries(df: DataFrame, json_col: str, out: str, with_text: bool
     """
     m = "_obj_map"
     if field is None:
-        parsed = F.from_json(F.col(json_col), "map<string, variant>")
+        parsed = parse_json(F.col(json_col), "map<string, variant>")
         tail = F.col(json_col)
     else:
-        parsed = F.from_json(F.col(json_col), f"`{field}` map<string, variant>").getField(field)
+        parsed = parse_json(F.col(json_col), f"struct<`{field}`: map<string, variant>>").getField(field)
         tail = F.substring_index(F.col(json_col), f'"{field}"', -1)
     staged = df.withColumn(m, parsed)
     keys = F.map_keys(F.col(m))

@@ -44,8 +44,8 @@ def lenient_rate(value: Column, kind: Column | None = None) -> Column:
 
 
 def is_valid_rate(rate: Column) -> Column:
-    """A rate Silver keeps: non-null and greater than zero."""
-    return rate.isNotNull() & (rate > 0)
+    """A rate Silver keeps: a number greater than zero, so neither NULL nor NaN."""
+    return rate.isNotNull() & ~F.isnan(rate) & (rate > 0)
 
 
 def percent_change(rate: Column, prev: Column) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.functions.json_values import (OBJECT_PATTERN, PAIR_PATTERN, json_string,
+from ratelake.functions.json_values import (OBJECT_PATTERN, PAIR_PATTERN, json_string, parse_json,
                                             value_json_text, variant_kind)
 
 ISO_DATE = r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
@@ -62,7 +62,7 @@ def feed_elements(landings: DataFrame) -> DataFrame:
     """
     keys = [c for c in LANDING_KEYS if c in landings.columns]
     staged = (landings
-              .select(*keys, F.from_json("body", "array<variant>").alias("_elems"),
+              .select(*keys, parse_json(F.col("body"), "array<variant>", "[]").alias("_elems"),
                       F.regexp_extract_all("body", F.lit(OBJECT_PATTERN), 0).alias("_texts"))
               .withColumn("_objs", F.transform("_elems", lambda e: variant_kind(e).startswith("OBJECT"))))
     # Object texts line up with object elements when there are as many of
