@@ -195,3 +195,15 @@ def weekly_closes(gold: DataFrame) -> DataFrame:
     return weekly.select(*SERIES_KEY, "week_start", "close_date", "close_rate", "observations",
                          round_half_away(percent_change(F.col("close_rate"), prev),
                                          CHANGE_PLACES).alias("change_pct"))
+
+
+def rate_volatility(gold: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Per pair and month, the sample standard deviation of the day-over-day changes, in points.
+
+    A change belongs to the month of its own date.  With fewer than two changes the volatility is
+    NULL and the month counts as stable.
+    """
+    change = F.col("rate_change_pct")
+    return (gold.groupBy(*SERIES_KEY, F.trunc("date", "month").alias("month"))
+            .agg(F.count(change).alias("changes"), F.stddev_samp(change).alias("volatility"))
+            .withColumn("unstable", F.coalesce(F.col("volatility") > threshold, F.lit(False))))

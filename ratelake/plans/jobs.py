@@ -303,3 +303,8 @@ def quality_trend(spark, folder) -> DataFrame:
 def weekly_closes(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return gold.weekly_closes(gold.gold_aggregated_rates(t.raw_rates, t.dim_currencies, t.dim_dates))
+
+
+def rate_volatility(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return gold.rate_volatility(gold.gold_aggregated_rates(t.raw_rates, t.dim_currencies, t.dim_dates))

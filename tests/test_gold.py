@@ -26,21 +26,10 @@ def gold_of(spark, raw, cur=None, dates=None):
     return gold.gold_aggregated_rates(raw, cur, dates)
 
 
-def test_change_pct(spark):
-    g = gold_of(spark, series(spark, [0.90, 0.99]))
-    last = g.orderBy("date").collect()[-1]
-    assert last.rate_change_pct == pytest.approx(10.0, abs=0.01)
-
-
-def test_first_day_change_is_null(spark):
-    assert gold_of(spark, series(spark, [0.90])).collect()[0].rate_change_pct is None
-
-
-def test_full_and_short_mean(spark):
-    g = gold_of(spark, series(spark, [1.0, 1.1, 1.2, 1.3, 1.4, 1.5, 1.6])).orderBy("date").collect()
-    assert g[-1].seven_day_avg == pytest.approx(1.3, abs=0.001)
-    g = gold_of(spark, series(spark, [1.0, 2.0, 3.0])).orderBy("date").collect()
-    assert g[-1].seven_day_avg == pytest.approx(2.0, abs=0.001)
+def test_change_and_mean_of_a_short_series(spark):
+    g = gold_of(spark, series(spark, [8.0, 10.0, 7.5])).orderBy("date").collect()
+    assert [r.rate_change_pct for r in g] == [None, 25.0, -25.0]
+    assert [r.seven_day_avg for r in g] == [8.0, 9.0, 8.5]
 
 
 def test_mean_slides_over_observations_not_days(spark):
@@ -174,3 +163,11 @@ def test_weekly_closes(spark):
     assert [(r.week_start, r.close_date, r.close_rate, r.observations, r.change_pct) for r in weeks] == [
         (date(2026, 6, 1), date(2026, 6, 5), 2.0, 3, None),
         (date(2026, 6, 15), date(2026, 6, 16), 3.0, 1, 50.0)]
+
+
+def test_volatility_by_month(spark):
+    g = gold_of(spark, series(spark, [10.0, 11.0, 9.9, 9.9], step=15))
+    rows = gold.rate_volatility(g, threshold=5.0).orderBy("month").collect()
+    assert [(r.month, r.changes, r.unstable) for r in rows] == [
+        (date(2026, 6, 1), 1, False), (date(2026, 7, 1), 2, True)]
+    assert rows[0].volatility is None and rows[1].volatility == pytest.approx(50 ** 0.5)
