@@ -49,17 +49,18 @@ def _trigram_counts(bits: int):
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", bits: int = 16,
-          max_documents: int = 10_000) -> LanguageModel:
+          max_per_language: int = 2_500) -> LanguageModel:
     """Fit on the documents that have a text and a language.
 
-    At most about ``max_documents`` of them are read, picked by a hash of the text's length and
-    language row by row; the collected counts are bounded by languages x 2^bits.  No usable
-    document gives a model without languages, which finds every text undetermined.
+    A language with more than ``max_per_language`` documents is learned from a random sample of
+    about that many, so a rare one is read whole beside a common one.  The collected counts are
+    bounded by languages x 2^bits.  No usable document gives a model without languages, which finds
+    every text undetermined.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = max_documents / max(labelled.select("lang").count(), 1)
-    if share < 1:
-        labelled = labelled.sample(share, seed=17)
+    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
+    sizes = labelled.groupBy("lang").count().collect()
+    shares = {row["lang"]: min(1.0, max_per_language / row["count"]) for row in sizes}
+    labelled = labelled.sampleBy("lang", shares, seed=17).dropna()
     counts = (labelled.mapInArrow(_trigram_counts(bits), "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     names = np.array(counts["lang"].to_pylist(), dtype=object)
