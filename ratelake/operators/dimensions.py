@@ -78,6 +78,20 @@ def currency_catalogue_scan(currency_lists: DataFrame) -> DataFrame:
                     F.variant_get("_x.value", "$", "string").alias("name")))
 
 
+def currency_catalogue_refresh(dim_currencies: DataFrame, currency_lists: DataFrame) -> DataFrame:
+    """``dim_currencies`` and, from the newest readable catalogue, the currencies that it lacks.
+
+    Stored rows stay as they are; new ones have no symbol or country.  Catalogues that are empty
+    or don't parse are passed over.
+    """
+    entries = currency_catalogue_scan(currency_lists)
+    fetch = F.struct("fetched_at", "list_id")
+    newest = entries.where(fetch == entries.select(F.max(fetch)).scalar())
+    lacking = newest.join(dim_currencies.select("currency_code"), "currency_code", "left_anti")
+    return (dim_currencies.select("currency_code", "name", "symbol", "country")
+            .unionByName(lacking.select("currency_code", "name"), allowMissingColumns=True))
+
+
 def unmatched_currencies(silver: DataFrame, dim_currencies: DataFrame) -> DataFrame:
     """Silver target codes unknown to the currency dimension (exact match), with their reach."""
     per_code = (silver.groupBy("target_currency", "base_currency")

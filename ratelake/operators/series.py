@@ -1,8 +1,8 @@
-"""Series-level descriptions of Silver: span, observations and gaps."""
+"""Series-level descriptions of Silver: span, observations, gaps and spikes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.operators.gold import SERIES_KEY
@@ -34,3 +34,20 @@ def series_inventory(silver: DataFrame) -> DataFrame:
         *SERIES_KEY, "first_date", "last_date", "observations", "last_rate",
         (weekdays_between(F.col("first_date"), F.col("last_date")) - F.col("_weekday_rows"))
         .alias("missing_weekdays"))
+
+
+def rate_spikes(silver: DataFrame, factor: float = 1.2) -> DataFrame:
+    """Single rates far from both neighbours in their series, while the neighbours agree.
+
+    Two rates agree if the larger is at most ``factor`` times the smaller.  A series' first and last
+    rates have one neighbour and are never listed, so a lasting move to a new level isn't a spike.
+    """
+    def agree(a: str, b: str) -> Column:
+        return (F.col(a) <= factor * F.col(b)) & (F.col(b) <= factor * F.col(a))
+
+    series = Window.partitionBy(*SERIES_KEY).orderBy("date")
+    return (silver.select("date", *SERIES_KEY, "exchange_rate",
+                          F.lag("exchange_rate").over(series).alias("prev_rate"),
+                          F.lead("exchange_rate").over(series).alias("next_rate"))
+            .where(agree("prev_rate", "next_rate") & ~agree("exchange_rate", "prev_rate")
+                   & ~agree("exchange_rate", "next_rate")))

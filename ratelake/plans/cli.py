@@ -3,10 +3,11 @@
     python -m ratelake.plans.cli backfill --root R --tables T --days 730 [--as-of YYYY-MM-DD]
     python -m ratelake.plans.cli daily    --root R --tables T [--as-of YYYY-MM-DD]
     python -m ratelake.plans.cli schedule --root R --tables T [--at 03:00]
+    python -m ratelake.plans.cli catalogue --root R --tables T
     python -m ratelake.plans.cli compact  --root R
 
-With ``--feed URL``, backfill, daily and schedule fetch from the feed first; without it they load
-what has landed.
+With ``--feed URL``, all but compact fetch from the feed first; without it they load what has
+landed.  ``catalogue`` adds the currencies that the dimension lacks.
 
 ``schedule`` runs the daily load once a day at the given UTC time; a failed
 run is logged and does not stop the next one.
@@ -19,10 +20,10 @@ import datetime as dt
 import logging
 import time
 
-from ratelake.plans import loads
+from ratelake.plans import loads, refresh
 from ratelake.plans.warehouse import Warehouse
 from ratelake.session import build_session
-from ratelake.sources.fetch import HttpTransport
+from ratelake.sources.fetch import HttpTransport, fetch_catalogue
 
 log = logging.getLogger("ratelake")
 
@@ -30,7 +31,7 @@ log = logging.getLogger("ratelake")
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ratelake")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("backfill", "daily", "schedule", "compact"):
+    for name in ("backfill", "daily", "schedule", "catalogue", "compact"):
         s = sub.add_parser(name)
         s.add_argument("--root", required=True, help="writable warehouse folder")
         s.add_argument("--tables", default=None, help="folder of read-only seed tables")
@@ -82,6 +83,10 @@ def main(argv=None) -> None:
                  args.days, t[loads.LOADED], t[loads.SKIPPED], t[loads.ERROR])
     elif args.command == "daily":
         run_daily(wh, args.as_of, args.feed)
+    elif args.command == "catalogue":
+        if args.feed:
+            wh.catalogues.append(fetch_catalogue(spark, HttpTransport(args.feed).currencies))
+        log.info("%d currencies", refresh.currency_catalogue_refresh(wh).count())
     elif args.command == "compact":
         folder = wh.bronze.compact()
         log.info("bronze compacted into %s" if folder else "bronze: nothing to compact%s",

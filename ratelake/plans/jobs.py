@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.operators import bronze as bronze_ops
-from ratelake.operators import dimensions, feed, gold, quality, series, silver
+from ratelake.operators import conversion, dimensions, feed, gold, quality, series, silver
 from ratelake.plans import incremental, loads, refresh
 from ratelake.plans.warehouse import Warehouse
 from ratelake.session import new_run_folder
@@ -105,6 +105,14 @@ def series_inventory(spark, folder) -> DataFrame:
     return series.series_inventory(silver.silver_cleaned_rates(_t(spark, folder).raw_rates))
 
 
+def rate_spikes(spark, folder, factor=1.2) -> DataFrame:
+    return series.rate_spikes(silver.silver_cleaned_rates(_t(spark, folder).raw_rates), factor)
+
+
+def rebased_rates(spark, folder, reporting_currency="EUR") -> DataFrame:
+    return conversion.rebased_rates(silver.silver_cleaned_rates(_t(spark, folder).raw_rates), reporting_currency)
+
+
 def unmatched_currencies(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return dimensions.unmatched_currencies(silver.silver_cleaned_rates(t.raw_rates), t.dim_currencies)
@@ -173,6 +181,10 @@ def currency_catalogue_scan(spark, folder) -> DataFrame:
     return dimensions.currency_catalogue_scan(_t(spark, folder).currency_lists)
 
 
+def currency_catalogue_refresh(spark, folder) -> DataFrame:
+    return refresh.currency_catalogue_refresh(_warehouse(spark, folder, "catalogue"))
+
+
 def calendar_seed(spark, folder, start=None, end=None) -> DataFrame:
     """Seed the calendar; by default over the span of Bronze dates."""
     wh = _warehouse(spark, folder, "calendar")

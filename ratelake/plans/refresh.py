@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.operators import dimensions
 from ratelake.operators.gold import gold_from_silver
 from ratelake.operators.silver import invalid_rate_quarantine, silver_cleaned_rates
 from ratelake.plans.warehouse import Warehouse
@@ -37,6 +38,12 @@ def gold_table_refresh(wh: Warehouse) -> DataFrame:
     return wh.gold_table.read()
 
 
+def currency_catalogue_refresh(wh: Warehouse) -> DataFrame:
+    """Add the currencies that the dimension lacks from the landed catalogues; return it as read back."""
+    wh.currencies.refresh(dimensions.currency_catalogue_refresh(wh.dim_currencies(), wh.currency_lists()))
+    return wh.dim_currencies()
+
+
 def quarantine_refresh(wh: Warehouse) -> DataFrame:
     """Write the entries Silver drops as a table; return it as read back."""
     wh.quarantine.refresh(invalid_rate_quarantine(wh.raw_rates()))

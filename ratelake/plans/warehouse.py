@@ -25,6 +25,9 @@ class Warehouse:
         self.landings = BronzeLog(spark, f"{self.root}/landed_responses", schemas.FEED_RESPONSES,
                                   [self.seed.path("feed_responses") if self.seed
                                    else f"{self.root}/feed_responses.parquet"])
+        self.catalogues = BronzeLog(spark, f"{self.root}/landed_catalogues", schemas.CURRENCY_LISTS,
+                                    [self.seed.path("currency_lists") if self.seed
+                                     else f"{self.root}/currency_lists.parquet"])
         self.quality_log = BronzeLog(spark, f"{self.root}/quality_reports", schemas.QUALITY)
         self.rejects = BronzeLog(spark, f"{self.root}/rejected_responses", schemas.REJECTED)
         self.currencies = VersionedTable(spark, f"{self.root}/dim_currencies", schemas.DIM_CURRENCIES)
@@ -62,7 +65,8 @@ class Warehouse:
         return self._input("currency_updates")
 
     def currency_lists(self) -> DataFrame:
-        return self._input("currency_lists")
+        """Landed currency catalogues: the stored ones and those fetched here."""
+        return self.catalogues.read()
 
     def dim_currencies(self) -> DataFrame:
         return self.currencies.read(default=self._input("dim_currencies"))

@@ -27,7 +27,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelake import schemas
@@ -46,7 +46,10 @@ class TransientError(Exception):
 
 
 class HttpTransport:
-    """GET ``<base_url>/rates?base=..&quotes=..[&date=..]`` and return ``(status, body)``."""
+    """GET ``<base_url>/rates?base=..&quotes=..[&date=..]`` and return ``(status, body)``.
+
+    :meth:`currencies` does the same for the catalogue at ``<base_url>/currencies``.
+    """
 
     def __init__(self, base_url: str, timeout: float = TIMEOUT_SECONDS):
         self.base_url = base_url.rstrip("/")
@@ -56,7 +59,12 @@ class HttpTransport:
         params = {"base": base, "quotes": quotes}
         if date:
             params["date"] = date
-        url = f"{self.base_url}/rates?{urllib.parse.urlencode(params)}"
+        return self._get(f"{self.base_url}/rates?{urllib.parse.urlencode(params)}")
+
+    def currencies(self) -> tuple[int, str]:
+        return self._get(f"{self.base_url}/currencies")
+
+    def _get(self, url: str) -> tuple[int, str]:
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace")
@@ -131,6 +139,18 @@ def fetch_http(requests: DataFrame, make_transport: Callable, partitions: int =
             .mapInPandas(_fetch_partition(make_transport, sleep), schema=schemas.FEED_RESPONSES))
 
 
+def fetch_catalogue(spark: SparkSession, get: Callable[[], tuple[int, str]],
+                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Ask for the currency catalogue, one request with the retry policy; a row of ``currency_lists``.
+
+    There is no row if the feed doesn't answer with a catalogue.
+    """
+    status, body, _ = fetch_with_retry(lambda *_: get(), "", "", None, sleep)
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(time.time_ns() // 1_000_000 << _REQUEST_BITS, now, body)] if status == 200 else []
+    return spark.createDataFrame(rows, schemas.CURRENCY_LISTS)
+
+
 class LandedTransport:
     """Answer requests from responses landed earlier: the newest landing per request.
 
