@@ -78,10 +78,13 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What a mix of all sources takes of every document, in training order."""
+    """What a mix of all sources takes of every document, in training order.
+
+    Documents that it leaves out come last, by id.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
     return (mixing.plan_mix(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken",
-                                         "mix.position").orderBy(F.col("position").asc_nulls_last()))
+                                         "mix.position").orderBy(F.col("position").asc_nulls_last(), "doc_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
