@@ -35,6 +35,7 @@ from ratelake.operators.feed import (bronze_rows, distinct_landings, envelope_js
                                      response_summary, with_validation)
 from ratelake.operators.quality import (missing_quote_diagnosis, log_quality_warnings,
                                         silver_quality_report)
+from ratelake.operators.silver import latest_pulls
 from ratelake.plans.warehouse import Warehouse
 from ratelake.sources.fetch import feed_requests, fetch_http
 
@@ -86,30 +87,27 @@ def append_envelopes(wh: Warehouse, envelopes: DataFrame, load_time=None,
 
 
 def touched_bronze(wh: Warehouse, touched: DataFrame) -> DataFrame:
-    """Current Bronze rows of the ``(fetch_date, base_currency)`` pairs in ``touched``."""
-    keys = touched.select("fetch_date", "base_currency").distinct()
-    return wh.raw_rates().join(keys, ["fetch_date", "base_currency"], "left_semi")
-
+    """Current Bronze rows of the ``(fetch_date, base_currency)`` pairs in ``touched``.
 
-def report_for(wh: Warehouse, touched: DataFrame) -> DataFrame:
-    """Quality report over current Bronze for the ``(fetch_date, base_currency)`` pairs touched.
-
-    Bronze is narrowed to those days and bases first, so a load validates
-    only what it changed.
+    The scan is limited to their span of dates, so it can skip what lies outside.
     """
-    return silver_quality_report(touched_bronze(wh, touched), wh.watchlists())
+    first, last = touched.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+    keys = touched.select("fetch_date", "base_currency").distinct()
+    return (wh.raw_rates().where(F.col("fetch_date").between(F.lit(first), F.lit(last)))
+            .join(keys, ["fetch_date", "base_currency"], "left_semi"))
 
 
 def validate_after_load(wh: Warehouse, appended: DataFrame | None) -> DataFrame | None:
     """Report on the touched days and bases, log its warnings and keep it in the report log.
 
-    Returns the stored report as read back.
+    Returns the stored report as read back.  Bronze is read once, for the latest pull of each
+    touched day; the report and the warnings share it.
     """
     if appended is None:
         return None
-    folder = wh.quality_log.append(report_for(wh, appended))
-    diagnosis = missing_quote_diagnosis(touched_bronze(wh, appended), wh.watchlists())
-    log_quality_warnings(diagnosis)
+    pulls = materialize(latest_pulls(touched_bronze(wh, appended)))
+    folder = wh.quality_log.append(silver_quality_report(pulls, wh.watchlists()))
+    log_quality_warnings(materialize(missing_quote_diagnosis(pulls, wh.watchlists())))
     return wh.spark.read.schema(wh.quality_log.schema).parquet(folder)
 
 
