@@ -94,14 +94,20 @@ def _parse(head: bytes, block: bytes) -> tuple:
 
 
 def _records(batches):
-    """Records from text cut wherever a record may begin; a block that holds such a place is mended."""
+    """Records from text cut where a record may begin; a block that holds such a place is mended.
+
+    Where one of Spark's read buffers ends among the blank lines between two records, the text isn't
+    cut, so one text can hold several records.
+    """
     path, open_text = None, b""
 
-    def whole(text: bytes):
-        """The record if ``text`` has all of it, else None."""
+    def first(text: bytes):
+        """The first record and the text from the next one on; None and ``text`` if it is cut off."""
         head, _, block = text.partition(b"\r\n\r\n")
         length = next((int(x.partition(b":")[2]) for x in head.split(b"\r\n") if x[:15].lower() == b"content-length:"), 0)
-        return _parse(head, block[:length]) if len(block) >= length else None
+        if len(block) < length:
+            return None, text
+        return _parse(head, block[:length]), block[length:].partition(_NEXT_RECORD)[2]
 
     names = [column.split()[0] for column in _RECORDS.split(", ")]
     for batch in batches:
@@ -109,10 +115,11 @@ def _records(batches):
         for file, text in zip(batch["file"].to_pylist(), batch["value"].to_pylist()):
             open_text = open_text + _NEXT_RECORD + text if file == path and open_text else text
             path = file
-            record = whole(open_text)
-            if record:
+            while open_text:
+                record, open_text = first(open_text)
+                if not record:
+                    break
                 found.append(record)
-                open_text = b""
         columns = list(zip(*found)) or [[]] * len(names)
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, pa.binary() if n == "payload" else pa.string()) for n, c in zip(names, columns)], names)

@@ -47,6 +47,17 @@ def test_captures_survive_the_way_through_archives(spark, tmp_dir):
         assert r.request.concurrent_to == r.capture_id == r.response.record_id
 
 
+def test_no_record_is_lost_where_a_read_buffer_ends(spark, tmp_dir):
+    pages = spark.range(3000).selectExpr("id page_id", "concat('http://h/', repeat('x', int(id % 97))) url", "'' html")
+    warc.write_archives(pages.coalesce(1), f"{tmp_dir}/warc")
+    spark.conf.set("io.file.buffer.size", "512")  # many buffers in a small archive
+    try:
+        records = warc.read_records(spark, f"{tmp_dir}/warc").groupBy("record_type").count().collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert {r.record_type: r["count"] for r in records} == {"request": 3000, "response": 3000, "metadata": 3000}
+
+
 @pytest.mark.parametrize("block", [64, 8192])
 def test_nearest_vectors_against_all_products(spark, block):
     rng = np.random.default_rng(2)
