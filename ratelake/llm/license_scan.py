@@ -1,11 +1,12 @@
 """Find licence notices in texts.
 
-Lines, paragraphs and whole texts are reduced to their words and compared with templates by the
-Dice coefficient of their word pairs.
+Lines, paragraphs, whole texts and runs of words inside them are reduced to their words and compared
+with templates by the Dice coefficient of their word pairs.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
@@ -20,9 +21,14 @@ from ratelake.llm.license_templates import TEMPLATES
 _WORD = re.compile(r"[^\W_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """The words in lower case, without punctuation."""
+    return _WORD.findall(text.lower())
+
+
 def word_pairs(text: str) -> frozenset[tuple[str, str]]:
-    """Different pairs of neighbouring words, in lower case and without punctuation."""
-    words = _WORD.findall(text.lower())
+    """Different pairs of neighbouring words."""
+    words = words_of(text)
     return frozenset(zip(words, words[1:]))
 
 
@@ -41,6 +47,10 @@ class Scanner:
                 self.by_pair[pair].append(number)
         self.shortest = min(len(p) for _, p in self.templates) * least / (2 - least)
         self.longest = max(len(p) for _, p in self.templates) * (2 - least) / least
+        # for runs: the fewest pairs to share with each template, and the most pairs that a run can have
+        lengths = [len(words_of(text)) - 1 for texts in templates.values() for text in texts]
+        self.bounds = [(math.ceil(len(pairs) * least / (2 - least) - 1e-9), int(length * (2 - least) / least + 1e-9))
+                       for (_, pairs), length in zip(self.templates, lengths)]
 
     def best(self, passage: str) -> tuple[str, float] | None:
         """The most similar licence, the first by name if several are."""
@@ -59,6 +69,40 @@ class Scanner:
         score, name = min(scores, default=(0.0, ""))
         return (name, -score) if scores and -score >= self.least else None
 
+    def runs(self, words: list[str]) -> list[tuple[str, float, str]]:
+        """Licence, similarity and words of the runs that resemble a template; of overlapping ones, the most similar.
+
+        The most similar run begins and ends with a pair of the template, so only those are tried.
+        """
+        pairs = list(zip(words, words[1:]))
+        places: dict[int, list[int]] = defaultdict(list)
+        for place, pair in enumerate(pairs):
+            if pair in self.by_pair:
+                for number in self.by_pair[pair]:
+                    places[number].append(place)
+        similar = []
+        for number, at in places.items():
+            (name, template), (fewest, longest) = self.templates[number], self.bounds[number]
+            for start, enough in zip(at, at[fewest - 1:]):
+                if enough - start >= longest:
+                    continue
+                own, shared, best, end = set(), 0, 0.0, start
+                for place in range(start, min(start + longest, len(pairs))):
+                    if pairs[place] not in own:
+                        own.add(pairs[place])
+                        shared += pairs[place] in template
+                        score = 2 * shared / (len(own) + len(template))
+                        if score > best:
+                            best, end = score, place + 1
+                if best >= self.least:
+                    similar.append((-best, name, start, end))
+        found, covered = [], bytearray(len(pairs))
+        for score, name, start, end in sorted(similar):
+            if not any(covered[start:end]):
+                covered[start:end] = b"\1" * (end - start)
+                found.append((name, -score, " ".join(words[start:end + 1])))
+        return found
+
     def scan(self, text: str) -> list[dict]:
         """Best similarity and number of passages for each licence found in a text."""
         lines = text.split("\n")
@@ -66,10 +110,16 @@ class Scanner:
         if len(lines) > 1:
             passages.append(text)
         found: dict[str, list[float]] = defaultdict(list)
+        counted: dict[str, list[str]] = defaultdict(list)
         for passage in dict.fromkeys(passages):
             hit = self.best(passage)
             if hit:
                 found[hit[0]].append(hit[1])
+                counted[hit[0]].append(f" {' '.join(words_of(passage))} ")
+        for name, score, run in self.runs(words_of(text)):
+            if not any(f" {run} " in passage for passage in counted[name]):
+                found[name].append(score)
+                counted[name].append(f" {run} ")
         return [{"license": name, "similarity": max(s), "passages": len(s)} for name, s in sorted(found.items())]
 
 
@@ -83,7 +133,8 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     """Add an array of ``license``, ``similarity`` and ``passages``, sorted by name.
 
     It is empty for null and empty texts and where nothing reaches ``least``.  Each different line,
-    each paragraph and the whole text count as passages.  Repeated rows agree.
+    each paragraph and the whole text count as passages, and so does a notice inside a longer one
+    unless a passage that counts has the same words.  Repeated rows agree.
     """
     def run(texts: pa.Array) -> pa.Array:
         scanner = Scanner(templates, least)

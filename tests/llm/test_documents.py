@@ -157,6 +157,20 @@ def test_licences_by_line_and_by_near_wording(spark):
     assert found == {1: [("MIT", 1.0)], 2: [], 3: [], 4: [("GPL-3.0", 1.0)]}
 
 
+def test_licences_inside_longer_lines(spark):
+    prose = text_of("en", 300, 1)
+    texts = ["Copyright 2020 Example Corp. Licensed under the MIT License.",
+             f"{prose} Licensed under CC BY-NC 4.0. {prose}",
+             f"{prose} This work is licensed under the GNU General\nPublic License, version 3. {prose}",
+             f"{prose} released under the MIT License, texts licensed under CC BY 4.0 {prose}",
+             f"{prose} under the licence of the work {prose}",
+             "Released under the MIT License.\n" + "Released under the MIT License. " * 3_000]
+    found = {r.doc_id: [(x.license, x.similarity, x.passages) for x in r.licenses] for r in license_scan.find_licenses(
+        table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()}
+    assert found == {0: [("MIT", 1.0, 1)], 1: [("CC-BY-NC-4.0", 1.0, 1)], 2: [("GPL-3.0", 1.0, 1)],
+                     3: [("CC-BY-4.0", 1.0, 1), ("MIT", 1.0, 1)], 4: [], 5: [("MIT", 1.0, 3)]}
+
+
 def test_mix_meets_targets_and_repeats_whole_texts(spark):
     rows = [(i, text_of("en", 5 + i % 40, i), None, [None, "a", "b", "c"][i % 4] if i < 90 else "b") for i in range(200)]
     rows += [(300, None, None, "a"), (301, "", None, "empty")]
