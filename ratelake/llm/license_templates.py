@@ -1,4 +1,7 @@
-"""Notices by which texts declare a licence, under the licence's SPDX identifier."""
+"""Notices by which texts declare a licence, under the licence's SPDX identifier.
+
+A reservation of all rights, which grants none, has an identifier of its own.
+"""
 
 TEMPLATES = {
     "Apache-2.0": [
@@ -38,4 +41,5 @@ TEMPLATES = {
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software.""",
     ],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }

@@ -171,6 +171,13 @@ def test_licences_inside_longer_lines(spark):
                      3: [("CC-BY-4.0", 1.0, 1), ("MIT", 1.0, 1)], 4: [], 5: [("MIT", 1.0, 3)]}
 
 
+def test_reserved_rights_are_reported(spark):
+    rows = [(1, "Prose.\nAll rights reserved.\nMore prose", None, None), (2, "(c) Example Corp, all rights reserved; more prose", None, None),
+            (3, "all the rights that they reserved", None, None)]
+    found = {r.doc_id: [x.license for x in r.licenses] for r in license_scan.find_licenses(table(spark, rows)).collect()}
+    assert found == {1: ["LicenseRef-All-Rights-Reserved"], 2: ["LicenseRef-All-Rights-Reserved"], 3: []}
+
+
 def test_mix_meets_targets_and_repeats_whole_texts(spark):
     rows = [(i, text_of("en", 5 + i % 40, i), None, [None, "a", "b", "c"][i % 4] if i < 90 else "b") for i in range(200)]
     rows += [(300, None, None, "a"), (301, "", None, "empty")]
