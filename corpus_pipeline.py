@@ -24,12 +24,16 @@ def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents whose text is in one of the corpus's own languages, more likely than not.
 
     The languages are learned from the ``lang`` column; if it is null throughout, all are kept.
+    A text in none of them, or in no language, has trigrams that are nearer to chance than to the
+    usual text of the likeliest language.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs
     language = free_name(docs, "language")
-    return own_columns(language_id.predict(docs, model, output=language).where(F.col(language)["score"] > 0.5), docs)
+    found = F.col(language)
+    return own_columns(language_id.predict(docs, model, output=language)
+                       .where((found["score"] > 0.5) & (found["fit"] > 0.5)), docs)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

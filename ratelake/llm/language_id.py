@@ -23,10 +23,14 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probability[bucket, k]`` belongs to ``languages[k]``; all languages are as likely beforehand."""
+    """``log_probability[bucket, k]`` belongs to ``languages[k]``; all languages are as likely beforehand.
+
+    ``usual[k]`` is the mean log probability of a trigram in the texts that the language was learned from.
+    """
     languages: list[str]
     log_probability: np.ndarray
     bits: int
+    usual: np.ndarray
 
 
 def _trigram_counts(bits: int):
@@ -69,21 +73,29 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", bits: int = 1
     for k, name in enumerate(languages):
         own = names == name
         matrix[counts["bucket"].to_numpy()[own], k] += counts["n"].to_numpy()[own]
-    return LanguageModel(languages, np.log(matrix / matrix.sum(axis=0)).astype(np.float32), bits)
+    log_probability = np.log(matrix / matrix.sum(axis=0))
+    usual = ((matrix - 1) * log_probability).sum(axis=0) / (matrix - 1).sum(axis=0)
+    return LanguageModel(languages, log_probability.astype(np.float32), bits, usual)
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text",
             output: str = "language") -> DataFrame:
-    """Add a struct column of ``lang``, the likeliest language, and ``score``, its probability.
+    """Add a struct column of ``lang``, the likeliest language, ``score``, its probability, and ``fit``.
+
+    The score weighs the learned languages against each other, so it is near 1 for any longer text,
+    even one in none of them.  ``fit`` tells those apart: it is the mean log probability of the
+    text's trigrams, scaled so that the language's own texts are at 1 on average and a text
+    whose trigrams are as likely as any others is at 0.
 
-    Null texts and texts without a letter are ``und`` with score 0.  Equally likely languages
+    Null texts and texts without a letter are ``und`` with score and fit 0.  Equally likely languages
     resolve to the first by name.  Only the text is read, so repeated rows agree.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def classify(texts: pa.Array) -> pa.Array:
         m = shared.value
-        names, scores = [], []
+        names, scores, fits = [], [], []
+        chance = -m.bits * np.log(2)
         for run in text_runs(texts):
             part = [t.lower() for t in run]
             if m.languages:
@@ -92,12 +104,18 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text",
                                        dtype=np.float64)
                 best = sums.argmax(axis=1)
                 probability = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
+                ends = starts[1:] - 2  # the last two trigrams reach into the next text
+                own = sums.max(axis=1) - sum(m.log_probability[buckets[ends + i], best] for i in (0, 1))
+                fit = (own / np.maximum(ends - starts[:-1], 1) - chance) / (m.usual[best] - chance)
             for k, t in enumerate(part):
                 known = bool(m.languages) and any(map(str.isalpha, t))
                 names.append(m.languages[best[k]] if known else UNDETERMINED)
                 scores.append(float(probability[k]) if known else 0.0)
+                fits.append(float(fit[k]) if known else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()),
-                                           pa.array(scores, pa.float64())], ["lang", "score"])
+                                           pa.array(scores, pa.float64()),
+                                           pa.array(fits, pa.float64())], ["lang", "score", "fit"])
 
-    kind = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
+    kind = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()),
+                         T.StructField("fit", T.DoubleType())])
     return docs.withColumn(output, F.arrow_udf(classify, kind).asNondeterministic()(text))

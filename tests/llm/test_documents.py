@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from ratelake.llm import byte_bpe, language_id, license_scan, mixing, quality_classifier, quality_rules, simhash
 from ratelake.llm.components import connected_components
 from ratelake.llm.queries import vocabulary
@@ -42,6 +43,17 @@ def test_language_of_unseen_texts(spark, corpus):
     assert found[13].lang == "en" and 0 < found[13].score <= 1
 
 
+def test_texts_in_no_language_of_the_corpus_are_left_out(spark, corpus):
+    # made up for the test: syllables of other languages, another script and random signs
+    strange = ["che gli zione per ello sono", "het een ij aan oor lijk", "при ова ние что ться", "q7 x# zv 0k jw% pf"]
+    rng = random.Random(5)
+    rows = [(1000 + i, " ".join("".join(rng.choices(s.split(), k=2)) for _ in range(120)), None, "s0")
+            for i, s in enumerate(strange)]
+    mixed = corpus.union(table(spark, rows + [(2000, text_of("fr", 120, 2000), None, "s0")]))
+    kept = {r.doc_id for r in corpus_pipeline.language_stage(spark, mixed, "").collect()}
+    assert kept == {*range(120), 2000}
+
+
 def test_no_labelled_language_leaves_all_undetermined(spark):
     docs = table(spark, [(1, "some text", None, None)])
     assert language_id.predict(docs, language_id.train(docs)).first().language.lang == "und"
