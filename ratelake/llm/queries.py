@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import (byte_bpe, language_id, license_scan, mixing, nearest_vectors, quality_classifier,
-                          quality_rules, simhash, url_filter, warc)
+from ratelake.llm import (byte_bpe, fill_in_middle, language_id, license_scan, mixing, nearest_vectors,
+                          quality_classifier, quality_rules, repeats, simhash, url_filter, warc)
 from ratelake.llm.tables import saved
 from ratelake.session import new_run_folder
 
@@ -127,3 +127,22 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(docs).select(
         "doc_id", *[q[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
                                             "n_repeat_words", "base_failed", "kept")])
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat a passage of 20 words or more, and a digest of the others."""
+    found = repeats.repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), length=20)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"),
+                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example; digests of its text and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    example = F.col("example")
+    return made.select(
+        "doc_id", example["units"].alias("n"), example["form"].alias("form"), example["begin"].alias("prefix_chars"),
+        (example["end"] - example["begin"]).alias("middle_chars"),
+        F.sha2(example["text"].cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(example).cast("binary"), 256).alias("restored_sha256"))
