@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.llm import (byte_bpe, fill_in_middle, language_id, license_scan, mixing, nearest_vectors,
+from ratelake.llm import (byte_bpe, fill_in_middle, language_id, license_scan, mixing, nearest_vectors, prefix_trie,
                           quality_classifier, quality_rules, repeats, simhash, url_filter, warc)
 from ratelake.llm.tables import saved
 from ratelake.session import new_run_folder
@@ -146,3 +146,12 @@ def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
         (example["end"] - example["begin"]).alias("middle_chars"),
         F.sha2(example["text"].cast("binary"), 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(example).cast("binary"), 256).alias("restored_sha256"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations have, how many share it, what that saves, and a digest of those it ends."""
+    trie = prefix_trie.build(turns, conversations)
+    nobody = F.sha2(F.lit(b""), 256)
+    return (trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens")
+            .join(prefix_trie.member_digests(trie.ends), ["conv_id", "depth"], "left")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", nobody)))
