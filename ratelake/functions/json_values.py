@@ -1,47 +1,94 @@
-"""Column helpers for the ``rates`` object inside a Bronze envelope.
+"""Column helpers for JSON objects and lists, such as the ``rates`` object inside a Bronze envelope.
 
-The object is parsed as ``map<string, variant>`` so each value keeps its JSON
-type (number, string, boolean, null, array or object) and one bad value never
-voids the rest of the map.  JSON allows a key to repeat; the last occurrence
-wins, as it does for any dict-based producer of the envelope.
+An object is parsed as ``map<string, variant>``, so each value keeps its JSON type (number, string,
+boolean, null, array or object) and one bad value never voids the rest.  JSON allows a key to repeat; the
+last occurrence wins, as it does for any dict-based producer of the envelope.
 
-For audit outputs the value is also wanted as JSON text exactly as written.
-That text is sliced from the envelope with a pattern over key/value pairs and
-used only when the sliced keys line up with the parsed keys; otherwise the
-text falls back to the parsed value rendered as JSON.
+Every text is parsed once, together with a seal behind it.  The parser stops after a complete value, so
+only a text that is one JSON value and nothing else lets the seal come back as the second of two values.
+
+Audit outputs also want values exactly as written, while a parser turns ``1.50`` into ``1.5``.  So numbers
+are put in quotes, behind a mark, before the text is parsed; that keeps them at any depth.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RATES_SCHEMA = "rates map<string, variant>"
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
-_STR = r'"(?:[^"\\]|\\.)*+"'
-_NUM = r'-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?'
-_LIT = r'true|false|null'
-_FLAT = r'(?:[^\[\]{}"]|' + _STR + r')*+'
-_INNER = r'(?:[^\[\]{}"]|' + _STR + r'|\[' + _FLAT + r'\]|\{' + _FLAT + r'\})*+'
-_VALUE = (r'(?:' + _STR + '|' + _NUM + '|' + _LIT + r'|\[' + _INNER + r'\]|\{'
-          + _INNER + r'\})')
-# One "key": value pair of a JSON object; group 1 is the quoted key, group 2 the value.
-PAIR_PATTERN = r'(' + _STR + r')\s*:\s*(' + _VALUE + r')'
-# One flat JSON object (members may hold one more level of arrays or objects).
-OBJECT_PATTERN = r'\{' + _INNER + r'\}'
-# A quoted string or a run of white space, to drop white space outside strings.
-_SPACE_OUTSIDE_STRINGS = r'(' + _STR + r')|\s+'
-
-
-def parse_json(text: Column, schema: str, kind: str = "{}") -> Column:
-    """``text`` parsed as one JSON value and nothing after it, else NULL.
-
-    The parser stops after a complete value.  So the text is parsed as the first of two elements,
-    the second an empty value of its ``kind``: whatever follows the value breaks the pair.
-    """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f",{kind}]")), f"array<{schema}>", _STRICT)
-    return F.when(F.size(pair) == 2, pair[0])
+_BACKSLASH = "\\"
+#: Stands before a number that was put in quotes.
+_MARK = chr(1)
+_MARK_ESCAPED = _BACKSLASH + "u0001"
+_HOLD = chr(2)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+#: Everything up to the next number outside strings, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|' + _STRING + r')*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _seal(text: Column) -> Column:
+    """A string that a text doesn't hold: a hash of the text."""
+    return F.concat(F.lit("seal "), F.xxhash64(text).cast("string"))
+
+
+def parse_object(text: Column, field: str | None = None, values: str = "variant") -> Column:
+    """A text that is one JSON object, or its top-level ``field``, as ``map<string, values>``; else NULL."""
+    kind, seal = f"map<string, {values}>", F.concat(F.lit('{"'), _seal(text), F.lit('":0}'))
+    if field:
+        kind, seal = f"struct<`{field}`: {kind}>", F.concat(F.lit(f'{{"{field}":'), seal, F.lit("}"))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), f"array<{kind}>", _STRICT)
+
+    def sealed(pair: Column) -> Column:
+        value, last = (pair[0][field], pair[1][field]) if field else (pair[0], pair[1])
+        return F.when((F.size(pair) == 2) & F.map_contains_key(last, _seal(text)), value)
+
+    return _once(parsed, sealed)
+
+
+def parse_list(text: Column) -> Column:
+    """A text that is one JSON array as ``array<variant>``, else NULL."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), _seal(text), F.lit('"]]')),
+                         "array<array<variant>>", _STRICT)
+    return _once(parsed, lambda pair: F.when(
+        (F.size(pair) == 2) & (F.try_variant_get(F.get(pair[1], F.lit(0)), "$", "string") == _seal(text)), pair[0]))
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text whose numbers are strings that hold a mark and the number as written."""
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.lit(f'$1"{_BACKSLASH}{_MARK_ESCAPED}$2"'))
+
+
+def _values_as_text(text: Column) -> Column:
+    """JSON text whose strings, once parsed, still hold their escapes, and whose numbers are marked strings."""
+    kept = F.regexp_replace(text, F.lit(r"\\(.)"), F.lit(f"{_BACKSLASH * 2}u005c{_HOLD}$1"))
+    for old, new in ((_HOLD + '"', _BACKSLASH + "u0022"), (_HOLD + _BACKSLASH, _BACKSLASH + "u005c"), (_HOLD, "")):
+        kept = F.replace(kept, F.lit(old), F.lit(new))
+    return numbers_as_text(F.when(F.contains(text, F.lit(_BACKSLASH)), kept).otherwise(text))
+
+
+def _without_marks(text: Column) -> Column:
+    """An array's or object's text with its numbers out of quotes again."""
+    return F.regexp_replace(text, F.lit(f'"{_BACKSLASH}{_MARK_ESCAPED}([^"]*)"'), F.lit("$1"))
+
+
+def marked_number(value: Column) -> Column:
+    """The number as written that a value of :func:`numbers_as_text` stands for, else NULL."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(F.startswith(text, F.lit(_MARK)), F.substring(text, 2, 2**31 - 1))
+
+
+def marked_value_text(value: Column) -> Column:
+    """A value of :func:`numbers_as_text` as JSON text: numbers as written, without white space."""
+    return F.coalesce(marked_number(value), _without_marks(F.to_json(value)))
 
 
 def with_object_entries(df: DataFrame, json_col: str, out: str, with_text: bool = False,
@@ -51,51 +98,26 @@ def with_object_entries(df: DataFrame, json_col: str, out: str, with_text: bool
     The object is the whole text, or its top-level ``field`` member.  A
     missing, null or non-object member and unparseable JSON give NULL, which
     ``explode`` turns into no rows.  A repeated key keeps only its last value.
-    With ``with_text`` each entry also carries ``text``, its value as written.
+    With ``with_text`` each entry also carries ``text``, its value as written,
+    for :func:`value_json_text`.
     """
-    m = "_obj_map"
-    if field is None:
-        parsed = parse_json(F.col(json_col), "map<string, variant>")
-        tail = F.col(json_col)
-    else:
-        parsed = parse_json(F.col(json_col), f"struct<`{field}`: map<string, variant>>").getField(field)
-        tail = F.substring_index(F.col(json_col), f'"{field}"', -1)
-    staged = df.withColumn(m, parsed)
-    keys = F.map_keys(F.col(m))
+    staged = df.withColumn("_obj_map", parse_object(F.col(json_col), field))
+    entries = F.map_entries("_obj_map")
     if with_text:
-        staged = (staged
-                  .withColumn("_obj_keys", keys)
-                  .withColumn("_entries0", F.map_entries(F.col(m)))
-                  .withColumn("_text_keys", F.regexp_extract_all(tail, F.lit(PAIR_PATTERN), 1))
-                  .withColumn("_text_vals", F.regexp_extract_all(tail, F.lit(PAIR_PATTERN), 2)))
-        n = F.size("_obj_keys")
-        quoted_keys = F.transform("_obj_keys", json_string)
-        aligned = (n == 0) | ((F.size("_text_keys") >= n)
-                              & (F.slice("_text_keys", 1, F.greatest(n, F.lit(1))) == quoted_keys))
-        # The texts are lined up with the entries once per row and zipped in,
-        # so no per-entry lambda refers to a whole-row expression.
-        staged = staged.withColumn("_texts", F.when(
-            F.coalesce(aligned, F.lit(False)), F.slice("_text_vals", 1, F.greatest(n, F.lit(1))))
-            .otherwise(F.array_repeat(F.lit(None).cast("string"), n)))
-        staged = staged.withColumn(
-            "_entries1",
-            F.transform(F.arrays_zip(F.col("_entries0").alias("e"), F.col("_texts").alias("t")),
-                        lambda z: F.struct(z["e"]["key"].alias("key"), z["e"]["value"].alias("value"),
-                                           z["t"].alias("text"))))
-        staged = staged.drop("_entries0", "_text_keys", "_text_vals", "_texts")
-    else:
-        staged = (staged.withColumn("_obj_keys", keys)
-                  .withColumn("_entries1", F.map_entries(F.col(m))))
+        texts = F.map_values(parse_object(_values_as_text(F.col(json_col)), field, "string"))
+        entries = F.transform(F.arrays_zip(entries.alias("e"), texts.alias("t")), lambda z: F.struct(
+            z["e"]["key"].alias("key"), z["e"]["value"].alias("value"), z["t"].alias("text")))
+    staged = staged.withColumn("_obj_keys", F.map_keys("_obj_map")).withColumn("_obj_entries", entries)
     n = F.size("_obj_keys")
 
     def repeated_later(x, i):
         return F.array_contains(F.slice(F.col("_obj_keys"), i + 2, n), x["key"])
 
-    dedup = F.filter("_entries1", lambda x, i: ~repeated_later(x, i))
+    dedup = F.filter("_obj_entries", lambda x, i: ~repeated_later(x, i))
     no_repeats = F.size(F.array_distinct("_obj_keys")) == n
     return (staged
-            .withColumn(out, F.when(no_repeats, F.col("_entries1")).otherwise(dedup))
-            .drop(m, "_obj_keys", "_entries1"))
+            .withColumn(out, F.when(no_repeats, F.col("_obj_entries")).otherwise(dedup))
+            .drop("_obj_map", "_obj_keys", "_obj_entries"))
 
 
 def with_rate_entries(df: DataFrame, json_col: str = "raw_json", out: str = "entries",
@@ -115,11 +137,14 @@ def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def value_json_text(value: Column, text: Column, kind: Column | None = None) -> Column:
-    """A value as JSON text: numbers and strings as written, arrays and objects compact."""
-    kind = variant_kind(value) if kind is None else kind
+def value_json_text(kind: Column, text: Column) -> Column:
+    """An entry's value as JSON text: numbers and strings as written, arrays and objects without white space.
+
+    ``kind`` is the value's :func:`variant_kind` and ``text`` comes from :func:`with_object_entries`.
+    """
     nested = kind.startswith("ARRAY") | kind.startswith("OBJECT")
-    compact = F.regexp_replace(text, F.lit(_SPACE_OUTSIDE_STRINGS), F.lit("$1"))
-    return (F.when(text.isNull(), F.to_json(value))
-            .when(nested, compact)
-            .otherwise(text))
+    return (F.when(kind == "VOID", F.lit("null"))
+            .when(kind == "BOOLEAN", text)
+            .when(kind == "STRING", F.concat(F.lit('"'), text, F.lit('"')))
+            .when(nested, F.regexp_replace(_without_marks(text), F.lit(r"\\(.)"), F.lit("$1")))
+            .otherwise(F.substring(text, 2, 2**31 - 1)))

@@ -98,7 +98,7 @@ def unmatched_currencies(silver: DataFrame, dim_currencies: DataFrame) -> DataFr
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("date").alias("_first"),
                      F.max("date").alias("_last")))
     known = broadcast_if_small(dim_currencies.select(F.col("currency_code").alias("target_currency"))
-                               .distinct(), bound=dim_currencies)
+                               .distinct())
     return (per_code.join(known, "target_currency", "left_anti")
             .groupBy("target_currency")
             .agg(F.sum("_n").alias("silver_rows"), F.count(F.lit(1)).alias("bases"),
@@ -108,5 +108,5 @@ def unmatched_currencies(silver: DataFrame, dim_currencies: DataFrame) -> DataFr
 def dates_outside_calendar(silver: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Silver dates the calendar lacks, with how many Silver rows fall on each."""
     per_date = silver.groupBy("date").agg(F.count(F.lit(1)).alias("silver_rows"))
-    known = broadcast_if_small(dim_dates.select("date").distinct(), bound=dim_dates)
+    known = broadcast_if_small(dim_dates.select("date").distinct())
     return per_date.join(known, "date", "left_anti")

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.functions.json_values import (OBJECT_PATTERN, PAIR_PATTERN, json_string, parse_json,
-                                            value_json_text, variant_kind)
+from ratelake.functions.json_values import (json_string, marked_number, marked_value_text, numbers_as_text,
+                                            parse_list, variant_kind)
 
 ISO_DATE = r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
 
@@ -33,18 +33,13 @@ def _member(e: Column, name: str) -> Column:
 
 def _as_text(v: Column, kind: Column) -> Column:
     """A JSON value as text: a string's own value, other values as JSON, NULL for null."""
-    return (F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-            .when(kind == "STRING", F.variant_get(v, "$", "string"))
-            .otherwise(F.to_json(v)))
+    return F.when(kind != "VOID", F.coalesce(
+        marked_number(v), F.try_variant_get(v, "$", "string"), marked_value_text(v)))
 
 
-def _member_text(obj_text: Column, name: str) -> Column:
-    """Text, as written, of the last ``name`` member of a flat object's text."""
-    keys = F.regexp_extract_all(obj_text, F.lit(PAIR_PATTERN), 1)
-    vals = F.regexp_extract_all(obj_text, F.lit(PAIR_PATTERN), 2)
-    pairs = F.arrays_zip(keys.alias("k"), vals.alias("v"))
-    hits = F.filter(pairs, lambda p: p["k"] == F.lit(f'"{name}"'))
-    return F.when(F.size(hits) > 0, F.element_at(hits, -1)["v"])
+def _as_string(v: Column) -> Column:
+    """The value of a JSON string, NULL for any other value."""
+    return F.when((variant_kind(v) == "STRING") & marked_number(v).isNull(), F.variant_get(v, "$", "string"))
 
 
 LANDING_KEYS = ["response_id", "base_currency", "request_kind", "requested_date", "fetched_at",
@@ -61,48 +56,21 @@ def feed_elements(landings: DataFrame) -> DataFrame:
     (the quote as a map key); ``has_quote``, ``has_rate``; ``rate_json``.
     """
     keys = [c for c in LANDING_KEYS if c in landings.columns]
-    staged = (landings
-              .select(*keys, parse_json(F.col("body"), "array<variant>", "[]").alias("_elems"),
-                      F.regexp_extract_all("body", F.lit(OBJECT_PATTERN), 0).alias("_texts"))
-              .withColumn("_objs", F.transform("_elems", lambda e: variant_kind(e).startswith("OBJECT"))))
-    # Object texts line up with object elements when there are as many of
-    # each; every object element then takes the text of its ordinal among the
-    # objects (a direct zip when all elements are objects).
-    n_objs = F.size(F.filter("_objs", lambda x: x))
-    by_ordinal = F.transform("_objs", lambda k, i: F.when(
-        k, F.element_at("_texts", F.size(F.filter(F.slice("_objs", 1, i + 1), lambda x: x)))))
-    aligned = (F.when(F.size("_texts") != n_objs,
-                      F.array_repeat(F.lit(None).cast("string"), F.size("_elems")))
-               .when(F.forall("_objs", lambda x: x), F.col("_texts"))
-               .otherwise(by_ordinal))
-    zipped = staged.select(*keys, F.col("_elems").isNotNull().alias("is_array"),
-                           F.arrays_zip(F.col("_elems").alias("e"), aligned.alias("t")).alias("_zip"))
-    rows = zipped.select(*keys, "is_array", F.posexplode_outer("_zip").alias("position", "_z"))
-    parts = rows.select(
-        *keys, "is_array", F.col("position").cast("int").alias("position"),
-        variant_kind(F.col("_z.e")).startswith("OBJECT").alias("is_object"),
-        _member(F.col("_z.e"), "date").alias("_d"),
-        _member(F.col("_z.e"), "base").alias("_b"),
-        _member(F.col("_z.e"), "quote").alias("_q"),
-        _member(F.col("_z.e"), "rate").alias("_r"),
-        F.col("_z.t").alias("_t"))
-    kinds = parts.select(
-        "*", variant_kind(F.col("_d")).alias("_dk"), variant_kind(F.col("_b")).alias("_bk"),
-        variant_kind(F.col("_q")).alias("_qk"), variant_kind(F.col("_r")).alias("_rk"),
-        F.when(F.col("_t").isNotNull(), _member_text(F.col("_t"), "rate")).alias("_rt"))
-    quote_text = _as_text(F.col("_q"), F.col("_qk"))
-    return kinds.select(
+    parsed = landings.select(*keys, parse_list(numbers_as_text(F.col("body"))).alias("_elems"))
+    rows = parsed.select(*keys, F.col("_elems").isNotNull().alias("is_array"),
+                         F.posexplode_outer("_elems").alias("position", "_e"))
+    parts = rows.select(*keys, "is_array", F.col("position").cast("int").alias("position"),
+                        variant_kind(F.col("_e")).startswith("OBJECT").alias("is_object"),
+                        *[_member(F.col("_e"), name).alias(f"_{name}") for name in ("date", "base", "quote", "rate")])
+    date, base, quote, rate = (F.col(f"_{name}") for name in ("date", "base", "quote", "rate"))
+    return parts.select(
         *keys, "is_array", "position", F.coalesce("is_object", F.lit(False)).alias("is_object"),
-        F.when(F.col("_dk") == "STRING", F.variant_get("_d", "$", "string")).alias("date"),
-        F.when(F.col("_bk") == "STRING", F.variant_get("_b", "$", "string")).alias("base"),
-        F.when(F.col("_qk") == "STRING", F.variant_get("_q", "$", "string")).alias("quote"),
-        _as_text(F.col("_d"), F.col("_dk")).alias("date_text"),
-        _as_text(F.col("_b"), F.col("_bk")).alias("base_text"),
-        F.coalesce(quote_text, F.when(F.col("_q").isNotNull(), F.lit("null"))).alias("quote_key"),
-        F.col("_q").isNotNull().alias("has_quote"),
-        F.col("_r").isNotNull().alias("has_rate"),
-        F.when(F.col("_r").isNotNull(), value_json_text(F.col("_r"), F.col("_rt"), F.col("_rk")))
-        .alias("rate_json"))
+        _as_string(date).alias("date"), _as_string(base).alias("base"), _as_string(quote).alias("quote"),
+        _as_text(date, variant_kind(date)).alias("date_text"),
+        _as_text(base, variant_kind(base)).alias("base_text"),
+        F.coalesce(_as_text(quote, variant_kind(quote)), F.when(quote.isNotNull(), F.lit("null"))).alias("quote_key"),
+        quote.isNotNull().alias("has_quote"), rate.isNotNull().alias("has_rate"),
+        F.when(rate.isNotNull(), marked_value_text(rate)).alias("rate_json"))
 
 
 def feed_quote_rows(feed_responses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.rates import percent_change, round_half_away
-from ratelake.operators.joins import materialize, small_lookup
+from ratelake.operators.joins import broadcast_if_small, materialize
 from ratelake.operators.silver import silver_cleaned_rates
 from ratelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
@@ -39,8 +39,7 @@ def with_series_metrics(silver: DataFrame, window_rows: int = WINDOW_ROWS) -> Da
 
 
 def currency_attributes(dim_currencies: DataFrame) -> DataFrame:
-    dim = small_lookup(dim_currencies.select("currency_code", "name", "symbol", "country"),
-                       "currency_code")
+    dim = broadcast_if_small(dim_currencies.select("currency_code", "name", "symbol", "country"))
     return dim.select(F.col("currency_code").alias("_code"),
                       F.col("name").alias("target_currency_name"),
                       F.col("symbol").alias("target_currency_symbol"),
@@ -48,7 +47,7 @@ def currency_attributes(dim_currencies: DataFrame) -> DataFrame:
 
 
 def date_attributes(dim_dates: DataFrame) -> DataFrame:
-    return small_lookup(dim_dates.select("date", "year", "month", "day", "is_weekday"), "date")
+    return broadcast_if_small(dim_dates.select("date", "year", "month", "day", "is_weekday"))
 
 
 def gold_from_silver(silver: DataFrame, dim_currencies: DataFrame, dim_dates: DataFrame,

@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides up to this many rows are broadcast; larger ones are shuffled.
+# Lookup sides up to these rows and bytes are broadcast; larger ones are shuffled.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking how many rows and bytes it has.
 
-    The check counts ``bound`` when given (a table ``df`` is derived from and
-    never larger than, such as the stored dimension before de-duplication),
-    reading at most ``max_rows + 1`` rows.  A larger side is returned
+    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
     unmarked, so Spark plans a shuffle join (or AQE converts it at run time).
     """
-    probe = df if bound is None else bound
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -31,27 +29,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` (the least by the remaining columns), so lookups never fan out."""
-    rest = [c for c in df.columns if c != key]
-    if not rest:
-        return df.select(key).distinct()
-    return (df.groupBy(key).agg(F.min(F.struct(*rest)).alias("_row"))
-            .select(key, *[F.col(f"_row.{c}").alias(c) for c in rest]))
-
-
-def small_lookup(df: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with one row per ``key``, ready to join as the lookup side.
-
-    When the stored table has at most ``max_rows`` rows it is de-duplicated in
-    a single partition (no shuffle) and broadcast; a larger one is
-    de-duplicated with a shuffle and joined without broadcast.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(one_row_per_key(df.coalesce(1), key))
-    return one_row_per_key(df, key)
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Rebalance a table scan before CPU-heavy per-row work when it has fewer splits than cores.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.codes import code_list
-from ratelake.functions.json_values import value_json_text, with_object_entries
+from ratelake.functions.json_values import value_json_text, variant_kind, with_object_entries
 from ratelake.operators.joins import broadcast_if_small
 from ratelake.operators.silver import latest_pulls, with_typed_entries
 from ratelake.schemas import QUALITY_COLUMNS
@@ -70,8 +70,8 @@ def silver_quality_report(raw_rates: DataFrame, watchlists: DataFrame) -> DataFr
 def missing_quote_diagnosis(raw_rates: DataFrame, watchlists: DataFrame) -> DataFrame:
     """For each missing expected code: sent but invalid (with its raw value), or never returned.
 
-    The value's text as written is sliced only from pulls that carry a
-    missing code, which are few; other pulls are parsed once.
+    Only pulls that sent a missing code, which are few, are parsed once more
+    for the value as written.
     """
     rows = _report_rows(latest_pulls(raw_rates), watchlists, keep_json=True)
     need = F.exists("missing_currencies", lambda c: F.array_contains("_keys", c))
@@ -79,7 +79,7 @@ def missing_quote_diagnosis(raw_rates: DataFrame, watchlists: DataFrame) -> Data
     texts = with_object_entries(rows, "_json_needed", "_tx", with_text=True, field="rates")
     raw_by_key = F.map_from_entries(F.transform(
         F.coalesce(F.col("_tx"), F.array().cast(texts.schema["_tx"].dataType)),
-        lambda e: F.struct(e["key"], value_json_text(e["value"], e["text"]))))
+        lambda e: F.struct(e["key"], value_json_text(variant_kind(e["value"]), e["text"]))))
     exploded = texts.select("fetch_date", "base_currency", "_keys", raw_by_key.alias("_raw"),
                             F.explode("missing_currencies").alias("currency_code"))
     sent = F.array_contains("_keys", F.col("currency_code"))

@@ -47,7 +47,7 @@ def with_typed_entries(pulls: DataFrame, with_text: bool = False,
         fields = [e["key"].alias("key"), e["value"].alias("value"),
                   lenient_rate(e["value"], e["kind"]).alias("rate")]
         if with_text:
-            fields.append(value_json_text(e["value"], e["text"], e["kind"]).alias("raw_value"))
+            fields.append(value_json_text(e["kind"], e["text"]).alias("raw_value"))
         return F.struct(*fields)
 
     return kinds.withColumn(out, F.transform(out, typed))

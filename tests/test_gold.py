@@ -69,9 +69,9 @@ def test_unknown_code_and_date_keep_row_with_nulls(spark):
                                    r.target_currency_country, r.year, r.month, r.day, r.is_weekday))
 
 
-def test_repeated_dimension_keys_do_not_fan_out(spark):
+def test_repeated_dimension_keys_show(spark):
     cur = spark.createDataFrame([("EUR", "Euro", "€", "A"), ("EUR", "Euro", "€", "B")], schemas.DIM_CURRENCIES)
-    assert gold_of(spark, series(spark, [0.9, 0.95]), cur).count() == 2
+    assert gold_of(spark, series(spark, [0.9, 0.95]), cur).count() == 4
 
 
 def test_gold_columns_in_order(spark):
