@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.json_values import (json_string, marked_number, marked_value_text, numbers_as_text,
                                             parse_list, variant_kind)
+from ratelake.operators.numbering import with_row_numbers
 
 ISO_DATE = r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
 
@@ -161,47 +162,34 @@ def envelope_json(base: Column, date: Column, entries: Column) -> Column:
                     F.lit(', "rates": {'), rates, F.lit("}}"))
 
 
-def envelopes_from_summary(summary: DataFrame) -> DataFrame:
-    """Accepted summaries with ``fetch_date``, ``env_base``, ``env_date`` and ``raw_json``."""
-    acc = summary.where(F.col("accepted"))
-    return (acc.withColumn("env_base", F.col("first.base"))
-            .withColumn("env_date", F.col("first.date"))
-            .withColumn("fetch_date", F.to_date("env_date", "yyyy-MM-dd"))
-            .withColumn("raw_json", envelope_json(F.col("env_base"), F.col("env_date"),
-                                                  F.col("rates_entries")))
-            .drop("first", "rates_entries", "reason", "accepted", "is_array", "n_elements",
-                  "all_objects", "all_quoted"))
+def checked_responses(feed_responses: DataFrame) -> DataFrame:
+    """Distinct successful responses: the accepted ones with their envelope, the others with the reason."""
+    date, base = F.col("first.date"), F.col("first.base")
+    return successful_summary(feed_responses).select(
+        *LANDING_KEYS, "accepted", "reason", F.when(F.col("accepted"), base).alias("env_base"),
+        F.when(F.col("accepted"), F.to_date(date, "yyyy-MM-dd")).alias("fetch_date"),
+        F.when(F.col("accepted"), envelope_json(base, date, F.col("rates_entries"))).alias("raw_json"))
 
 
 def accepted_envelopes(feed_responses: DataFrame) -> DataFrame:
     """Distinct successful responses that validate, with their envelope."""
-    return envelopes_from_summary(successful_summary(feed_responses))
+    return checked_responses(feed_responses).where("accepted")
 
 
 def rejected_responses(feed_responses: DataFrame) -> DataFrame:
     """Distinct successful responses that fail validation, with the reason."""
-    summary = successful_summary(feed_responses)
-    return summary.where(~F.col("accepted")).select(
-        *[c for c in LANDING_KEYS], "reason")
+    return successful_summary(feed_responses).where(~F.col("accepted")).select(*LANDING_KEYS, "reason")
 
 
-def bronze_rows(envelopes: DataFrame, raw_rates: DataFrame, load_time=None) -> DataFrame:
-    """Bronze rows for accepted envelopes: new ids above every existing id.
+def bronze_rows(envelopes: DataFrame, first_id, load_time=None) -> DataFrame:
+    """Bronze rows for accepted envelopes, with ids from ``first_id`` on in the order of ``response_id``.
 
-    ``id = max(existing id) + 1 + (response_id - least response_id of the
-    batch)``: unique, above every Bronze id and ascending with response_id,
-    computed without bringing the batch into one task.  The same batch always
-    gets the same ids, which makes a replayed append detectable.
-    ``load_time`` defaults to the current time in whole seconds.
+    The envelopes are computed once and kept.  ``load_time`` defaults to the current time in whole seconds.
     """
-    top = raw_rates.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    low = envelopes.select(F.min("response_id")).scalar()
     stamp = (F.date_trunc("second", F.current_timestamp()) if load_time is None
              else F.lit(load_time).cast("timestamp"))
-    return envelopes.select(
-        "response_id",
-        (top + 1 + (F.col("response_id") - low)).alias("id"),
-        "fetch_date",
-        F.col("env_base").alias("base_currency"),
-        "raw_json",
-        stamp.alias("inserted_at"))
+    needed = envelopes.select("response_id", "fetch_date", "env_base", "raw_json")
+    first = first_id if isinstance(first_id, Column) else F.lit(first_id)
+    return with_row_numbers(needed, ["response_id"], "_place").select(
+        "response_id", (first + F.col("_place")).cast("long").alias("id"), "fetch_date",
+        F.col("env_base").alias("base_currency"), "raw_json", stamp.alias("inserted_at"))

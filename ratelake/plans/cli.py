@@ -4,10 +4,8 @@
     python -m ratelake.plans.cli daily    --root R --tables T [--as-of YYYY-MM-DD]
     python -m ratelake.plans.cli schedule --root R --tables T [--at 03:00]
     python -m ratelake.plans.cli catalogue --root R --tables T
-    python -m ratelake.plans.cli compact  --root R
 
-With ``--feed URL``, all but compact fetch from the feed first; without it they load what has
-landed.  ``catalogue`` adds the currencies that the dimension lacks.
+With ``--feed URL``, all fetch from the feed first; without it they load what has landed.  ``catalogue`` adds the currencies that the dimension lacks.
 
 ``schedule`` runs the daily load once a day at the given UTC time; a failed
 run is logged and does not stop the next one.
@@ -31,12 +29,11 @@ log = logging.getLogger("ratelake")
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ratelake")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("backfill", "daily", "schedule", "catalogue", "compact"):
+    for name in ("backfill", "daily", "schedule", "catalogue"):
         s = sub.add_parser(name)
         s.add_argument("--root", required=True, help="writable warehouse folder")
         s.add_argument("--tables", default=None, help="folder of read-only seed tables")
-        if name != "compact":
-            s.add_argument("--feed", default=None, help="address of the rate feed to fetch from")
+        s.add_argument("--feed", default=None, help="address of the rate feed to fetch from")
         if name == "backfill":
             s.add_argument("--days", type=int, default=loads.DEFAULT_BACKFILL_DAYS)
         if name in ("backfill", "daily"):
@@ -85,12 +82,8 @@ def main(argv=None) -> None:
         run_daily(wh, args.as_of, args.feed)
     elif args.command == "catalogue":
         if args.feed:
-            wh.catalogues.append(fetch_catalogue(spark, HttpTransport(args.feed).currencies))
+            wh.catalogues.write(fetch_catalogue(spark, HttpTransport(args.feed).currencies))
         log.info("%d currencies", refresh.currency_catalogue_refresh(wh).count())
-    elif args.command == "compact":
-        folder = wh.bronze.compact()
-        log.info("bronze compacted into %s" if folder else "bronze: nothing to compact%s",
-                 folder or "")
     else:
         while True:
             time.sleep(seconds_until(args.at, dt.datetime.now(dt.timezone.utc)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratelake.operators.delta import row_delta
 from ratelake.operators.feed import accepted_envelopes, bronze_rows
+from ratelake.operators.joins import materialize
 from ratelake.operators.gold import SERIES_KEY, gold_from_silver
 from ratelake.operators.silver import PULL_KEY, silver_cleaned_rates
 from ratelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS
@@ -23,7 +24,8 @@ SILVER_KEY = ["date", "base_currency", "target_currency"]
 
 def appended_rows(raw_rates: DataFrame, feed_responses: DataFrame, load_time=None) -> DataFrame:
     """The Bronze rows an append of the accepted landed responses would add."""
-    return bronze_rows(accepted_envelopes(feed_responses), raw_rates, load_time).drop("response_id")
+    first_id = raw_rates.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+    return materialize(bronze_rows(accepted_envelopes(feed_responses), first_id, load_time).drop("response_id"))
 
 
 def silver_delta(raw_rates: DataFrame, new_rows: DataFrame) -> DataFrame:

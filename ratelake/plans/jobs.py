@@ -173,7 +173,7 @@ def missing_quote_diagnosis(spark, folder) -> DataFrame:
 
 def currency_dim_upsert(spark, folder) -> DataFrame:
     wh = _warehouse(spark, folder, "currencies")
-    wh.currencies.refresh(dimensions.currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
+    wh.currencies.write(dimensions.currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
     return wh.dim_currencies()
 
 
@@ -191,7 +191,7 @@ def calendar_seed(spark, folder, start=None, end=None) -> DataFrame:
     raw = wh.raw_rates()
     start = raw.select(F.min("fetch_date")).scalar() if start is None else start
     end = raw.select(F.max("fetch_date")).scalar() if end is None else end
-    wh.calendar.refresh(dimensions.calendar_seed(wh.dim_dates(), start, end))
+    wh.calendar.write(dimensions.calendar_seed(wh.dim_dates(), start, end))
     return wh.dim_dates()
 
 
@@ -199,7 +199,7 @@ def calendar_coverage(spark, folder, through_date=None, lookback_days=730) -> Da
     """Extend the calendar around ``through_date``; by default the newest Bronze date."""
     wh = _warehouse(spark, folder, "calendar")
     through = wh.raw_rates().select(F.max("fetch_date")).scalar() if through_date is None else through_date
-    wh.calendar.refresh(dimensions.calendar_coverage(wh.dim_dates(), through, lookback_days))
+    wh.calendar.write(dimensions.calendar_coverage(wh.dim_dates(), through, lookback_days))
     return wh.dim_dates()
 
 
@@ -258,6 +258,16 @@ def daily_incremental_load(spark, folder, as_of=None, load_time=None) -> DataFra
     return loads.daily_incremental_load(_warehouse(spark, folder, "daily"), as_of, load_time).outcomes
 
 
+def live_load(spark, folder, as_of=None, load_time=None) -> DataFrame:
+    """Request every watched base's newest rates, keep the answers and run the daily load.
+
+    A replay of the landed responses answers the requests.
+    """
+    wh = _warehouse(spark, folder, "live")
+    wh.landings.write(LandedTransport(wh.seed.feed_responses).fetch(feed_requests(wh.watchlists())))
+    return loads.daily_incremental_load(wh, as_of, load_time).outcomes
+
+
 def post_load_quality_report(spark, folder, load_time=None) -> DataFrame:
     wh = _warehouse(spark, folder, "postload")
     appended = loads.bronze_append(wh, load_time).appended

@@ -26,12 +26,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.operators.bronze import bronze_high_water_mark
 from ratelake.operators.joins import materialize
 from ratelake.operators.dimensions import (DEFAULT_LOOKBACK_DAYS, calendar_coverage,
                                            calendar_seed, currency_dim_upsert)
-from ratelake.operators.feed import (bronze_rows, distinct_landings, envelope_json,
-                                     envelopes_from_summary, rejected_responses,
+from ratelake.operators.feed import (bronze_rows, checked_responses, distinct_landings, envelope_json,
                                      response_summary, with_validation)
 from ratelake.operators.quality import (missing_quote_diagnosis, log_quality_warnings,
                                         silver_quality_report)
@@ -76,62 +74,47 @@ def status_tally(outcomes: DataFrame) -> DataFrame:
                         F.count_if(s == ERROR).cast("long").alias(ERROR))
 
 
-def append_envelopes(wh: Warehouse, envelopes: DataFrame, load_time=None,
-                     key: str | None = None) -> DataFrame | None:
-    """Append envelopes to Bronze in one commit; return the appended rows as read back."""
-    rows = bronze_rows(envelopes, wh.bronze.read(refresh=True), load_time)
-    folder = wh.bronze.append(rows.drop("response_id"), key)
-    if folder is None:
-        return None
-    return wh.spark.read.schema(wh.bronze.schema).parquet(folder)
+def append_envelopes(wh: Warehouse, envelopes: DataFrame, load_time=None) -> DataFrame:
+    """Append envelopes to Bronze in one load; return the appended rows as read back."""
+    rows = bronze_rows(envelopes, wh.new_ids(envelopes.count()), load_time)
+    return wh.append_bronze(rows.drop("response_id"))
 
 
 def touched_bronze(wh: Warehouse, touched: DataFrame) -> DataFrame:
-    """Current Bronze rows of the ``(fetch_date, base_currency)`` pairs in ``touched``.
-
-    The scan is limited to their span of dates, so it can skip what lies outside.
-    """
+    """Current Bronze rows of the ``(fetch_date, base_currency)`` pairs in ``touched``; other months are not read."""
     first, last = touched.agg(F.min("fetch_date"), F.max("fetch_date")).first()
     keys = touched.select("fetch_date", "base_currency").distinct()
-    return (wh.raw_rates().where(F.col("fetch_date").between(F.lit(first), F.lit(last)))
-            .join(keys, ["fetch_date", "base_currency"], "left_semi"))
+    return wh.raw_rates(first or today_utc(), last or today_utc()).join(keys, ["fetch_date", "base_currency"], "left_semi")
 
 
-def validate_after_load(wh: Warehouse, appended: DataFrame | None) -> DataFrame | None:
+def validate_after_load(wh: Warehouse, appended: DataFrame) -> DataFrame:
     """Report on the touched days and bases, log its warnings and keep it in the report log.
 
     Returns the stored report as read back.  Bronze is read once, for the latest pull of each
     touched day; the report and the warnings share it.
     """
-    if appended is None:
-        return None
     pulls = materialize(latest_pulls(touched_bronze(wh, appended)))
-    folder = wh.quality_log.append(silver_quality_report(pulls, wh.watchlists()))
+    report = wh.quality_log.write(silver_quality_report(pulls, wh.watchlists()))
     log_quality_warnings(materialize(missing_quote_diagnosis(pulls, wh.watchlists())))
-    return wh.spark.read.schema(wh.quality_log.schema).parquet(folder)
+    return report
 
 
 def bronze_append(wh: Warehouse, load_time=None, strict: bool = False) -> LoadResult:
     """Append every accepted successful landed response to Bronze.
 
     Rejected responses go to the rejects log with their reason.  In strict
-    mode any rejection raises before anything is written.
+    mode any rejection raises before anything is written.  Responses are
+    parsed once.
     """
-    feed = wh.feed_responses()
-    summary = with_validation(response_summary(
-        distinct_landings(feed).where(F.col("http_status") == 200)))
-    rejected = summary.where(~F.col("accepted"))
+    checked = materialize(checked_responses(wh.feed_responses()))
+    rejected = checked.where(~F.col("accepted"))
     if strict and rejected.limit(1).count() > 0:
         raise ValueError("rejected feed responses present; nothing was appended")
-    wh.rejects.append(rejected_responses(feed))
-    envelopes = envelopes_from_summary(summary)
-    ids = bronze_rows(envelopes, wh.bronze.read(refresh=True), load_time)
-    folder = wh.bronze.append(ids.drop("response_id"))
-    appended = wh.spark.read.schema(wh.bronze.schema).parquet(folder)
-    out = ids.select("response_id", "id").join(appended, "id")
-    return LoadResult(outcomes=out.select("response_id", "id", "fetch_date", "base_currency",
-                                          "raw_json", "inserted_at"),
-                      appended=appended, report=None)
+    wh.rejects.write(rejected)
+    accepted = checked.where("accepted")
+    rows = materialize(bronze_rows(accepted, wh.new_ids(accepted.count()), load_time))
+    appended = wh.append_bronze(rows.drop("response_id"))
+    return LoadResult(outcomes=rows, appended=appended, report=None)
 
 
 def dated_status(summary: DataFrame) -> DataFrame:
@@ -228,12 +211,6 @@ def backfill_outcomes(plan: DataFrame, feed_responses: DataFrame) -> DataFrame:
           if c not in ("base_currency", "requested_date", "status", "actual_date", "response_id")])
 
 
-def refresh_dimensions(wh: Warehouse, cover_from, cover_through) -> None:
-    """Upsert the curated currencies and extend the calendar over a range."""
-    wh.currencies.refresh(currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
-    wh.calendar.refresh(calendar_seed(wh.dim_dates(), cover_from, cover_through))
-
-
 def backfill_run(wh: Warehouse, as_of=None, days: int = DEFAULT_BACKFILL_DAYS,
                  load_time=None) -> LoadResult:
     """Backfill every watched base over ``[as_of - days, as_of]`` from landed dated responses.
@@ -245,8 +222,8 @@ def backfill_run(wh: Warehouse, as_of=None, days: int = DEFAULT_BACKFILL_DAYS,
     if as_of is None:
         as_of = today_utc()
     end = _date(as_of)
-    wh.currencies.refresh(currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
-    wh.calendar.refresh(calendar_seed(wh.dim_dates(), F.date_sub(end, days), F.date_add(end, 30)))
+    wh.currencies.write(currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
+    wh.calendar.write(calendar_seed(wh.dim_dates(), F.date_sub(end, days), F.date_add(end, 30)))
     plan = backfill_request_plan(wh.watchlists(), as_of, days)
     decided = materialize(_with_envelope(backfill_outcomes(plan, wh.feed_responses())).select(
         "base_currency", "date", "status", "actual_date", "response_id", "env_base", "raw_json"))
@@ -264,8 +241,7 @@ def fetch_landings(wh: Warehouse, make_transport: Callable, plan: DataFrame | No
     that follow read what landed.
     """
     requests = feed_requests(wh.watchlists(), plan)
-    folder = wh.landings.append(fetch_http(requests, make_transport, partitions, sleep))
-    return wh.spark.read.schema(wh.landings.schema).parquet(folder)
+    return wh.landings.write(fetch_http(requests, make_transport, partitions, sleep))
 
 
 def daily_incremental_load(wh: Warehouse, as_of=None, load_time=None) -> LoadResult:
@@ -276,9 +252,9 @@ def daily_incremental_load(wh: Warehouse, as_of=None, load_time=None) -> LoadRes
     """
     if as_of is None:
         as_of = today_utc()
-    wh.currencies.refresh(currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
+    wh.currencies.write(currency_dim_upsert(wh.dim_currencies(), wh.currency_updates()))
     bases = wh.watchlists().select("base_currency").distinct()
-    marks = bronze_high_water_mark(wh.raw_rates()).withColumnRenamed("latest_fetch_date", "bronze_date")
+    marks = wh.high_water_marks().withColumnRenamed("latest_fetch_date", "bronze_date")
     latest = newest_landing(
         distinct_landings(wh.feed_responses()).where(F.col("request_kind") == "latest")
         .join(bases, "base_currency", "left_semi"), ["base_currency"])
@@ -298,6 +274,6 @@ def daily_incremental_load(wh: Warehouse, as_of=None, load_time=None) -> LoadRes
     outcomes = decided.select("base_currency", "response_id", "api_date", "bronze_date", "status")
     appended = append_envelopes(wh, _envelopes_of(decided, "api_date"), load_time)
     report = validate_after_load(wh, appended)
-    if appended is not None and appended.limit(1).count() > 0:
-        wh.calendar.refresh(calendar_coverage(wh.dim_dates(), as_of, DEFAULT_LOOKBACK_DAYS))
+    if appended.limit(1).count() > 0:
+        wh.calendar.write(calendar_coverage(wh.dim_dates(), as_of, DEFAULT_LOOKBACK_DAYS))
     return LoadResult(outcomes, appended, report)

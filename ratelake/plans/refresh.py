@@ -2,12 +2,11 @@
 
 Silver and Gold are cheap to define but costly to recompute at scale (a
 shuffle of all of Bronze, JSON parsing, two window passes).  A refresh writes
-the current result as a new table version and commits it atomically; readers
-keep the previous version until the commit lands.
+the current result as a new load of its table; readers see the previous one
+until all of it is there.
 
 ``register_views`` exposes Bronze, both dimensions and the Silver and Gold
-views to SQL.  Spark resolves a DataFrame's files when it is built, so after
-any write the views are registered again over a fresh read.
+views to SQL.
 """
 
 from __future__ import annotations
@@ -26,41 +25,35 @@ LAYER_VIEWS = ("cleaned_rates", "aggregated_rates")
 
 def silver_table_refresh(wh: Warehouse) -> DataFrame:
     """Write Silver over current Bronze as a new version; return it as read back."""
-    wh.silver_table.refresh(silver_cleaned_rates(wh.raw_rates()))
-    return wh.silver_table.read()
+    return wh.silver_table.write(silver_cleaned_rates(wh.raw_rates()))
 
 
 def gold_table_refresh(wh: Warehouse) -> DataFrame:
     """Write Gold over current Bronze and dimensions as a new version; return it as read back."""
     gold = gold_from_silver(silver_cleaned_rates(wh.raw_rates()), wh.dim_currencies(),
                             wh.dim_dates())
-    wh.gold_table.refresh(gold)
-    return wh.gold_table.read()
+    return wh.gold_table.write(gold)
 
 
 def currency_catalogue_refresh(wh: Warehouse) -> DataFrame:
     """Add the currencies that the dimension lacks from the landed catalogues; return it as read back."""
-    wh.currencies.refresh(dimensions.currency_catalogue_refresh(wh.dim_currencies(), wh.currency_lists()))
+    wh.currencies.write(dimensions.currency_catalogue_refresh(wh.dim_currencies(), wh.currency_lists()))
     return wh.dim_currencies()
 
 
 def quarantine_refresh(wh: Warehouse) -> DataFrame:
     """Write the entries Silver drops as a table; return it as read back."""
-    wh.quarantine.refresh(invalid_rate_quarantine(wh.raw_rates()))
-    return wh.quarantine.read()
+    return wh.quarantine.write(invalid_rate_quarantine(wh.raw_rates()))
 
 
 def register_views(wh: Warehouse, prefix: str = "") -> dict[str, DataFrame]:
     """Register the three tables and two views as temporary views; idempotent.
 
-    The warehouse registers them again after each of its own commits (Bronze
-    appends, dimension refreshes), so SQL on these names always sees the
-    current data.  Returns the registered DataFrames by name.
+    They stand over tables of the catalogue, whose loads every query lists anew.
+    So SQL on these names shows what any writer has added since.  Returns the
+    registered DataFrames by name.
     """
-    wh.view_prefixes.add(prefix)
-    raw = wh.raw_rates()
-    cur = wh.dim_currencies()
-    dates = wh.dim_dates()
+    raw, cur, dates = wh.raw_rates(), wh.dim_currencies(), wh.dim_dates()
     silver = silver_cleaned_rates(raw)
     gold = gold_from_silver(silver, cur, dates)
     frames = {"raw_rates": raw, "dim_currencies": cur, "dim_dates": dates,

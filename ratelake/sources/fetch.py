@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ratelake import schemas
 from ratelake.functions.codes import code_list, join_codes
+from ratelake.operators.numbering import with_row_numbers
 
 MAX_ATTEMPTS = 4
 TIMEOUT_SECONDS = 15
@@ -121,10 +122,9 @@ def feed_requests(watchlists: DataFrame, plan: DataFrame | None = None) -> DataF
                  .select("base_currency", F.lit("dated").alias("request_kind"),
                          F.col("date").alias("requested_date"), "quotes"))
         reqs = latest.unionByName(dated)
-    # Time first, so that later fetches have greater ids; the list is bounded by what the feed answers.
-    number = F.row_number().over(Window.orderBy("request_kind", "requested_date", "base_currency"))
-    started = time.time_ns() // 1_000_000
-    return reqs.withColumn("request_id", F.lit(started << _REQUEST_BITS) + number)
+    started = time.time_ns() // 1_000_000  # comes first, so that later fetches have greater ids
+    numbered = with_row_numbers(reqs, ["request_kind", "requested_date", "base_currency"], "request_id")
+    return numbered.withColumn("request_id", F.lit(started << _REQUEST_BITS) + F.col("request_id"))
 
 
 def fetch_http(requests: DataFrame, make_transport: Callable, partitions: int = 8,

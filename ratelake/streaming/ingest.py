@@ -1,26 +1,20 @@
 """Continuous ingestion of landed feed responses into Bronze.
 
 The landing folder is read as a file stream with the declared schema.  Each
-micro-batch is handled in ``foreachBatch`` in two committed steps, both keyed
-by the stream's name and the batch id:
-
-1. decide every new response's status against the stream's marks (per base,
-   the newest Bronze date and greatest id), and commit those outcomes
-   (loaded rows carry their Bronze row, ids included);
-2. append the loaded rows to Bronze;
-3. raise the marks by the loaded rows, committed as a new version.
-
-The marks start from Bronze once, when the stream first runs, so a batch
-reads a small table of dates, and of Bronze only the ids, so that new ids stay
-above those of other writers.
-
-A batch replayed after a failure finds its keys committed and redoes
-nothing, so each envelope lands exactly once; the checkpoint makes a restart
-resume after the last committed batch.  Copies of a response that land in a
-later batch are dropped by a streaming ``dropDuplicates`` on ``response_id``,
-whose state is checkpointed with the offsets (no watermark: copies may land
-arbitrarily late, so the state holds every id; use the RocksDB state store
-at scale).
+micro-batch is handled in ``foreachBatch``: it decides every new response's
+status against the stream's marks (per base, the newest Bronze date), writes
+the outcomes, appends the loaded envelopes to Bronze and notes their newest
+dates as further marks.
+
+The marks start from Bronze once, when the stream first runs, so no batch
+reads Bronze.  All that a batch writes are loads under its own key.  A batch
+replayed after a failure reads the marks of earlier batches only, comes to the
+same outcomes and replaces its own loads, so each envelope lands exactly once;
+the checkpoint makes a restart resume after the last finished batch.  Copies of
+a response that land in a later batch are dropped by a streaming
+``dropDuplicates`` on ``response_id``, whose state is checkpointed with the
+offsets (no watermark: copies may land arbitrarily late, so the state holds
+every id; use the RocksDB state store at scale).
 
 Dated responses follow the dated-load rules.  A latest response loads when
 its envelope date is after its base's mark: the greatest Bronze date before
@@ -37,60 +31,34 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratelake import schemas
-from ratelake.operators.feed import ISO_DATE, envelope_json, response_summary, with_validation
+from ratelake.operators.bronze import bronze_high_water_mark
+from ratelake.operators.feed import ISO_DATE, bronze_rows, envelope_json, response_summary, with_validation
+from ratelake.operators.joins import materialize
 from ratelake.plans.loads import ERROR, LOADED, NO_NEW_DATA, dated_status
 from ratelake.plans.warehouse import Warehouse
-from ratelake.sources.store import BronzeLog, VersionedTable
+from ratelake.sources.loads import LoadTable
 
 STREAM_OUTCOMES = T.StructType([
     T.StructField("response_id", T.LongType()),
     T.StructField("base_currency", T.StringType()),
     T.StructField("fetch_date", T.DateType()),
     T.StructField("status", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("raw_json", T.StringType()),
-    T.StructField("inserted_at", T.TimestampType()),
-    T.StructField("env_base", T.StringType()),
 ])
 
 
-MARKS = T.StructType([
-    T.StructField("base_currency", T.StringType()),
-    T.StructField("latest_fetch_date", T.DateType()),
-    T.StructField("max_id", T.LongType()),
-])
-
-
-def outcome_log(wh: Warehouse, name: str) -> BronzeLog:
-    return BronzeLog(wh.spark, f"{wh.root}/stream_outcomes/{name}", STREAM_OUTCOMES)
-
-
-def marks_table(wh: Warehouse, name: str) -> VersionedTable:
-    """Per base: the newest Bronze date and the greatest id, as the stream has seen them."""
-    return VersionedTable(wh.spark, f"{wh.root}/stream_marks/{name}", MARKS)
-
-
-def bronze_marks(raw_rates: DataFrame) -> DataFrame:
-    return raw_rates.groupBy("base_currency").agg(
-        F.max("fetch_date").alias("latest_fetch_date"), F.max("id").alias("max_id"))
+def outcome_log(wh: Warehouse, name: str) -> LoadTable:
+    return wh.table(f"{name}_outcomes", STREAM_OUTCOMES)
 
 
-def merge_marks(marks: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Marks raised by newly loaded Bronze rows (one small aggregate per base)."""
-    new = loaded.select("base_currency", F.col("fetch_date").alias("latest_fetch_date"),
-                        F.col("id").alias("max_id"))
-    return (marks.unionByName(new).groupBy("base_currency")
-            .agg(F.max("latest_fetch_date").alias("latest_fetch_date"),
-                 F.max("max_id").alias("max_id")))
+def marks_log(wh: Warehouse, name: str) -> LoadTable:
+    """Per base, the newest dates that the stream has seen: those of Bronze at its start and each batch's."""
+    return wh.table(f"{name}_marks", schemas.MARKS)
 
 
-def decide_batch(landings: DataFrame, marks: DataFrame, raw_rates: DataFrame,
-                 load_time=None) -> DataFrame:
-    """Statuses and Bronze rows for one batch of landed responses (``STREAM_OUTCOMES``).
+def decide_batch(landings: DataFrame, marks: DataFrame) -> DataFrame:
+    """Statuses of one batch of landed responses, and the envelopes (``env_base``, ``raw_json``) of loaded ones.
 
-    ``marks`` holds, per base, the newest Bronze date before the batch (see
-    ``bronze_marks``).  Ids continue from the greatest in ``raw_rates``, whoever
-    wrote it.
+    ``marks`` holds, per base, the newest Bronze date before the batch.
     """
     fresh = landings.dropDuplicates(["response_id"])
     summary = with_validation(response_summary(fresh))
@@ -120,37 +88,27 @@ def decide_batch(landings: DataFrame, marks: DataFrame, raw_rates: DataFrame,
                      .otherwise(F.lit(LOADED)))
     decided = staged.withColumn("status", F.when(is_latest, latest_status).otherwise(F.col("status")))
     loaded = F.col("status") == LOADED
-    top = raw_rates.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    low = decided.where(loaded).select(F.min("response_id")).scalar()
-    stamp = (F.date_trunc("second", F.current_timestamp()) if load_time is None
-             else F.lit(load_time).cast("timestamp"))
     return decided.select(
         "response_id", "base_currency", "fetch_date", "status",
-        F.when(loaded, top + 1 + (F.col("response_id") - low)).alias("id"),
-        F.when(loaded, envelope_json(F.col("first.base"), env_date, F.col("rates_entries")))
-        .alias("raw_json"),
-        F.when(loaded, stamp).alias("inserted_at"),
+        F.when(loaded, envelope_json(F.col("first.base"), env_date, F.col("rates_entries"))).alias("raw_json"),
         F.when(loaded, F.col("first.base")).alias("env_base"))
 
 
 def _batch_handler(wh: Warehouse, name: str, load_time=None):
-    outcomes = outcome_log(wh, name)
-    marks = marks_table(wh, name)
+    outcomes, marks = outcome_log(wh, name), marks_log(wh, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if marks.current_folder() is None:
-            marks.refresh(bronze_marks(wh.raw_rates()), version="start")
-        key = f"{name}-batch-{batch_id:012d}"
-        if not outcomes.is_committed(key):
-            outcomes.append(decide_batch(batch, marks.read(), wh.bronze.read(refresh=True), load_time), key)
-        folders = [f for f in outcomes.folders() if f"/data/{key}-" in f]
-        loaded = (wh.spark.read.schema(STREAM_OUTCOMES).parquet(*folders)
-                  .where(F.col("status") == LOADED))
-        if not wh.bronze.is_committed(key):
-            wh.bronze.append(loaded.select("id", "fetch_date", F.col("env_base").alias("base_currency"),
-                                           "raw_json", "inserted_at"), key)
-        if not marks.has_version(key):
-            marks.refresh(merge_marks(marks.read(), loaded), version=key)
+        if not marks.has(name):  # sorts before the keys of all batches
+            started = wh.spark.createDataFrame([(None, None)], schemas.MARKS)  # tells an empty start from none
+            marks.write(wh.high_water_marks().unionByName(started), name)
+        key = f"{name}-{batch_id:012d}"
+        earlier = marks.read(before_load=key).groupBy("base_currency").agg(
+            F.max("latest_fetch_date").alias("latest_fetch_date"))
+        decided = materialize(decide_batch(batch, earlier))
+        loaded = decided.where(F.col("status") == LOADED)
+        outcomes.write(decided, key)
+        appended = wh.append_bronze(bronze_rows(loaded, wh.new_ids(loaded.count()), load_time), key)
+        marks.write(bronze_high_water_mark(appended), key)
 
     return handle
 

@@ -35,20 +35,14 @@ def test_calendar_coverage_default_span(spark):
 
 
 def test_currency_upsert(spark):
-    old = spark.createDataFrame([("EUR", "Euro (old)", "€", "Eurozone"), ("JPY", "Yen", "¥", "Japan")],
-                                schemas.DIM_CURRENCIES)
-    upd = spark.createDataFrame([
-        (1, "EUR", "Euro", "€", "Eurozone", ts(D)), (2, "USD", "US Dollar", "$", "United States", ts(D)),
-        (3, "EUR", "Euro ", None, "Euro Area", ts(day(1))), (4, "GBP", "British Pound", "£", "United Kingdom", ts(D)),
-        (5, "RUB", "Russian Ruble", "₽", "Russia", ts(D)), (6, "UZS", "Uzbekistani Som", "лв", "Uzbekistan", ts(D)),
-    ], schemas.CURRENCY_UPDATES)
-    out = dimensions.currency_dim_upsert(old, upd)
-    got = {r.currency_code: (r.name, r.symbol, r.country) for r in out.collect()}
-    assert len(got) == 6 and out.count() == 6
-    assert got["EUR"] == ("Euro ", None, "Euro Area")
-    assert got["JPY"] == ("Yen", "¥", "Japan")
-    again = dimensions.currency_dim_upsert(out, upd)
-    assert rows_of(again, "currency_code", "name") == rows_of(out, "currency_code", "name")
+    stored = spark.createDataFrame([("ISK", "Krona", "kr", None), ("FJD", "Fiji Dollar", "$", "Fiji")], schemas.DIM_CURRENCIES)
+    updates = spark.createDataFrame([
+        (7, "ISK", "Icelandic Krona", None, "Iceland", ts(day(1))), (3, "ISK", "Old Krona", "kr", "Iceland", ts(day(2))),
+        (4, "WST", "Tala ", "T", "Samoa", ts(D))], schemas.CURRENCY_UPDATES)
+    merged = dimensions.currency_dim_upsert(stored, updates)
+    want = [("FJD", "Fiji Dollar", "$"), ("ISK", "Icelandic Krona", None), ("WST", "Tala ", "T")]
+    assert rows_of(merged, "currency_code", "name", "symbol") == want
+    assert rows_of(dimensions.currency_dim_upsert(merged, updates), "currency_code", "name", "symbol") == want
 
 
 def test_catalogue_scan(spark):

@@ -1,4 +1,5 @@
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -8,7 +9,7 @@ from conftest import (D, feed_responses, landing, quote, raw_rates, rows_of, ts,
 from ratelake import schemas
 from ratelake.operators import bronze as bronze_ops
 from ratelake.operators import silver
-from ratelake.plans import loads
+from ratelake.plans import loads, refresh
 from ratelake.plans.warehouse import Warehouse
 
 
@@ -25,20 +26,24 @@ def warehouse(spark, tmp_dir, **tables):
     return Warehouse(spark, f"{tmp_dir}/wh", seed_folder=seed)
 
 
-def test_append_one_pull(spark, tmp_dir):
-    wh = warehouse(spark, tmp_dir, feed_responses=feed_responses(spark, [landing(1, [quote("EUR", 0.93)])]))
-    out = loads.bronze_append(wh, ts(D, 23)).outcomes.collect()
-    assert len(out) == 1
-    assert wh.raw_rates().count() == 1
-    assert json.loads(out[0].raw_json)["rates"] == {"EUR": 0.93}
+def test_appended_envelopes_hold_what_the_feed_sent(spark, tmp_dir):
+    body = '[{"date": "2029-11-08", "base": "SEK", "quote": "NOK", "rate": 1.0500}, {"quote": "ISK", "rate": "13"},' \
+           ' {"quote": "NOK", "rate": null}]'
+    wh = warehouse(spark, tmp_dir, feed_responses=feed_responses(spark, [landing(4, body, base="SEK"), landing(4, body, base="SEK"),
+                                                                         landing(6, body, base="SEK", status=500)]))
+    rows = loads.bronze_append(wh, ts(D, 23)).outcomes.collect()
+    assert [(r.response_id, r.fetch_date, r.base_currency, r.inserted_at) for r in rows] == [(4, date(2029, 11, 8), "SEK", ts(D, 23))]
+    assert json.loads(rows[0].raw_json) == {"amount": 1.0, "base": "SEK", "date": "2029-11-08", "rates": {"ISK": "13", "NOK": None}}
+    assert rows_of(wh.raw_rates(), "id", "raw_json") == [(rows[0].id, rows[0].raw_json)]
 
 
-def test_refetch_keeps_both_pulls(spark, tmp_dir):
-    fr = feed_responses(spark, [landing(1, [quote("EUR", 0.90)]), landing(2, [quote("EUR", 0.93)])])
-    wh = warehouse(spark, tmp_dir, feed_responses=fr)
-    loads.bronze_append(wh, ts(D, 23))
-    assert wh.raw_rates().count() == 2
-    assert rows_of(silver.silver_cleaned_rates(wh.raw_rates()), "exchange_rate") == [(0.93,)]
+def test_appending_again_adds_pulls_and_changes_none(spark, tmp_dir):
+    wh = warehouse(spark, tmp_dir, feed_responses=feed_responses(spark, [landing(k, [quote("THB", 30 + k)]) for k in (8, 5)]))
+    first = rows_of(loads.bronze_append(wh, ts(D, 20)).outcomes, "id", "response_id", "raw_json")
+    second = rows_of(loads.bronze_append(wh, ts(D, 21)).outcomes, "id", "response_id", "raw_json")
+    assert [r[1] for r in first + second] == [5, 8, 5, 8]
+    assert rows_of(wh.raw_rates(), "id", "raw_json") == [(i, text) for i, _, text in first + second]
+    assert rows_of(silver.silver_cleaned_rates(wh.raw_rates()), "exchange_rate") == [(38.0,)]
 
 
 def test_malformed_rejected_and_strict_mode_writes_nothing(spark, tmp_dir):
@@ -62,15 +67,15 @@ def test_append_after_existing_rows_gets_higher_ids(spark, tmp_dir):
     assert wh.raw_rates().count() == 3
 
 
-def test_high_water_mark(spark):
-    empty = spark.createDataFrame([], schemas.RAW_RATES)
-    assert bronze_ops.bronze_high_water_mark(empty).count() == 0
-    raw = raw_rates(spark, [(1, day(0), "USD", {"EUR": 1.0}, ts(day(0))),
-                            (2, day(2), "USD", {"EUR": 1.0}, ts(day(2))),
-                            (3, day(1), "USD", {"EUR": 1.0}, ts(day(3))),
-                            (4, day(4), "EUR", {"USD": 1.0}, ts(day(4)))])
-    assert rows_of(bronze_ops.bronze_high_water_mark(raw), "base_currency", "latest_fetch_date") == [
-        ("EUR", day(4)), ("USD", day(2))]
+def test_marks_follow_loads_without_reading_bronze(spark, tmp_dir):
+    raw = raw_rates(spark, [(k, day(n), base, {"AUD": 1.5}, ts(D, k)) for k, n, base in ((1, 9, "NZD"), (2, 4, "NZD"), (3, -30, "CAD"))])
+    wh = warehouse(spark, tmp_dir, raw_rates=raw)
+    marks = ("base_currency", "latest_fetch_date")
+    assert rows_of(wh.high_water_marks(), *marks) == [("CAD", day(-30)), ("NZD", day(9))]
+    wh.append_bronze(raw_rates(spark, [(k, day(n), base, {}, ts(D, 9)) for k, n, base in ((4, 2, "CAD"), (5, 3, "NZD"), (6, 0, "FJD"))]))
+    assert rows_of(wh.high_water_marks(), *marks) == [("CAD", day(2)), ("FJD", D), ("NZD", day(9))]
+    assert rows_of(wh.high_water_marks(), *marks) == rows_of(bronze_ops.bronze_high_water_mark(wh.raw_rates()), *marks)
+    assert not any("/raw_rates/" in f for f in wh.high_water_marks().inputFiles())
 
 
 def test_pull_audits(spark):
@@ -161,19 +166,35 @@ def test_views_see_later_appends(spark, tmp_dir):
     assert again["cleaned_rates"] == 1
 
 
-def test_compaction_keeps_rows_and_replaces_folders(spark, tmp_dir):
-    from ratelake.sources.store import BronzeLog
-    log = BronzeLog(spark, f"{tmp_dir}/log", schemas.RAW_RATES)
-    for i in range(3):
-        log.append(raw_rates(spark, [(i, D, "USD", {"EUR": 0.9 + i}, ts(D, 8 + i))]), f"k{i}")
-    before = rows_of(log.read(), "id", "raw_json")
-    folder = log.compact()
-    assert folder is not None
-    fresh = BronzeLog(spark, f"{tmp_dir}/log", schemas.RAW_RATES)
-    assert fresh.folders() == [folder]
-    assert rows_of(fresh.read(), "id", "raw_json") == before
-    assert fresh.is_committed("k1")
-    assert fresh.append(raw_rates(spark, [(9, D, "USD", {"EUR": 1.0}, ts(D))]), "k1") is None
+def test_two_writers_at_once_share_no_ids(spark, tmp_dir):
+    raw = raw_rates(spark, [(2**33, D, "USD", {"EUR": 0.9}, ts(D))])
+    seed = write_tables(spark, f"{tmp_dir}/seed", raw_rates=raw, feed_responses=feed_responses(
+        spark, [landing(k, [quote("EUR", k)]) for k in range(1, 6)]))
+    writers = [Warehouse(spark, f"{tmp_dir}/wh", seed_folder=seed) for _ in range(3)]
+    reader = Warehouse(spark, f"{tmp_dir}/wh", seed_folder=seed)
+    refresh.register_views(reader, "other_")
+    with ThreadPoolExecutor(3) as pool:
+        ids = [r.id for result in pool.map(loads.bronze_append, writers) for r in result.outcomes.collect()]
+    assert len(set(ids)) == 15 and min(ids) > 2**33
+    assert spark.sql("SELECT count(DISTINCT id) AS n FROM other_raw_rates").first().n == 16
+
+
+def test_only_months_asked_for_are_read(spark, tmp_dir):
+    wh = warehouse(spark, tmp_dir)
+    wh.append_bronze(raw_rates(spark, [(k, day(40 * k), "USD", {"EUR": 0.9}, ts(D)) for k in range(6)]))
+    found = wh.raw_rates(day(75), day(85))
+    assert rows_of(found, "id") == [(2,)]
+    months = {f.split("load_month=")[1][:7] for f in found.inputFiles() if "load_month=" in f}
+    assert months <= {day(75).isoformat()[:7], day(85).isoformat()[:7]}
+
+
+def test_a_repeated_load_replaces_itself(spark, tmp_dir):
+    wh = warehouse(spark, tmp_dir)
+    for ids in ((1, 2), (3, 4)):
+        wh.append_bronze(raw_rates(spark, [(k, D, "USD", {"EUR": 0.9}, ts(D)) for k in ids]), "batch-7")
+    wh.append_bronze(raw_rates(spark, [(9, D, "USD", {"EUR": 0.9}, ts(D))]), "batch-8")
+    assert rows_of(wh.bronze.read(), "id") == [(3,), (4,), (9,)]
+    assert rows_of(wh.bronze.read(before_load="batch-8"), "id") == [(3,), (4,)]
 
 
 def test_revisions_keep_null_first_and_last_values(spark):

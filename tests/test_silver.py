@@ -25,22 +25,16 @@ def test_each_base_has_its_own_latest_pull(spark):
     assert rows_of(df, "base_currency", "exchange_rate") == [("CHF", 11.5), ("SEK", 0.09)]
 
 
-def test_whole_envelope_wins_no_fallback(spark):
-    df = cleaned(spark, [(1, D, "USD", {"EUR": 0.90, "GBP": 0.79}, ts(D, 8)),
-                         (2, D, "USD", {"EUR": 0.93}, ts(D, 9))])
-    assert rows_of(df, "target_currency", "exchange_rate") == [("EUR", 0.93)]
+def test_a_later_pull_hides_all_of_the_earlier_one(spark):
+    df = cleaned(spark, [(1, D, "ZAR", {"BWP": 0.73, "NAD": 1.0}, ts(D, 8)), (2, D, "ZAR", {"BWP": 0.71, "MUR": -2}, ts(D, 9)),
+                         (3, D, "BWP", {"ZAR": 1.4}, ts(D, 8)), (4, D, "BWP", {"ZAR": 0}, ts(D, 9))])
+    assert rows_of(df, "target_currency", "exchange_rate") == [("BWP", 0.71)]
 
 
-def test_invalid_revision_hides_earlier_value(spark):
-    df = cleaned(spark, [(1, D, "USD", {"EUR": 0.90}, ts(D, 8)), (2, D, "USD", {"EUR": -1}, ts(D, 9))])
-    assert df.count() == 0
-
-
-def test_tie_broken_by_id_and_later_time_beats_higher_id(spark):
-    tied = cleaned(spark, [(1, D, "USD", {"EUR": 0.90}, ts(D, 8)), (2, D, "USD", {"EUR": 0.93}, ts(D, 8))])
-    assert rows_of(tied, "exchange_rate") == [(0.93,)]
-    later = cleaned(spark, [(5, D, "USD", {"EUR": 0.90}, ts(D, 8)), (3, D, "USD", {"EUR": 0.95}, ts(D, 9))])
-    assert rows_of(later, "exchange_rate") == [(0.95,)]
+@pytest.mark.parametrize("pulls, rate", [(((1, 8, 21.5), (2, 8, 22.5)), 22.5), (((6, 8, 21.5), (3, 9, 23.5)), 23.5)])
+def test_load_time_decides_then_the_id(spark, pulls, rate):
+    df = cleaned(spark, [(i, D, "CZK", {"HUF": r}, ts(D, hour)) for i, hour, r in pulls])
+    assert rows_of(df, "exchange_rate") == [(rate,)]
 
 
 def test_lenient_cast(spark):

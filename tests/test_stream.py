@@ -1,8 +1,5 @@
 from datetime import timedelta
 
-import pytest
-from pyspark.errors import AnalysisException
-
 from conftest import D, feed_responses, landing, quote, raw_rates, rows_of, ts, write_tables
 from ratelake.plans.warehouse import Warehouse
 from ratelake.streaming import ingest
@@ -82,14 +79,7 @@ def test_unanswered_and_foreign_envelopes_and_other_writers(spark, tmp_dir):
     handle = ingest._batch_handler(wh, "s", ts(day(5)))
     handle(feed_responses(spark, [landing(1, [quote("EUR", 0.9, day(2).isoformat())], kind="latest", status=None),
                                   landing(2, [quote("USD", 1.1, day(2).isoformat(), base="EUR")], kind="latest")]), 0)
-    other.bronze.append(raw_rates(spark, [(50, day(3), "GBP", {"EUR": 1.2}, ts(day(3)))]))
+    other.append_bronze(raw_rates(spark, [(other.new_ids(1), day(3), "GBP", {"EUR": 1.2}, ts(day(3)))]))
     handle(feed_responses(spark, [landing(3, [quote("EUR", 0.9, day(4).isoformat())], kind="latest")]), 1)
     assert rows_of(ingest.ingest_outcomes(wh, "s"), "response_id", "status") == [(1, "error"), (2, "loaded"), (3, "loaded")]
-    assert rows_of(wh.bronze.read(refresh=True), "id", "base_currency") == [(7, "USD"), (8, "EUR"), (50, "GBP"), (51, "USD")]
-
-
-def test_a_lost_folder_is_an_error(spark, tmp_dir):
-    wh = Warehouse(spark, f"{tmp_dir}/wh")
-    wh.bronze.log.commit("lost", f"{tmp_dir}/wh/raw_rates/data/lost")
-    with pytest.raises(AnalysisException):
-        wh.raw_rates().count()
+    assert [base for _, base in rows_of(wh.raw_rates(), "id", "base_currency")] == ["USD", "EUR", "GBP", "USD"]
