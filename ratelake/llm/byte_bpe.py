@@ -13,7 +13,6 @@ one; and white space, whose last character stands alone if text follows.
 from __future__ import annotations
 
 import base64
-import unicodedata
 from array import array
 from dataclasses import dataclass
 
@@ -51,16 +50,14 @@ _MARKED = _STEPS.ravel()
 
 
 def character_classes() -> np.ndarray:
-    """Class of every code point: letter, number, white space or other."""
+    """Class of every code point: letter, number, white space or other, as the tokenizer's own patterns match."""
     classes = np.full(0x110000, OTHER, np.uint8)
-    for point in range(0x110000):
-        kind = unicodedata.category(chr(point))[0]
-        if kind == "L":
-            classes[point] = LETTER
-        elif kind == "N":
-            classes[point] = NUMBER
-        elif chr(point).isspace() and not 0x1C <= point <= 0x1F:
-            classes[point] = SPACE
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([b]): b for b in range(256)}
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", SPACE)):
+        matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        matched = bytes(matcher.encode_ordinary(everything)).decode()  # what doesn't match is left out
+        classes[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
     return classes
 
 

@@ -101,12 +101,10 @@ def predict(docs: DataFrame, model: LanguageModel, text: Column | str = "text",
             if m.languages:
                 buckets, starts = hashed_trigrams(part, m.bits)
                 sums = np.add.reduceat(m.log_probability[buckets], starts[:-1], axis=0,
-                                       dtype=np.float64)
+                                       dtype=np.float64) - 2 * m.log_probability[0]  # each text's two fillers
                 best = sums.argmax(axis=1)
                 probability = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-                ends = starts[1:] - 2  # the last two trigrams reach into the next text
-                own = sums.max(axis=1) - sum(m.log_probability[buckets[ends + i], best] for i in (0, 1))
-                fit = (own / np.maximum(ends - starts[:-1], 1) - chance) / (m.usual[best] - chance)
+                fit = (sums.max(axis=1) / np.maximum(np.diff(starts) - 2, 1) - chance) / (m.usual[best] - chance)
             for k, t in enumerate(part):
                 known = bool(m.languages) and any(map(str.isalpha, t))
                 names.append(m.languages[best[k]] if known else UNDETERMINED)

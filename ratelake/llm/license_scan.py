@@ -19,6 +19,9 @@ from ratelake.llm.batches import text_runs
 from ratelake.llm.license_templates import TEMPLATES
 
 _WORD = re.compile(r"[^\W_]+")
+#: Words that tell similar notices apart, besides version numbers.
+_TELLING = frozenset("sa sharealike nd noderivatives noderivs nc noncommercial lesser library affero clause".split())
+_DENYING = frozenset("not never no nor neither isn aren without".split())
 
 
 def words_of(text: str) -> list[str]:
@@ -32,6 +35,11 @@ def word_pairs(text: str) -> frozenset[tuple[str, str]]:
     return frozenset(zip(words, words[1:]))
 
 
+def telling_words(words: list[str]) -> frozenset[str]:
+    """Numbers and other words that must agree, however similar a passage is to a notice."""
+    return frozenset(w for w in words if w.isdigit() or w in _TELLING or w in _DENYING)
+
+
 class Scanner:
     """Compares passages with templates, but only with those that could reach the least similarity.
 
@@ -41,6 +49,7 @@ class Scanner:
     def __init__(self, templates: dict[str, list[str]], least: float):
         self.least = least
         self.templates = [(name, word_pairs(text)) for name, texts in templates.items() for text in texts]
+        self.telling = [telling_words(words_of(text)) for texts in templates.values() for text in texts]
         self.by_pair: dict[tuple[str, str], list[int]] = defaultdict(list)
         for number, (_, pairs) in enumerate(self.templates):
             for pair in pairs:
@@ -65,7 +74,9 @@ class Scanner:
                 size = len(self.templates[number][1])
                 if self.least * (len(own) + size) <= 2 * min(len(own), size):
                     shared[number] += 1
-        scores = [(-2 * n / (len(own) + len(self.templates[t][1])), self.templates[t][0]) for t, n in shared.items()]
+        telling = telling_words(words_of(passage)) if shared else None
+        scores = [(-2 * n / (len(own) + len(self.templates[t][1])), self.templates[t][0])
+                  for t, n in shared.items() if self.telling[t] == telling]
         score, name = min(scores, default=(0.0, ""))
         return (name, -score) if scores and -score >= self.least else None
 
@@ -94,7 +105,8 @@ class Scanner:
                         score = 2 * shared / (len(own) + len(template))
                         if score > best:
                             best, end = score, place + 1
-                if best >= self.least:
+                if (best >= self.least and telling_words(words[start:end + 1]) == self.telling[number]
+                        and _DENYING.isdisjoint(words[max(start - 3, 0):start])):
                     similar.append((-best, name, start, end))
         found, covered = [], bytearray(len(pairs))
         for score, name, start, end in sorted(similar):
@@ -134,7 +146,9 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
 
     It is empty for null and empty texts and where nothing reaches ``least``.  Each different line,
     each paragraph and the whole text count as passages, and so does a notice inside a longer one
-    unless a passage that counts has the same words.  Repeated rows agree.
+    unless a passage that counts has the same words.  Version numbers and words such as ShareAlike,
+    Lesser or not must agree with the notice's.  Of equally similar licences, the first by name
+    counts.  Repeated rows agree, and other columns stay, but one named ``output`` is replaced.
     """
     def run(texts: pa.Array) -> pa.Array:
         scanner = Scanner(templates, least)

@@ -63,9 +63,9 @@ def plan_mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: s
 
     ``size`` in words (null text: 0), ``source_size``, ``target`` of the source, ``taken`` words
     with repeats, ``offset`` in the source's queue, and ``position``, the moment of the first
-    copy (null if nothing is taken).  A source's taken words add up to its target, rounded: whole
-    passes through its queue, then a last pass that ends at the word where the target is met.  A
-    null source is a source.  Equal keys queue by size; without documents there are no rows.
+    copy (null if nothing is taken).  Texts are taken whole: passes through a source's queue, the last of
+    which ends before or after the text in which the target is met, whichever is nearer.  So a source's
+    taken words miss its target by half a text at most.  A null source is a source.  Equal keys queue by size; without documents there are no rows.
     """
     size, place, slice_ = (free_name(docs, n) for n in ("size", "place", "slice"))
     rows = (docs.withColumn(size, F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long"))
@@ -86,10 +86,10 @@ def plan_mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: s
              .rowsBetween(W.unboundedPreceding, -1))
     offset = found["start"] + F.col(free_name(docs, "within"))
     passes = F.floor(found["target"] / found["source_size"])
-    rest = F.round(found["target"] - passes * found["source_size"]).cast("long")
+    rest = found["target"] - passes * found["source_size"]
     words = F.col(size)
     taken = F.when(words == 0, F.lit(0)).otherwise(
-        passes * words + F.greatest(F.lit(0), F.least(words, rest - offset))).cast("long")
+        words * (passes + (offset + words / 2 <= rest).cast("int"))).cast("long")
     return (rows.withColumn(free_name(docs, "within"), F.coalesce(F.sum(size).over(queue), F.lit(0)))
             .join(small_side(lookup), F.col(source).eqNullSafe(found["slice_source"])
                   & (F.col(slice_) == found["slice"]))
@@ -104,18 +104,11 @@ def plan_mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: s
 def curriculum(docs: DataFrame, text: str = "text", **parameters) -> DataFrame:
     """The mixed corpus in training order, with the columns of ``docs``.
 
-    A document is there once for each copy taken.  Where a source's target is met inside a
-    document, the last copy ends after that word.
+    A document is there once for each copy taken, always with its whole text.  Empty texts are left out.
     """
     mix, copy = free_name(docs, "mix"), free_name(docs, "copy")
-    m, number, body = F.col(mix), F.col(copy), F.col(f"`{text}`")
-    copies = F.ceil(m["taken"] / m["size"]).cast("int")
-    words = F.least(m["size"], m["taken"] - number * m["size"]).cast("int")
-    # what follows the first words is the last piece of a limited split; leading space adds a piece
-    leading = F.regexp_like(body, F.lit(r"^[\x20\x09-\x0D]")).cast("int")
-    remainder = F.element_at(F.split(body, r"[\x20\x09-\x0D]+", words + leading + 1), -1)
-    cut = F.when(words < m["size"], F.left(body, F.length(body) - F.length(remainder))).otherwise(body)
+    m, number = F.col(mix), F.col(copy)
     moment = _moment((m["offset"] + number * m["source_size"]) / m["target"], m["schedule"])
     planned = (plan_mix(docs, text, output=mix, **parameters).where(m["taken"] > 0)
-               .withColumn(copy, F.explode(F.sequence(F.lit(0), copies - 1))))
-    return own_columns(planned.withColumn(text, cut).orderBy(moment, number), docs)
+               .withColumn(copy, F.explode(F.sequence(F.lit(0), (m["taken"] / m["size"]).cast("int") - 1))))
+    return own_columns(planned.orderBy(moment, number), docs)

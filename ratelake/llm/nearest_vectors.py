@@ -61,7 +61,10 @@ def _probed(axes: np.ndarray, counts: np.ndarray, probes: int, least: int) -> tu
 
 
 def _top(queries: pa.Table, base: pa.Table, dimension: int, k: int) -> pa.Table:
-    """The ``k`` nearest vectors of ``base`` for each query.  Equal vectors are compared once."""
+    """The ``k`` nearest vectors of ``base`` for each query, ties to the smaller id.
+
+    Equal vectors are compared once, and rows that repeat an id and its vector count once.
+    """
     def matrix(table):
         return np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(-1, dimension)
 
@@ -70,16 +73,19 @@ def _top(queries: pa.Table, base: pa.Table, dimension: int, k: int) -> pa.Table:
     ids, rows = base["id"].to_numpy()[order], matrix(base)[order]
     distinct, group = np.unique(rows, axis=0, return_inverse=True)
     by_group = np.argsort(group.ravel(), kind="stable")
-    sizes = np.bincount(group.ravel())
+    same = (np.diff(ids[by_group]) == 0) & (np.diff(group.ravel()[by_group]) == 0)
+    by_group = by_group[np.append(True, ~same)]
+    sizes = np.bincount(group.ravel()[by_group])
     firsts = np.cumsum(sizes) - sizes
     copies = min(k + 1, int(sizes.max()))  # one may be the query itself
     for start in range(0, len(q), _QUERY_BLOCK):
         part = q[start:start + _QUERY_BLOCK]
         products = part @ distinct.T
         best = min(k + 1, len(distinct))
-        near = np.argpartition(-products, best - 1, axis=1)[:, :best]
-        row, place, copy = np.nonzero(np.arange(copies) < np.minimum(sizes[near], copies)[:, :, None])
-        which = near[row, place]
+        last = -np.partition(-products, best - 1, axis=1)[:, best - 1:best]
+        row, near = np.nonzero(products >= last - 1e-9 * np.maximum(np.abs(last), 1e-9))  # with all ties of the last place
+        place, copy = np.nonzero(np.arange(copies) < np.minimum(sizes[near], copies)[:, None])
+        row, which = row[place], near[place]
         vec_id = ids[by_group[firsts[which] + copy]]
         score = np.einsum("ij,ij->i", part[row], distinct[which])  # the same for equal vectors everywhere
         other = vec_id != asked[start + row]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,15 +92,15 @@ def _base_failed(q, min_words: int, max_repeat_percent: int):
 
 
 def fences(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"),
-           spread: float = 4.0, min_group: int = 50, min_words: int = 50,
+           spread: float = 4.0, prior: int = 50, min_words: int = 50,
            max_repeat_percent: int = 50) -> DataFrame:
     """Lower and upper limit of each ratio, per language and source.
 
     The quartiles come from mergeable sketches: each task sketches what it reads and only
     sketches are shuffled.  A limit lies ``spread`` times the distance between the quartiles
-    outside them.  Groups of fewer than ``min_group`` documents take the limits of their
-    language, or of the whole corpus if the language is as rare.  Texts that fail the fixed
-    rules don't count.
+    outside them.  Few documents say little, so a group's limits are blended with those of its
+    language, and these with the whole corpus's, as if ``prior`` documents had those.  Texts
+    that fail the fixed rules don't count.
     """
     lang, source = groups
     q = F.col("q")
@@ -121,16 +121,22 @@ def fences(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang
     by_lang = levels.where("level = 1").select(
         F.col("g_lang").alias("l_lang"), F.col("n").alias("l_n"), F.col("limits").alias("l_limits"))
     whole = levels.where("level = 3").select(F.col("limits").alias("w_limits"))
+
+    def blended(limits: Column, n: Column, wider: Column) -> Column:
+        share = n / (n + prior)
+        return F.struct(*[F.struct(*[
+            F.when(n == 0, wider[r][end]).otherwise(share * limits[r][end] + (1 - share) * wider[r][end]).alias(end)
+            for end in ("low", "high")]).alias(r) for r in RATIOS])
+
+    of_language = blended(F.col("l_limits"), F.col("l_n"), F.col("w_limits"))
     return saved(own.join(by_lang, F.col("g_lang").eqNullSafe(F.col("l_lang")))
                  .join(F.broadcast(whole))  # one row
-                 .select("g_lang", "g_source",
-                         F.when(F.col("n") >= min_group, F.col("limits"))
-                         .when(F.col("l_n") >= min_group, F.col("l_limits"))
-                         .otherwise(F.col("w_limits")).alias("limits")))
+                 .withColumn("of_language", of_language)
+                 .select("g_lang", "g_source", blended(F.col("limits"), F.col("n"), F.col("of_language")).alias("limits")))
 
 
 def judge(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"),
-          spread: float = 4.0, min_group: int = 50, min_words: int = 50,
+          spread: float = 4.0, prior: int = 50, min_words: int = 50,
           max_repeat_percent: int = 50, output: str = "quality") -> DataFrame:
     """Add a struct of the figures, ``base_failed`` and ``kept`` to every row of ``docs``.
 
@@ -140,7 +146,7 @@ def judge(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang"
     """
     lang, source = groups
     fence = free_name(docs, "fence")  # one column, which no column of docs clashes with
-    limits = small_side(fences(docs, text, groups, spread, min_group, min_words, max_repeat_percent)
+    limits = small_side(fences(docs, text, groups, spread, prior, min_words, max_repeat_percent)
                         .select(F.struct("*").alias(fence)))
     q, own, within = F.col(output), F.col(fence), F.lit(True)
     for name, ratio in _ratios(q).items():

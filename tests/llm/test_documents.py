@@ -212,8 +212,51 @@ def test_mix_meets_targets_and_repeats_whole_texts(spark):
         assert r.source_size == sizes[r.source] and r.target == pytest.approx(targets[r.source])
         assert 0 <= r.taken <= 3 * r.size
         taken[r.source] += r.taken
-    assert all(abs(taken[s] - targets[s]) <= 0.5 for s in targets)
-    words = Counter()
+    longest = max(len((text or "").split()) for _, text, *_ in rows)
+    assert all(abs(taken[s] - targets[s]) <= longest / 2 for s in targets)
+    copies, texts = Counter(), {i: text for i, text, *_ in rows}
     for r in mixing.curriculum(docs).collect():
-        words[r.doc_id] += len(r.text.encode().split())
-    assert words == Counter({r.doc_id: r.taken for r in plan if r.taken})
+        assert r.text == texts[r.doc_id]  # always whole
+        copies[r.doc_id] += 1
+    assert copies == Counter({r.doc_id: r.taken // r.size for r in plan if r.taken})
+
+
+@pytest.mark.parametrize("text, license", [
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "CC-BY-NC-ND-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("Notice: this work is licensed under the GNU Affero General Public License, version 3, as of 2021.", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 7.", None),
+    ("Not licensed under the MIT License.", None), ("It is not Licensed under the MIT License.", None)])
+def test_similar_licences_are_told_apart(text, license):
+    found = license_scan.Scanner(license_scan.TEMPLATES, 0.8).scan(text)
+    assert [x["license"] for x in found] == ([license] if license else [])
+
+
+def test_scores_hang_on_the_text_alone(spark, corpus):
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, quality int")
+    voting, languages = quality_classifier.train(corpus, labels), language_id.train(corpus)
+    found = set()
+    for neighbours in (["the"], ["und der sch", "x" * 90], ["", "abc def"]):
+        rows = [(1, "q", None, None)] + [(2, t, None, None) for t in neighbours] + [(1, "q", None, None)]
+        docs = language_id.predict(quality_classifier.score(table(spark, rows).coalesce(1), voting), languages)
+        found |= {(r.score, tuple(r.language)) for r in docs.where("doc_id = 1").collect()}
+    assert len(found) == 1
+
+
+def test_character_classes_are_the_tokenizers():
+    by_regex = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    classes = byte_bpe.character_classes()
+    for kind, probe in ((byte_bpe.LETTER, "a"), (byte_bpe.NUMBER, "1"), (byte_bpe.OTHER, "!"), (byte_bpe.SPACE, " ")):
+        assert classes[ord(probe)] == kind
+    for newer in "\ua7cb\ua7da":  # letters that older character tables lack
+        text = f"{newer}'s {newer}1"
+        assert by_regex.encode_ordinary(text) == list(text.encode()) and classes[ord(newer)] == byte_bpe.LETTER
+
+
+def test_one_more_document_hardly_moves_the_limits(spark, corpus):
+    base = [(1000 + i, text_of("en", 80 + i % 7, 2000 + i), "en", "rare") for i in range(50)]
+    found = [quality_rules.fences(corpus.union(table(spark, base[:n]))).where("g_source = 'rare'").first().limits for n in (49, 50)]
+    assert found[0].word_length.high == pytest.approx(found[1].word_length.high, rel=0.02)

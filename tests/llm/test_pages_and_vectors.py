@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratelake.llm import nearest_vectors, url_filter, warc
@@ -86,3 +87,13 @@ def test_few_vectors_are_searched_whole(spark):
     found = nearest_vectors.nearest(vectors, vectors.where("vec_id = 0")).collect()
     assert sorted(r.vec_id for r in found) == [1, 2, 3]
     assert nearest_vectors.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_ties_and_repeated_ids():
+    rng = np.random.default_rng(1)
+    ones = [rng.permutation([1.0] * 8 + [0.0] * 8) for _ in range(199)]  # all equally near to the query
+    rows = [(i + 1, v) for i, v in enumerate(ones)] + [(7, ones[6])] * 30
+    packed = pa.table({"id": [i for i, _ in rows], "vector": [v.tobytes() for _, v in rows]})
+    query = pa.table({"id": [500], "vector": [np.ones(16).tobytes()]})
+    found = nearest_vectors._top(query, packed, 16, 20).to_pydict()
+    assert found["vec_id"] == list(range(1, 21)) and set(found["score"]) == {8.0}
