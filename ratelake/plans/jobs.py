@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.operators import bronze as bronze_ops
-from ratelake.operators import conversion, dimensions, feed, gold, quality, series, silver
-from ratelake.plans import incremental, loads, refresh
+from ratelake.operators import conversion, dimensions, feed, gold, history, quality, series, silver
+from ratelake.plans import incremental, loads, refresh, repair
 from ratelake.plans.warehouse import Warehouse
 from ratelake.session import new_run_folder
 from ratelake.sources.fetch import LandedTransport, feed_requests, land
@@ -330,3 +330,26 @@ def weekly_closes(spark, folder) -> DataFrame:
 def rate_volatility(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return gold.rate_volatility(gold.gold_aggregated_rates(t.raw_rates, t.dim_currencies, t.dim_dates))
+
+
+# History: calendar days, load time, other bases, gaps
+
+def calendar_day_rates(spark, folder, start_date=None, end_date=None) -> DataFrame:
+    return history.calendar_day_rates(silver.silver_cleaned_rates(_t(spark, folder).raw_rates), start_date, end_date)
+
+
+def rate_versions(spark, folder) -> DataFrame:
+    return history.rate_versions(_t(spark, folder).raw_rates)
+
+
+def cross_base_conflicts(spark, folder, base_currency="USD", factor=1.2) -> DataFrame:
+    return history.cross_base_conflicts(silver.silver_cleaned_rates(_t(spark, folder).raw_rates), base_currency, factor)
+
+
+def trading_calendar(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return repair.trading_calendar(t.raw_rates, t.feed_responses)
+
+
+def missing_rate_repair(spark, folder, load_time=None) -> DataFrame:
+    return repair.missing_rate_repair(_warehouse(spark, folder, "repair"), load_time)
