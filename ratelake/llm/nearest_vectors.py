@@ -1,19 +1,25 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-A few pseudo-random rotations, each three rounds of sign flips and a fast Hadamard transform, turn
-every unit vector; its bucket is the signed axis that it then points along most.  A query probes
-the buckets of its best axes in every rotation.  What shares a bucket is compared exactly.
+Pseudo-random rotations, each three rounds of sign flips and a fast Hadamard transform, turn every
+unit vector, and the signed axis that it then points along most is its hash.  A table combines the
+hashes of a few rotations into one bucket, so that larger inputs have more buckets.  A query probes
+the buckets whose axes it points along best in every table, and is compared exactly with what they
+hold.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 _QUERY_BLOCK = 512
+_SCORES_AT_ONCE = 1 << 22
 
 
 def _hadamard(rows: np.ndarray) -> np.ndarray:
@@ -26,19 +32,71 @@ def _hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(size)
 
 
-def rotated_axes(vectors: np.ndarray, tables: int, seed: int) -> np.ndarray:
-    """For each table, how far every vector points along each signed axis: (tables, rows, 2 x width)."""
-    width = 1 << max(vectors.shape[1] - 1, 1).bit_length()
-    padded = np.zeros((len(vectors), width))
-    padded[:, :vectors.shape[1]] = vectors
-    flips = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, 3, width))
-    turned = []
-    for table in flips:
-        rows = padded
-        for signs in table:
-            rows = _hadamard(rows * signs)
-        turned.append(np.hstack([rows, -rows]))
-    return np.array(turned)
+@dataclass(frozen=True)
+class Hashing:
+    """The rotations of every table, for vectors of one dimension.
+
+    ``axes`` holds how many axes each rotation of a table distinguishes, besides their sign.
+    """
+    dimension: int
+    axes: tuple[int, ...]
+    seed: int
+
+    @classmethod
+    def for_rows(cls, count: int, dimension: int, seed: int) -> Hashing:
+        """About 16 buckets for every unit of the square root of ``count``."""
+        width = 1 << max(dimension - 1, 1).bit_length()
+        bits, axes = round(np.log2(16 * max(count, 1) ** 0.5)), []
+        while bits > 0:
+            axes.append(min(width, 1 << (bits - 1)))
+            bits -= axes[-1].bit_length()
+        return cls(dimension, tuple(axes), seed)
+
+    @property
+    def buckets(self) -> int:
+        return int(np.prod([2 * n for n in self.axes]))
+
+    def _turned(self, vectors: np.ndarray, table: int) -> list[np.ndarray]:
+        """How far every vector points along each signed axis, for every rotation of a table."""
+        width = 1 << max(self.dimension - 1, 1).bit_length()
+        padded = np.zeros((len(vectors), width))
+        padded[:, :self.dimension] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        turned = []
+        for flips, kept in zip(np.random.default_rng([self.seed, table]).choice([-1.0, 1.0], (len(self.axes), 3, width)),
+                               self.axes):
+            rows = padded
+            for signs in flips:
+                rows = _hadamard(rows * signs)
+            turned.append(np.hstack([rows[:, :kept], -rows[:, :kept]]))
+        return turned
+
+    def bucket(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """The bucket that holds each vector."""
+        found = np.zeros(len(vectors), np.int64)
+        for along in self._turned(vectors, table):
+            found = found * along.shape[1] + along.argmax(axis=1)
+        return found
+
+    def probes(self, vectors: np.ndarray, table: int, stored: np.ndarray, probes: int,
+               wanted: float) -> tuple[np.ndarray, np.ndarray]:
+        """(row, bucket) of every probe: the best buckets, until they hold ``wanted`` vectors.
+
+        At least ``probes`` are made.  A crowded bucket counts as two usual ones, so that a crowd
+        of equal vectors doesn't end the search.
+        """
+        usual = np.minimum(stored, 2 * stored.sum() / max(np.count_nonzero(stored), 1))
+        step, found = max(_SCORES_AT_ONCE // self.buckets, 1), []
+        for start in range(0, len(vectors), step):
+            scores = np.zeros((len(vectors[start:start + step]), 1), np.float32)
+            for along in self._turned(vectors[start:start + step], table):
+                scores = (scores[:, :, None] + along[:, None, :].astype(np.float32)).reshape(len(scores), -1)
+            order = np.argsort(-scores, axis=1)
+            before = np.cumsum(usual[order], axis=1) - usual[order]
+            row, place = np.nonzero((np.arange(self.buckets) < probes) | (before < wanted))
+            bucket = order[row, place]
+            used = stored[bucket] > 0
+            found.append((start + row[used], bucket[used]))
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
 def _usable(batch: pa.RecordBatch, dimension: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,25 +110,21 @@ def _usable(batch: pa.RecordBatch, dimension: int) -> tuple[np.ndarray, np.ndarr
     return ids.to_numpy()[good], rows[good]
 
 
-def _probed(axes: np.ndarray, counts: np.ndarray, probes: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, bucket) of every probe: the best axes, until they hold ``least`` vectors."""
-    order = np.argsort(-axes, axis=1)
-    before = np.cumsum(counts[order], axis=1) - counts[order]
-    rows, places = np.nonzero((np.arange(axes.shape[1]) < probes) | (before < least))
-    return rows, order[rows, places]
+def _ranked(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The first ``k`` of each query by falling score, ties to the smaller id."""
+    order = np.lexsort((vec_id, -score, query))
+    query, vec_id, score = query[order], vec_id[order], score[order]
+    keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[keep], vec_id[keep], score[keep]
 
 
-def _top(queries: pa.Table, base: pa.Table, dimension: int, k: int) -> pa.Table:
-    """The ``k`` nearest vectors of ``base`` for each query, ties to the smaller id.
+def _top(asked: np.ndarray, q: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query id, id and score of the ``k`` nearest ``rows`` for each query, ties to the smaller id.
 
     Equal vectors are compared once, and rows that repeat an id and its vector count once.
     """
-    def matrix(table):
-        return np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(-1, dimension)
-
-    asked, q, found = queries["id"].to_numpy(), matrix(queries), []
-    order = np.argsort(base["id"].to_numpy(), kind="stable")
-    ids, rows = base["id"].to_numpy()[order], matrix(base)[order]
+    order, found = np.argsort(ids, kind="stable"), []
+    ids, rows = ids[order], rows[order]
     distinct, group = np.unique(rows, axis=0, return_inverse=True)
     by_group = np.argsort(group.ravel(), kind="stable")
     same = (np.diff(ids[by_group]) == 0) & (np.diff(group.ravel()[by_group]) == 0)
@@ -88,103 +142,138 @@ def _top(queries: pa.Table, base: pa.Table, dimension: int, k: int) -> pa.Table:
         row, which = row[place], near[place]
         vec_id = ids[by_group[firsts[which] + copy]]
         score = np.einsum("ij,ij->i", part[row], distinct[which])  # the same for equal vectors everywhere
-        other = vec_id != asked[start + row]
-        row, vec_id, score = row[other], vec_id[other], score[other]
-        ranked = np.lexsort((vec_id, -score, row))
-        row, vec_id, score = row[ranked], vec_id[ranked], score[ranked]
-        rank = np.arange(len(row)) - np.searchsorted(row, row)
-        keep = rank < k
-        found.append((asked[start + row[keep]], vec_id[keep], score[keep]))
-    a, b, c = (np.concatenate(x) for x in zip(*found))
-    return pa.table({"query_id": a, "vec_id": b, "score": c})
+        query = asked[start + row]
+        other = vec_id != query
+        found.append(_ranked(query[other], vec_id[other], score[other], k))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _compare(queries: pa.Table, base: pa.Table, kind: type, dimension: int, k: int) -> pa.Table:
+    """The ``k`` nearest vectors of ``base`` for each query, among those in the buckets that it probes."""
+    def matrix(table):
+        return np.frombuffer(b"".join(table["vector"].to_pylist()), kind).reshape(-1, dimension).astype(np.float64)
+
+    def by_bucket(table):
+        """Rows in the order of their buckets, one for each bucket that they name."""
+        named = table["buckets"].to_pylist()
+        row = np.repeat(np.arange(len(named)), [len(x) // 4 for x in named])
+        bucket = np.frombuffer(b"".join(named), np.int32)
+        order = np.argsort(bucket, kind="stable")
+        return row[order], bucket[order]
+
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(queries) and len(base):
+        asked, q, ids, rows = queries["id"].to_numpy(), matrix(queries), base["id"].to_numpy(), matrix(base)
+        (asking, probed), (held, holding) = by_bucket(queries), by_bucket(base)
+        for bucket in np.intersect1d(probed, holding):
+            mine = asking[slice(*np.searchsorted(probed, [bucket, bucket + 1]))]
+            its = held[slice(*np.searchsorted(holding, [bucket, bucket + 1]))]
+            found.append(_top(asked[mine], q[mine], ids[its], rows[its], k))
+    query, vec_id, score = _ranked(*(np.concatenate(x) for x in zip(*found)), k)
+    return pa.table({"query_id": query, "vec_id": vec_id, "score": score})
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            tables: int = 4, probes: int = 32, least_candidates: int = 1_000, block: int = 8_192,
+            tables: int = 6, probes: int = 32, least_candidates: int = 1_000, block: int = 8_192,
             seed: int = 11) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
 
-    Each query gets its ``k`` nearest found, ties to the smaller id, and never itself.  Probing goes
-    on until a query has met ``least_candidates`` vectors per table, so small tables are searched
-    whole.  Vectors that are null, zero, of unusual length, or hold null or non-finite numbers take
-    no part, nor do null ids; rows that repeat an id count once.  Each bucket is dealt out in blocks
-    of about ``block`` vectors by ``block`` queries, so a crowded one is split over many tasks.
+    Each query gets its ``k`` nearest found, ties to the smaller id, and never itself.  In every
+    table it probes at least ``probes`` buckets, and goes on until it has met the 3/4 power of the
+    number of vectors, or ``least_candidates`` if that is more.  So small tables are searched nearly
+    whole, and the share that a query is compared with falls as the table grows.
+
+    Vectors that are null, zero, of unusual length, or hold null or non-finite numbers take no part,
+    nor do null ids; rows that repeat an id count once.
+
+    Buckets are gathered into cells of about ``block`` vectors.  A query is sent once to each cell
+    that it probes, with the list of its buckets there.  A crowded cell is dealt out in blocks of
+    vectors by blocks of queries, so it is split over many tasks.
     """
     everything = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     asked = queries.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    dimension = everything.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector")))).first()[0] or 1
-    width = 2 << max(dimension - 1, 1).bit_length()
-
-    def turned(batch):
-        ids, rows = _usable(batch, dimension)
-        return ids, rows, rotated_axes(rows / np.linalg.norm(rows, axis=1, keepdims=True), tables, seed)
+    single = all(isinstance(d.schema["vector"].dataType.elementType, FloatType) for d in (everything, asked))
+    kind = np.float32 if single else np.float64
+    dimension, count = everything.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector"))), F.count("vector")).first()
+    dimension = dimension or 1
+    hashing = Hashing.for_rows(count, dimension, seed)
+    wanted = max(least_candidates, count ** 0.75)
 
-    def count_stored(batches):
-        totals = np.zeros((tables, width), np.int64)
-        for batch in batches:
-            for table, axes in enumerate(turned(batch)[2]):
-                totals[table] += np.bincount(axes.argmax(axis=1), minlength=width)
-        yield counted(totals)
+    def collected(rows: DataFrame, places, size: int) -> np.ndarray:
+        """How many vectors come to each place of each table; ``places`` names those of a batch."""
+        def counted(batches):
+            totals = np.zeros((tables, size), np.int64)
+            for batch in batches:
+                found = _usable(batch, dimension)[1]
+                for table in range(tables):
+                    totals[table] += np.bincount(places(found, table), minlength=size)
+            table, place = np.nonzero(totals)
+            yield pa.RecordBatch.from_pydict({"t": pa.array(table, pa.int32()), "p": pa.array(place, pa.int32()),
+                                              "n": pa.array(totals[table, place], pa.int64())})
 
-    def count_probes(batches):
-        totals = np.zeros((tables, width), np.int64)
-        for batch in batches:
-            for table, axes in enumerate(turned(batch)[2]):
-                totals[table] += np.bincount(_probed(axes, stored[table], probes, least_candidates)[1], minlength=width)
-        yield counted(totals)
-
-    def counted(totals):
-        table, bucket = np.nonzero(totals)
-        return pa.RecordBatch.from_pydict({"t": pa.array(table, pa.int32()), "b": pa.array(bucket, pa.int32()),
-                                           "n": pa.array(totals[table, bucket], pa.int64())})
-
-    def collected(rows: DataFrame, count) -> np.ndarray:
-        found = rows.mapInArrow(count, "t int, b int, n long").groupBy("t", "b").agg(F.sum("n").alias("n")).toArrow()
-        totals = np.zeros((tables, width), np.int64)
-        totals[found["t"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
+        found = rows.mapInArrow(counted, "t int, p int, n long").groupBy("t", "p").agg(F.sum("n").alias("n")).toArrow()
+        totals = np.zeros((tables, size), np.int64)
+        totals[found["t"].to_numpy(), found["p"].to_numpy()] = found["n"].to_numpy()
         return totals
 
-    stored = collected(everything, count_stored)
-    base_blocks = -(-stored // block)
-    query_blocks = np.maximum(-(-collected(asked, count_probes) // block), 1)
+    stored = collected(everything, hashing.bucket, hashing.buckets)
+    cell_of = (np.cumsum(stored, axis=1) - stored) // block
+    cells = int(cell_of.max()) + 1
+    held = np.array([np.bincount(c, n, cells) for c, n in zip(cell_of, stored)])
+
+    def probed(rows: np.ndarray, table: int):
+        """Row and cell of every visit, and where its buckets start in the list of all."""
+        row, bucket = hashing.probes(rows, table, stored[table], probes, wanted)
+        order = np.lexsort((bucket, cell_of[table][bucket], row))
+        row, bucket = row[order], bucket[order]
+        cell = cell_of[table][bucket]
+        first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(cell) != 0))[:len(row)])
+        return row[first], cell[first], first, bucket
+
+    def blocks(totals):  # a usual cell holds less than two blocks
+        return np.maximum(np.ceil(totals / (2 * block)), 1).astype(np.int64)
+
+    base_blocks = blocks(held)
+    query_blocks = blocks(collected(asked, lambda rows, table: probed(rows, table)[1], cells))
 
-    def dealt(ids, rows, table, row, bucket, own_blocks, other_blocks, is_query):
+    def dealt(ids, rows, table, row, cell, buckets, own_blocks, other_blocks, is_query):
         """One output row for each block of the other side."""
-        times = other_blocks[table][bucket]
-        row, bucket = np.repeat(row, times), np.repeat(bucket, times)
-        other = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+        times = other_blocks[table][cell]
+        visit = np.repeat(np.arange(len(row)), times)
+        other = np.arange(len(visit)) - np.repeat(np.cumsum(times) - times, times)
+        row, cell = row[visit], cell[visit]
         own = (ids[row].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
-        own %= own_blocks[table][bucket]
+        own %= own_blocks[table][cell]
         part = (own, other) if is_query else (other, own)
-        packed = [r.tobytes() for r in rows]
+        packed = [r.tobytes() for r in rows.astype(kind)]
         return pa.RecordBatch.from_pydict({
-            "place": pa.array(table * width + bucket, pa.int32()), "query_block": pa.array(part[0], pa.int32()),
+            "place": pa.array(table * cells + cell, pa.int64()), "query_block": pa.array(part[0], pa.int32()),
             "base_block": pa.array(part[1], pa.int32()), "id": pa.array(ids[row], pa.int64()),
-            "vector": pa.array([packed[i] for i in row], pa.binary())})
+            "vector": pa.array([packed[i] for i in row], pa.binary()),
+            "buckets": pa.array([buckets[i] for i in visit], pa.binary())})
 
     def store(batches):
         for batch in batches:
-            ids, rows, axes = turned(batch)
+            ids, rows = _usable(batch, dimension)
             for table in range(tables):
-                yield dealt(ids, rows, table, np.arange(len(ids)), axes[table].argmax(axis=1), base_blocks,
-                            query_blocks, False)
+                bucket = hashing.bucket(rows, table)
+                yield dealt(ids, rows, table, np.arange(len(ids)), cell_of[table][bucket],
+                            [b.tobytes() for b in bucket.astype(np.int32)], base_blocks, query_blocks, False)
 
     def probe(batches):
         for batch in batches:
             for start in range(0, len(batch), 1_000):
-                ids, rows, axes = turned(batch.slice(start, 1_000))
+                ids, rows = _usable(batch.slice(start, 1_000), dimension)
                 for table in range(tables):
-                    row, bucket = _probed(axes[table], stored[table], probes, least_candidates)
-                    used = stored[table][bucket] > 0
-                    yield dealt(ids, rows, table, row[used], bucket[used], query_blocks, base_blocks, True)
+                    row, cell, first, bucket = probed(rows, table)
+                    lists = [b.tobytes() for b in np.split(bucket.astype(np.int32), first[1:])]
+                    yield dealt(ids, rows, table, row, cell, lists, query_blocks, base_blocks, True)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not len(left) or not len(right):
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.float64())})
-        return _top(left, right, dimension, k)
+        return _compare(left, right, kind, dimension, k)
 
-    cell, schema = ["place", "query_block", "base_block"], "place int, query_block int, base_block int, id long, vector binary"
+    cell = ["place", "query_block", "base_block"]
+    schema = "place long, query_block int, base_block int, id long, vector binary, buckets binary"
     pairs = (asked.mapInArrow(probe, schema).groupBy(*cell)
              .cogroup(everything.mapInArrow(store, schema).groupBy(*cell))
              .applyInArrow(compare, "query_id long, vec_id long, score double"))

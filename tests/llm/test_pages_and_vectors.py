@@ -93,7 +93,27 @@ def test_ties_and_repeated_ids():
     rng = np.random.default_rng(1)
     ones = [rng.permutation([1.0] * 8 + [0.0] * 8) for _ in range(199)]  # all equally near to the query
     rows = [(i + 1, v) for i, v in enumerate(ones)] + [(7, ones[6])] * 30
-    packed = pa.table({"id": [i for i, _ in rows], "vector": [v.tobytes() for _, v in rows]})
-    query = pa.table({"id": [500], "vector": [np.ones(16).tobytes()]})
-    found = nearest_vectors._top(query, packed, 16, 20).to_pydict()
-    assert found["vec_id"] == list(range(1, 21)) and set(found["score"]) == {8.0}
+    ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
+    _, found, scores = nearest_vectors._top(np.array([500]), np.ones((1, 16)), ids, vectors, 20)
+    assert found.tolist() == list(range(1, 21)) and set(scores) == {8.0}
+
+
+def test_many_vectors_are_compared_with_few(spark):
+    """60,000 vectors around 3,000 centres: nearly all true neighbours, from a small share of the table."""
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(3000, 32))[rng.integers(0, 3000, 60_000)] + 0.5 * rng.normal(size=(60_000, 32))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(60_000), "embedding": list(rows)}))
+    found = nearest_vectors.nearest(vectors, vectors.where("vec_id % 600 = 0"), k=10).toPandas()
+    asked = rows[::600]
+    products = asked @ rows.T
+    products[np.arange(100), np.arange(0, 60_000, 600)] = -np.inf
+    true = {(600 * q, i) for q, best in enumerate(np.argsort(-products, axis=1)[:, :10]) for i in best}
+    assert len(found) == 1000 and len(true & set(zip(found.query_id, found.vec_id))) >= 900
+
+    hashing, met = nearest_vectors.Hashing.for_rows(60_000, 32, 11), np.zeros((100, 60_000), bool)
+    for table in range(6):
+        bucket = hashing.bucket(rows, table)
+        probed = np.zeros((100, hashing.buckets), bool)
+        probed[hashing.probes(asked, table, np.bincount(bucket, minlength=hashing.buckets), 32, 60_000 ** 0.75)] = True
+        met |= probed[:, bucket]
+    assert met.mean() < 0.35
