@@ -174,13 +174,22 @@ def _links(keys: np.ndarray, prints: np.ndarray, ids: np.ndarray, distance: int)
     return ids[linked], ids[root[linked]]
 
 
-def _verify(distance: int, largest_group: int):
-    """Turn rows sorted by key into links; members of a larger group come back under finer keys."""
-    blocks = [np.uint64(0xFFFF << s) for s in range(0, 64, 16)] if distance == 3 else []
+def _finer(mask: int, distance: int, prints: np.ndarray) -> list[int]:
+    """``mask`` with further bits, for each of ``distance`` + 1 parts of the others.
+
+    Fingerprints within ``distance`` agree in one of the parts.  The bits that vary most among
+    ``prints`` are dealt out evenly, so that every part tells members apart.
+    """
+    set_in = [np.count_nonzero(prints.view(np.uint64) >> np.uint64(b) & np.uint64(1)) for b in range(64)]
+    rest = sorted((b for b in range(64) if not mask >> b & 1), key=lambda b: -min(set_in[b], len(prints) - set_in[b]))
+    return [mask | sum(1 << b for b in rest[part::distance + 1]) for part in range(distance + 1)]
+
 
+def _verify(distance: int, largest_group: int):
+    """Turn rows sorted by key into links; members of a larger group come back under finer masks."""
     def run(batches):
-        held = [np.zeros(0, np.int64)] * 3
-        spilling = None  # key of a group that is too large, passed on row by row
+        held = [np.zeros(0, np.int64)] * 4
+        spilling, finer = None, []  # key of a group that is too large, and the masks that its rows are passed on with
 
         def out(kind, a, b, fp):
             return pa.RecordBatch.from_pydict({
@@ -188,16 +197,21 @@ def _verify(distance: int, largest_group: int):
                 "fingerprint": pa.array(fp, pa.int64()), "open": pa.array(np.full(len(a), kind), pa.bool_())})
 
         def finish(rows):
-            keys, prints, ids = rows
+            keys, _, prints, ids = rows
             if len(keys):
                 a, b = _links(keys, prints.view(np.uint64), ids, distance)
                 yield out(False, a, b, np.zeros(len(a), np.int64))
 
+        def pass_on(rows):
+            _, _, prints, ids = rows
+            for mask in finer:
+                yield out(True, ids, np.full(len(ids), _signed(mask)), prints)
+
         for batch in batches:
-            now = [batch[c].to_numpy(zero_copy_only=False) for c in ("key", "fingerprint", "id")]
+            now = [batch[c].to_numpy(zero_copy_only=False) for c in ("key", "mask", "fingerprint", "id")]
             if spilling is not None:
                 end = np.searchsorted(now[0], spilling, "right")
-                yield out(True, now[2][:end], now[0][:end], now[1][:end])
+                yield from pass_on([c[:end] for c in now])
                 now = [c[end:] for c in now]
                 if not len(now[0]):
                     continue
@@ -206,9 +220,10 @@ def _verify(distance: int, largest_group: int):
             cut = np.searchsorted(held[0], held[0][-1], "left") if len(held[0]) else 0
             yield from finish([c[:cut] for c in held])
             held = [c[cut:] for c in held]
-            if blocks and len(held[0]) > largest_group:
+            if len(held[0]) > largest_group and (~held[1][0].view(np.uint64)).bit_count() > distance:
                 spilling = held[0][0]
-                yield out(True, held[2], held[0], held[1])
+                finer = _finer(int(held[1][0]) % 2**64, distance, held[2])
+                yield from pass_on(held)
                 held = [c[:0] for c in held]
         yield from finish(held)
     return run
@@ -219,22 +234,22 @@ def near_links(classes: DataFrame, masks: list[int], distance: int = 3,
     """Links ``a``, ``b`` that join all ``id`` whose ``fingerprint`` lie within ``distance`` bits.
 
     Chains of links stand for pairs, so a dense group gives about one link per member.  A group
-    of more than ``largest_group`` fingerprints under one key is split once more by 16-bit blocks,
-    one of which any pair within three bits shares.
+    of more than about ``largest_group`` fingerprints under one key is split by further bits, again
+    and again until its parts are small: of ``distance`` + 1 parts of the bits that its members
+    needn't share, any pair within ``distance`` shares one.
     """
-    schema = "a long, b long, fingerprint long, open boolean"
-
-    def verified(keyed: DataFrame, largest: int) -> DataFrame:
-        return (keyed.repartition("key").sortWithinPartitions("key")
-                .mapInArrow(_verify(distance, largest), schema))
-
-    fp = F.col("fingerprint")
-    keys = F.array(*[F.xxhash64(fp.bitwiseAND(F.lit(_signed(m))), F.lit(_signed(m))) for m in masks])
-    found = saved(verified(classes.select(F.explode(keys).alias("key"), "fingerprint", "id"), largest_group))
-    finer = F.array(*[F.xxhash64("b", fp.bitwiseAND(F.lit(_signed(0xFFFF << s))), F.lit(s)) for s in range(0, 64, 16)])
-    again = verified(found.where("open").select(F.explode(finer).alias("key"), "fingerprint", F.col("a").alias("id")),
-                     2**62)
-    return found.where("not open").select("a", "b").unionByName(again.select("a", "b"))
+    fp, mask = F.col("fingerprint"), F.col("mask")
+    rows = classes.select("id", "fingerprint", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
+    links = None
+    while True:
+        keyed = rows.select(F.xxhash64(fp.bitwiseAND(mask), mask).alias("key"), "mask", "fingerprint", "id")
+        found = saved(keyed.repartition("key").sortWithinPartitions("key")
+                      .mapInArrow(_verify(distance, largest_group), "a long, b long, fingerprint long, open boolean"))
+        closed = found.where("not open").select("a", "b")
+        links = closed if links is None else links.unionByName(closed)
+        rows = found.where("open").select(F.col("a").alias("id"), "fingerprint", F.col("b").alias("mask"))
+        if rows.isEmpty():
+            return links
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 3,

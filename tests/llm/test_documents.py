@@ -133,13 +133,15 @@ def test_masks_cover_every_pair_within_the_distance(count):
         assert any(difference & mask == 0 for mask in masks)
 
 
-def test_crowded_groups_are_split_without_losing_links(spark):
+@pytest.mark.parametrize("distance", [2, 3])
+def test_crowded_groups_are_split_without_losing_links(spark, distance):
     rng = random.Random(3)
-    values = list({(0xABCD << 48) | rng.getrandbits(10) for _ in range(300)})
+    values = list({(0xABCD << 48) | rng.getrandbits(16) for _ in range(600)})
     classes = spark.createDataFrame([(v - 2**64, i) for i, v in enumerate(values)], "fingerprint long, id long")
     masks = [0xFFFF << s for s in range(0, 64, 16)]
-    found = {r.node: r.component for r in connected_components(simhash.near_links(classes, masks, largest_group=50)).collect()}
-    want = smallest_reachable(dict(enumerate(values)), 3)
+    links = simhash.near_links(classes, masks, distance, largest_group=10)  # takes several splits
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    want = smallest_reachable(dict(enumerate(values)), distance)
     assert {i: found.get(i, i) for i in want} == want
 
 
