@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.rates import is_valid_rate
 from ratelake.operators.gold import SERIES_KEY
-from ratelake.operators.joins import materialize
+from ratelake.operators.joins import deal_pulls, materialize
 from ratelake.operators.silver import PULL_KEY, quote_entries
 
 
@@ -34,10 +34,10 @@ def rate_versions(raw_rates: DataFrame) -> DataFrame:
 
     A span ends when a newer pull of the day has another rate, an invalid one or none; it is open while the
     rate still shows.  Pulls that repeat the rate extend it.  A pull never shows if another of the day with
-    the same load time has a greater id.
+    the same load time has a greater id.  All steps work on the days of one task, which are few in any table.
     """
     pulls = Window.partitionBy(*PULL_KEY).orderBy("inserted_at", "id")
-    shown = (raw_rates.withColumn("_until", F.lead("inserted_at").over(pulls))
+    shown = (deal_pulls(raw_rates, PULL_KEY).withColumn("_until", F.lead("inserted_at").over(pulls))
              .where("_until IS NULL OR _until > inserted_at")
              .withColumn("_turn", F.row_number().over(pulls)))
     rates = quote_entries(shown).where(is_valid_rate(F.col("exchange_rate")))

@@ -1,4 +1,4 @@
-"""Join helpers for the small dimension tables."""
+"""Helpers for joins with small dimension tables, and for how rows are spread over tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Lookup sides up to these rows and bytes are broadcast; larger ones are shuffled.
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 64_000_000
+# Pulls in a task that unnests them after a shuffle; each may hold dozens of rates.
+PULLS_PER_TASK = 20_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
@@ -41,3 +43,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def deal_pulls(pulls: DataFrame, key: list[str]) -> DataFrame:
+    """Shuffle a scan of pulls by ``key`` into parts that grow in number, not in size, with the table.
+
+    What follows on the same key stays in these parts, so unnesting and sorting the rates of a part
+    takes about the same memory for any table.
+    """
+    cores = pulls.sparkSession.sparkContext.defaultParallelism
+    return pulls.repartition(max(pulls.count() // PULLS_PER_TASK + 1, cores), *key)

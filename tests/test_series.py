@@ -1,8 +1,10 @@
 from datetime import timedelta
 
-from conftest import D, rows_of, ts
+from pyspark.sql import functions as F
+
+from conftest import D, raw_rates, rows_of, ts
 from ratelake import schemas
-from ratelake.operators import conversion, dimensions, series
+from ratelake.operators import conversion, dimensions, history, joins, series
 from ratelake.sources import fetch
 
 
@@ -74,3 +76,12 @@ def test_catalogue_is_fetched_again_after_a_timeout(spark):
 
     assert fetch.fetch_catalogue(spark, get, lambda s: None).first().body == '{"EUR": "Euro"}'
     assert fetch.fetch_catalogue(spark, lambda: (500, "no"), lambda s: None).count() == 0
+
+
+def test_versions_are_found_in_more_tasks_as_pulls_grow(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PULLS_PER_TASK", 10)
+    pulls = [(2 * n + i, day(n), "USD", {"EUR": 1.0 + i}, ts(day(n), 12 + i)) for n in range(200) for i in range(2)]
+    found = history.rate_versions(raw_rates(spark, pulls)).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 20
+    assert sorted((r.date, r.exchange_rate, r.valid_from, r.valid_to) for r in found) == [
+        (day(n), 1.0 + i, ts(day(n), 12 + i), None if i else ts(day(n), 13)) for n in range(200) for i in range(2)]
