@@ -1,17 +1,17 @@
 """Audits of the append-only Bronze log: pulls, re-fetches, revisions, marks.
 
 These read every pull, not only the latest one per day, so they explain what
-Silver chose and what it hid.  All of them aggregate with map-side partial
-aggregation, so a day or base holding a large share of the pulls never lands
-whole in one task.
+Silver chose and what it hid.  All of them but the revisions aggregate with
+map-side partial aggregation, so a day or base holding a large share of the
+pulls never lands whole in one task.  Revisions put each day's pulls in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.operators.joins import spread_for_cpu
+from ratelake.operators.joins import deal_pulls, spread_for_cpu
 from ratelake.operators.silver import PULL_KEY, quote_entries
 
 
@@ -70,22 +70,20 @@ def rate_text_cast(raw_rates: DataFrame) -> DataFrame:
 def rate_revisions(raw_rates: DataFrame) -> DataFrame:
     """Codes carried by several pulls of one day and base: first, last and distinct values.
 
-    Only days and bases pulled at least twice can qualify, so the pulls are
-    first narrowed to those (a semi join that AQE broadcasts when the set of
-    re-fetched days is small) before any JSON is parsed.  Distinct values are
-    counted in two aggregation levels (per value, then per code), a NULL
-    cast counting as one value.
+    Only days and bases pulled at least twice can qualify, so the others are
+    dropped before any JSON is parsed.  A day's pulls are numbered in load
+    order, so all later steps are hash aggregations within the same task.
+    Distinct values are counted in two levels (per value, then per code), a
+    NULL cast counting as one value.
     """
-    multi = (raw_rates.groupBy(*PULL_KEY).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") >= 2).select(*PULL_KEY))
-    pulls = (spread_for_cpu(raw_rates)
-             .select("id", "fetch_date", "base_currency", "raw_json", "inserted_at")
-             .join(multi, PULL_KEY, "left_semi"))
-    rows = quote_entries(pulls)
-    order = F.struct("inserted_at", "id")
+    day = Window.partitionBy(*PULL_KEY).orderBy("inserted_at", "id")
+    pulls = (deal_pulls(raw_rates.select("id", "fetch_date", "base_currency", "raw_json", "inserted_at"), PULL_KEY)
+             .withColumn("_turn", F.row_number().over(day))
+             .withColumn("_last_pull", F.lead("id").over(day).isNull())
+             .where("_turn > 1 OR NOT _last_pull"))
     key = [*PULL_KEY, "target_currency"]
-    per_value = rows.groupBy(*key, "exchange_rate").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"), F.max(order).alias("_last"))
+    per_value = quote_entries(pulls).groupBy(*key, "exchange_rate").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_turn").alias("_first"), F.max("_turn").alias("_last"))
     return (per_value.groupBy(*key)
             .agg(F.sum("_n").alias("pulls"),
                  F.min_by("exchange_rate", "_first").alias("first_rate"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import (D, feed_responses, landing, quote, raw_rates, rows_of, ts, write_tables)
 from ratelake import schemas
 from ratelake.operators import bronze as bronze_ops
-from ratelake.operators import silver
+from ratelake.operators import joins, silver
 from ratelake.plans import loads, refresh
 from ratelake.plans.warehouse import Warehouse
 
@@ -204,3 +204,13 @@ def test_revisions_keep_null_first_and_last_values(spark):
     rev = {r.target_currency: (r.pulls, r.first_rate, r.last_rate, r.distinct_values)
            for r in bronze_ops.rate_revisions(raw).collect()}
     assert rev == {"EUR": (3, None, 0.9, 2), "GBP": (3, 0.8, None, 2)}
+
+
+def test_revisions_are_found_in_more_tasks_as_pulls_grow(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PULLS_PER_TASK", 10)
+    pulls = [(2 * n + i, day(n), "USD", {"EUR": 1.0 + i}, ts(day(n), 12 + i)) for n in range(200) for i in range(2)]
+    once = [(1000, day(0), "GBP", {"EUR": 1.0}, ts(day(0)))]
+    found = bronze_ops.rate_revisions(raw_rates(spark, pulls + once)).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 20
+    assert sorted((r.fetch_date, r.pulls, r.first_rate, r.last_rate, r.distinct_values) for r in found) == [
+        (day(n), 2, 1.0, 2.0, 2) for n in range(200)]
