@@ -24,18 +24,25 @@ CHANGE_PLACES = 4
 AVERAGE_PLACES = 6
 
 
-def _series_window() -> Window:
-    return Window.partitionBy(*SERIES_KEY).orderBy("date")
+def _series_window(*version: str) -> Window:
+    return Window.partitionBy(*SERIES_KEY, *version).orderBy("date")
 
 
-def with_series_metrics(silver: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
-    """Silver plus ``_prev`` (previous rate), ``_mean`` (rolling mean) and ``_is_last``."""
-    w = _series_window()
-    return silver.select(
-        *SILVER_COLUMNS,
+def with_series_metrics(silver: DataFrame, window_rows: int = WINDOW_ROWS, version: tuple[str, ...] = ()) -> DataFrame:
+    """Silver plus change and rolling mean of each series, and ``_is_last``.
+
+    Columns in ``version`` tell versions of Silver apart; a series is then measured within each.
+    """
+    w = _series_window(*version)
+    found = silver.select(
+        *SILVER_COLUMNS, *version,
         F.lag("exchange_rate").over(w).alias("_prev"),
         F.avg("exchange_rate").over(w.rowsBetween(-(window_rows - 1), 0)).alias("_mean"),
         F.lead("date").over(w).isNull().alias("_is_last"))
+    return found.select(
+        *SILVER_COLUMNS, *version,
+        round_half_away(percent_change(F.col("exchange_rate"), F.col("_prev")), CHANGE_PLACES).alias("rate_change_pct"),
+        round_half_away(F.col("_mean"), AVERAGE_PLACES).alias("seven_day_avg"), "_is_last")
 
 
 def currency_attributes(dim_currencies: DataFrame) -> DataFrame:
@@ -50,24 +57,20 @@ def date_attributes(dim_dates: DataFrame) -> DataFrame:
     return broadcast_if_small(dim_dates.select("date", "year", "month", "day", "is_weekday"))
 
 
+def with_attributes(metrics: DataFrame, dim_currencies: DataFrame, dim_dates: DataFrame,
+                    *more: str) -> DataFrame:
+    """The Gold columns, and those named in ``more``, of rows that have their metrics."""
+    cur = currency_attributes(dim_currencies)
+    return (metrics.join(cur, metrics["target_currency"] == cur["_code"], "left")
+            .join(date_attributes(dim_dates), "date", "left")
+            .select(*GOLD_COLUMNS, *more))
+
+
 def gold_from_silver(silver: DataFrame, dim_currencies: DataFrame, dim_dates: DataFrame,
                      keep_last_flag: bool = False) -> DataFrame:
     """Gold ``aggregated_rates`` from Silver rows and the two dimensions."""
-    metrics = with_series_metrics(silver)
-    cur = currency_attributes(dim_currencies)
-    dates = date_attributes(dim_dates)
-    joined = (metrics
-              .join(cur, metrics["target_currency"] == cur["_code"], "left")
-              .join(dates, "date", "left"))
-    out = joined.select(
-        "date", "base_currency", "target_currency", "exchange_rate",
-        round_half_away(percent_change(F.col("exchange_rate"), F.col("_prev")),
-                        CHANGE_PLACES).alias("rate_change_pct"),
-        round_half_away(F.col("_mean"), AVERAGE_PLACES).alias("seven_day_avg"),
-        "target_currency_name", "target_currency_symbol", "target_currency_country",
-        "year", "month", "day", "is_weekday", "load_timestamp",
-        *(["_is_last"] if keep_last_flag else []))
-    return out
+    return with_attributes(with_series_metrics(silver), dim_currencies, dim_dates,
+                           *(["_is_last"] if keep_last_flag else []))
 
 
 def gold_aggregated_rates(raw_rates: DataFrame, dim_currencies: DataFrame,

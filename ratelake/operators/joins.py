@@ -45,11 +45,15 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     return df
 
 
+def parts_for(pulls: DataFrame) -> int:
+    """Into how many tasks the rates of a scan of pulls go, so that a task's share stays the same for any table."""
+    return max(pulls.count() // PULLS_PER_TASK + 1, pulls.sparkSession.sparkContext.defaultParallelism)
+
+
 def deal_pulls(pulls: DataFrame, key: list[str]) -> DataFrame:
     """Shuffle a scan of pulls by ``key`` into parts that grow in number, not in size, with the table.
 
     What follows on the same key stays in these parts, so unnesting and sorting the rates of a part
     takes about the same memory for any table.
     """
-    cores = pulls.sparkSession.sparkContext.defaultParallelism
-    return pulls.repartition(max(pulls.count() // PULLS_PER_TASK + 1, cores), *key)
+    return pulls.repartition(parts_for(pulls), *key)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
@@ -64,6 +65,17 @@ def rows_of(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def counted(df, column):
+    """``df`` and a counter of how often a value of ``column`` is computed from it."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(read, "string")(column)), reads
+
+
 def quote(q, r, day="2026-06-01", base="USD"):
     return {"date": day, "base": base, "quote": q, "rate": r}
 

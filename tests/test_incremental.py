@@ -1,6 +1,6 @@
 from datetime import timedelta
 
-from conftest import D, feed_responses, landing, quote, raw_rates, rows_of, ts
+from conftest import D, counted, feed_responses, landing, quote, raw_rates, rows_of, ts
 from ratelake import schemas
 from ratelake.plans import incremental
 
@@ -36,3 +36,15 @@ def test_gold_delta_touches_only_the_window_after_a_revision(spark):
     assert all(r.change == "update" for r in delta)
     gbp = [r for r in delta if r.target_currency == "GBP"]
     assert [(r.date, r.exchange_rate, r.load_timestamp) for r in gbp] == [(day(2), 2.0, LOAD)]
+
+
+def test_gold_delta_reads_every_pull_and_response_once(spark):
+    raw, pulls = counted(raw_rates(spark, [(i + 1, day(i), "USD", {"EUR": 1.0, "GBP": 2.0}, ts(day(i))) for i in range(10)]), "raw_json")
+    answers = [landing(50, [quote("EUR", 1.0, day(8).isoformat())], requested=day(8)),
+               landing(51, [quote("EUR", 3.0, day(10).isoformat())], requested=day(10))]
+    responses, bodies = counted(feed_responses(spark, answers), "body")
+    empty = [spark.createDataFrame([], s) for s in (schemas.DIM_CURRENCIES, schemas.DIM_DATES)]
+    delta = incremental.gold_delta_after_append(raw, responses, *empty, LOAD)
+    assert rows_of(delta, "date", "target_currency", "change", "exchange_rate") == [
+        (day(8), "EUR", "update", 1.0), (day(8), "GBP", "delete", 2.0), (day(10), "EUR", "insert", 3.0)]
+    assert (pulls.value, bodies.value) == (10, 2)
