@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from conftest import feed_responses, landing, quote, raw_rates, rows_of, ts, write_tables
+from conftest import counted, feed_responses, landing, quote, raw_rates, rows_of, ts, write_tables
 
 from ratelake import schemas
 from ratelake.operators.silver import silver_cleaned_rates
@@ -37,6 +37,19 @@ def test_repair_adds_what_is_missing_and_keeps_the_rest(spark, tmp_dir):
     assert wh.raw_rates().count() == 6
 
 
+def test_repair_reads_every_pull_and_response_once(spark, tmp_dir, monkeypatch):
+    pulls = raw_rates(spark, [(i, MON, "CHF", {"DKK": 7.5} if i == 1 else {"NOK": 11.0}, at(TUE, i)) for i in range(1, 6)])
+    seed = write_tables(spark, f"{tmp_dir}/seed", watchlists=spark.createDataFrame([("CHF", "DKK,NOK,CZK", at(MON, 1))], schemas.WATCHLISTS))
+    wh = Warehouse(spark, f"{tmp_dir}/wh", seed_folder=seed)
+    raw, texts = counted(pulls, "raw_json")
+    responses, bodies = counted(feed_responses(spark, [landing(1, [quote("CZK", 25.5, MON.isoformat(), "CHF")], base="CHF")]), "body")
+    monkeypatch.setattr(wh, "raw_rates", lambda: raw)
+    monkeypatch.setattr(wh, "feed_responses", lambda: responses)
+    assert rows_of(repair.missing_rate_repair(wh), "currency_code", "exchange_rate", "source") == [
+        ("CZK", 25.5, "landing"), ("DKK", 7.5, "bronze")]
+    assert (texts.value, bodies.value) == (5, 1)
+
+
 def test_days_are_told_apart(spark):
     raw = raw_rates(spark, [(1, MON, "CHF", {}, at(MON, 9)), (2, MON, "SEK", {"DKK": 1}, at(MON, 9)), (3, SAT, "CHF", {"DKK": 1}, at(SAT, 9))])
     echo = [quote("DKK", 7.9, MON.isoformat(), "CHF")]
