@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.json_values import (json_string, marked_number, marked_value_text, numbers_as_text,
                                             parse_list, variant_kind)
+from ratelake.operators.joins import materialize
 from ratelake.operators.numbering import with_row_numbers
 
 ISO_DATE = r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'
@@ -184,12 +185,20 @@ def rejected_responses(feed_responses: DataFrame) -> DataFrame:
 def bronze_rows(envelopes: DataFrame, first_id, load_time=None) -> DataFrame:
     """Bronze rows for accepted envelopes, with ids from ``first_id`` on in the order of ``response_id``.
 
-    The envelopes are computed once and kept.  ``load_time`` defaults to the current time in whole seconds.
+    The envelopes are computed once and kept.  Given Bronze itself instead of a first id, ids start above its
+    greatest and lie as far apart as the response ids, so nothing has to be numbered.
+    ``load_time`` defaults to the current time in whole seconds.
     """
     stamp = (F.date_trunc("second", F.current_timestamp()) if load_time is None
              else F.lit(load_time).cast("timestamp"))
     needed = envelopes.select("response_id", "fetch_date", "env_base", "raw_json")
-    first = first_id if isinstance(first_id, Column) else F.lit(first_id)
-    return with_row_numbers(needed, ["response_id"], "_place").select(
+    if isinstance(first_id, DataFrame):
+        kept = materialize(needed)
+        first = first_id.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+        placed = kept.withColumn("_place", F.col("response_id") - kept.select(F.min("response_id")).scalar())
+    else:
+        first = first_id if isinstance(first_id, Column) else F.lit(first_id)
+        placed = with_row_numbers(needed, ["response_id"], "_place")
+    return placed.select(
         "response_id", (first + F.col("_place")).cast("long").alias("id"), "fetch_date",
         F.col("env_base").alias("base_currency"), "raw_json", stamp.alias("inserted_at"))

@@ -29,9 +29,7 @@ SILVER_KEY = ["date", "base_currency", "target_currency"]
 
 def appended_rows(raw_rates: DataFrame, feed_responses: DataFrame, load_time=None) -> DataFrame:
     """The Bronze rows an append of the accepted landed responses would add."""
-    first_id = raw_rates.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-    accepted = materialize(accepted_envelopes(feed_responses).select("response_id", "fetch_date", "env_base", "raw_json"))
-    return materialize(bronze_rows(accepted, first_id, load_time).drop("response_id"))
+    return materialize(bronze_rows(accepted_envelopes(feed_responses), raw_rates, load_time).drop("response_id"))
 
 
 def silver_delta(raw_rates: DataFrame, new_rows: DataFrame) -> DataFrame:
