@@ -4,7 +4,7 @@ Pseudo-random rotations, each three rounds of sign flips and a fast Hadamard tra
 unit vector, and the signed axis that it then points along most is its hash.  A table combines the
 hashes of a few rotations into one bucket, so that larger inputs have more buckets.  A query probes
 the buckets whose axes it points along best in every table, and is compared exactly with what they
-hold.
+hold.  What it finds near its best buckets tells beforehand which of all others can be among its nearest.
 """
 
 from __future__ import annotations
@@ -99,15 +99,14 @@ class Hashing:
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
-def _usable(batch: pa.RecordBatch, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and float64 rows of the vectors that are whole, finite and not zero."""
-    ids, lists = batch["id"], batch["vector"]
-    whole = np.array([n == dimension for n in lists.value_lengths().to_pylist()], bool)
-    whole &= np.asarray(ids.is_valid())
-    ids, lists = ids.filter(pa.array(whole)), lists.filter(pa.array(whole))
-    rows = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimension)
+def _usable(batch: pa.RecordBatch, dimension: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The rows whose vectors are whole, finite and not zero, and these vectors in float64."""
+    whole = np.array([n == dimension for n in batch["vector"].value_lengths().to_pylist()], bool)
+    whole &= np.asarray(batch["id"].is_valid())
+    batch = batch.filter(pa.array(whole))
+    rows = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimension)
     good = np.isfinite(rows).all(axis=1) & rows.any(axis=1)
-    return ids.to_numpy()[good], rows[good]
+    return batch.filter(pa.array(good)), rows[good]
 
 
 def _ranked(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -148,8 +147,23 @@ def _top(asked: np.ndarray, q: np.ndarray, ids: np.ndarray, rows: np.ndarray, k:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _promising(q: np.ndarray, least: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which queries reach their ``least`` score with any of ``rows``, and which rows reach it for any query."""
+    reaching, reached = np.zeros(len(q), bool), np.zeros(len(rows), bool)
+    for start in range(0, len(q), _QUERY_BLOCK):
+        part = slice(start, start + _QUERY_BLOCK)
+        near = q[part] @ rows.T >= least[part, None]
+        reaching[part] = near.any(axis=1)
+        reached |= near.any(axis=0)
+    return reaching, reached
+
+
 def _compare(queries: pa.Table, base: pa.Table, kind: type, dimension: int, k: int) -> pa.Table:
-    """The ``k`` nearest vectors of ``base`` for each query, among those in the buckets that it probes."""
+    """The ``k`` nearest vectors of ``base`` for each query, among those in the buckets that it probes.
+
+    A query brings along the id ``last`` and score ``least`` of a vector that it has met before.  Nothing that
+    goes after this one comes back.
+    """
     def matrix(table):
         return np.frombuffer(b"".join(table["vector"].to_pylist()), kind).reshape(-1, dimension).astype(np.float64)
 
@@ -164,12 +178,23 @@ def _compare(queries: pa.Table, base: pa.Table, kind: type, dimension: int, k: i
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(queries) and len(base):
         asked, q, ids, rows = queries["id"].to_numpy(), matrix(queries), base["id"].to_numpy(), matrix(base)
+        least, last = queries["least"].to_numpy(), queries["last"].to_numpy()
+        lowest = least - 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(rows, axis=1).max()  # whatever was rounded
         (asking, probed), (held, holding) = by_bucket(queries), by_bucket(base)
         for bucket in np.intersect1d(probed, holding):
             mine = asking[slice(*np.searchsorted(probed, [bucket, bucket + 1]))]
             its = held[slice(*np.searchsorted(holding, [bucket, bucket + 1]))]
-            found.append(_top(asked[mine], q[mine], ids[its], rows[its], k))
+            if np.isfinite(lowest[mine]).all():
+                reaching, reached = _promising(q[mine], lowest[mine], rows[its])
+                mine, its = mine[reaching], its[reached]
+            if len(mine):
+                found.append(_top(asked[mine], q[mine], ids[its], rows[its], k))
     query, vec_id, score = _ranked(*(np.concatenate(x) for x in zip(*found)), k)
+    if len(query):
+        order = np.argsort(asked)
+        at = order[np.searchsorted(asked, query, sorter=order)]
+        wanted = (score > least[at]) | ((score >= lowest[at]) & (vec_id <= last[at]))
+        query, vec_id, score = query[wanted], vec_id[wanted], score[wanted]
     return pa.table({"query_id": query, "vec_id": vec_id, "score": score})
 
 
@@ -189,6 +214,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     Buckets are gathered into cells of about ``block`` vectors.  A query is sent once to each cell
     that it probes, with the list of its buckets there.  A crowded cell is dealt out in blocks of
     vectors by blocks of queries, so it is split over many tasks.
+
+    Every query first visits only the cell of its best bucket in every table.  The ``k``-th vector
+    found there goes along when it visits all its cells, and they return nothing that goes after
+    it.  So the number of rows that a query gets back hardly grows with that of the cells.
     """
     everything = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     asked = queries.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
@@ -204,7 +233,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         def counted(batches):
             totals = np.zeros((tables, size), np.int64)
             for batch in batches:
-                found = _usable(batch, dimension)[1]
+                _, found = _usable(batch, dimension)
                 for table in range(tables):
                     totals[table] += np.bincount(places(found, table), minlength=size)
             table, place = np.nonzero(totals)
@@ -222,13 +251,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     held = np.array([np.bincount(c, n, cells) for c, n in zip(cell_of, stored)])
 
     def probed(rows: np.ndarray, table: int):
-        """Row and cell of every visit, and where its buckets start in the list of all."""
+        """Row and cell of every visit, where its buckets start in the list of all, and if the best is among them."""
         row, bucket = hashing.probes(rows, table, stored[table], probes, wanted)
+        best = np.zeros(len(rows), np.int64)
+        best[row[::-1]] = cell_of[table][bucket[::-1]]  # the first probe of each row is written last
         order = np.lexsort((bucket, cell_of[table][bucket], row))
         row, bucket = row[order], bucket[order]
         cell = cell_of[table][bucket]
         first = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(cell) != 0))[:len(row)])
-        return row[first], cell[first], first, bucket
+        return row[first], cell[first], first, bucket, cell[first] == best[row[first]]
 
     def blocks(totals):  # a usual cell holds less than two blocks
         return np.maximum(np.ceil(totals / (2 * block)), 1).astype(np.int64)
@@ -236,8 +267,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     base_blocks = blocks(held)
     query_blocks = blocks(collected(asked, lambda rows, table: probed(rows, table)[1], cells))
 
-    def dealt(ids, rows, table, row, cell, buckets, own_blocks, other_blocks, is_query):
+    def dealt(batch, rows, table, row, cell, buckets, own_blocks, other_blocks, is_query):
         """One output row for each block of the other side."""
+        ids, bound = batch["id"].to_numpy(), [name for name in batch.schema.names if name in ("least", "last")]
         times = other_blocks[table][cell]
         visit = np.repeat(np.arange(len(row)), times)
         other = np.arange(len(visit)) - np.repeat(np.cumsum(times) - times, times)
@@ -250,34 +282,46 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
             "place": pa.array(table * cells + cell, pa.int64()), "query_block": pa.array(part[0], pa.int32()),
             "base_block": pa.array(part[1], pa.int32()), "id": pa.array(ids[row], pa.int64()),
             "vector": pa.array([packed[i] for i in row], pa.binary()),
-            "buckets": pa.array([buckets[i] for i in visit], pa.binary())})
+            "buckets": pa.array([buckets[i] for i in visit], pa.binary()),
+            **{name: batch[name].take(pa.array(row)) for name in bound}})
 
     def store(batches):
         for batch in batches:
-            ids, rows = _usable(batch, dimension)
+            batch, rows = _usable(batch, dimension)
             for table in range(tables):
                 bucket = hashing.bucket(rows, table)
-                yield dealt(ids, rows, table, np.arange(len(ids)), cell_of[table][bucket],
+                yield dealt(batch, rows, table, np.arange(len(rows)), cell_of[table][bucket],
                             [b.tobytes() for b in bucket.astype(np.int32)], base_blocks, query_blocks, False)
 
-    def probe(batches):
-        for batch in batches:
-            for start in range(0, len(batch), 1_000):
-                ids, rows = _usable(batch.slice(start, 1_000), dimension)
-                for table in range(tables):
-                    row, cell, first, bucket = probed(rows, table)
-                    lists = [b.tobytes() for b in np.split(bucket.astype(np.int32), first[1:])]
-                    yield dealt(ids, rows, table, row, cell, lists, query_blocks, base_blocks, True)
-
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         return _compare(left, right, kind, dimension, k)
 
     cell = ["place", "query_block", "base_block"]
     schema = "place long, query_block int, base_block int, id long, vector binary, buckets binary"
-    pairs = (asked.mapInArrow(probe, schema).groupBy(*cell)
-             .cogroup(everything.mapInArrow(store, schema).groupBy(*cell))
-             .applyInArrow(compare, "query_id long, vec_id long, score double"))
-    best = W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    held_rows = everything.mapInArrow(store, schema)
+
+    def found(bounded: DataFrame, best_only: bool) -> DataFrame:
+        """The ``k`` nearest of each query, in the cells of its best buckets or in all that it probes."""
+        def probe(batches):
+            for batch in batches:
+                for start in range(0, len(batch), 1_000):
+                    part, rows = _usable(batch.slice(start, 1_000), dimension)
+                    for table in range(tables):
+                        row, cell, first, bucket, has_best = probed(rows, table)
+                        lists = np.split(bucket.astype(np.int32), first[1:])
+                        visit = np.flatnonzero(has_best | (not best_only))
+                        yield dealt(part, rows, table, row[visit], cell[visit], [lists[i].tobytes() for i in visit],
+                                    query_blocks, base_blocks, True)
+
+        pairs = (bounded.mapInArrow(probe, schema + ", least double, last long").groupBy(*cell)
+                 .cogroup(held_rows.groupBy(*cell)).applyInArrow(compare, "query_id long, vec_id long, score double"))
+        nearest_first = W.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    no_score, no_id = F.lit(float("-inf")), F.lit(0).cast("long")
+    bounds = (found(asked.select("id", "vector", no_score.alias("least"), no_id.alias("last")), best_only=True)
+              .where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score", "vec_id"))
+    return found(asked.join(bounds, "id", "left").select(
+        "id", "vector", F.coalesce("score", no_score).alias("least"), F.coalesce("vec_id", no_id).alias("last")), best_only=False)

@@ -98,6 +98,28 @@ def test_ties_and_repeated_ids():
     assert found.tolist() == list(range(1, 21)) and set(scores) == {8.0}
 
 
+def test_answers_of_a_query_do_not_grow_with_the_cells(spark, monkeypatch):
+    """Four times the vectors are four times the cells, but a query gets back about as many rows."""
+    compare = nearest_vectors._compare
+    rows = np.random.default_rng(6).normal(size=(8000, 16))
+
+    def returned(count):
+        made = spark.sparkContext.accumulator(0)
+
+        def counted(*args):
+            found = compare(*args)
+            made.add(len(found))
+            return found
+
+        monkeypatch.setattr(nearest_vectors, "_compare", counted)
+        vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": list(rows[:count])}))
+        assert len(nearest_vectors.nearest(vectors, vectors.where("vec_id < 50"), k=10, block=256).collect()) == 500
+        return made.value
+
+    few = returned(2000)
+    assert 500 <= few and returned(8000) < 1.5 * few
+
+
 def test_many_vectors_are_compared_with_few(spark):
     """60,000 vectors around 3,000 centres: nearly all true neighbours, from a small share of the table."""
     rng = np.random.default_rng(4)
